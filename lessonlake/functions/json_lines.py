@@ -62,7 +62,7 @@ def int_key(text: Column) -> Column:
     """Integer id: JSON integer or quoted digits; absent/null -> 0; anything else NULL."""
     return (
         F.when(text.isNull(), F.lit(0).cast("bigint"))
-        .when(text.rlike(r"^-?[0-9]+$"), _try_cast(text, "bigint"))
+        .when(text.rlike(r"^-?[0-9]+\z"), _try_cast(text, "bigint"))
         .otherwise(F.lit(None).cast("bigint"))
     )
 

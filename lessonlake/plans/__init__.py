@@ -1,22 +1,5 @@
-"""Warehouse jobs: raw logs -> detail tables -> wide tables -> reports.
+"""Warehouse jobs: raw logs -> detail tables -> wide tables -> reports."""
 
-Many queries come with reference SQL (``plans/sql/<query>.sql``): an independent
-statement of the same result in plain SQL over the raw tables, used to check the
-Spark plans with a second engine. ``reference_sql`` returns that text.
-"""
+from lessonlake.reference import reference_sql, reference_sql_names
 
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str | None:
-    """Reference SQL of query ``name``, or None when the query has none."""
-    path = resources.files(__package__).joinpath("sql", f"{name}.sql")
-    return path.read_text() if path.is_file() else None
-
-
-def reference_sql_names() -> list[str]:
-    """Names of all queries that have reference SQL."""
-    folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+__all__ = ["reference_sql", "reference_sql_names"]

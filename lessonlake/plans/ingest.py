@@ -41,18 +41,22 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed rows of ``spec`` from a DataFrame with a text column ``value``.
 
     Lines that are not exactly one JSON object are dropped; every other line
-    gives one row, repeats included.
+    gives one row, repeats included. The strict parse sits in a generator
+    (``inline`` of a one-element array) so that later filters on parsed values
+    stay above it: Catalyst cannot copy the parse into each pushed predicate,
+    and every line is decoded exactly once.
     """
     keys = [k for col in spec.columns for k in col.json_keys]
-    parsed = lines.select(F.col("value"), J.parse_object(F.col("value"), keys).alias("j"))
-    good = parsed.where(J.is_one_object(F.col("value"), F.col("j")))
+    candidates = lines.where(J.looks_like_one_object(F.col("value")))
+    parsed = candidates.select(F.inline(F.array(J.parse_object(F.col("value"), keys))))
+    good = parsed.where(F.col(J.CORRUPT).isNull())
     return good.select(*_typed_columns(spec))
 
 
 def _typed_columns(spec: TableSpec) -> list[SparkColumn]:
     out = []
     for col in spec.columns:
-        texts = [F.col("j").getField(k) for k in col.json_keys]
+        texts = [F.col(k) for k in col.json_keys]
         text = texts[0] if len(texts) == 1 else F.coalesce(*texts)
         out.append(_KIND[col.kind](text).alias(col.name))
         if col.name == "regsource" and "regsourcename" in spec.derived:
