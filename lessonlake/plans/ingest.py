@@ -64,8 +64,14 @@ def _typed_columns(spec: TableSpec) -> list[SparkColumn]:
     return out
 
 
-def detail(spark: SparkSession, root: str, key: str) -> DataFrame:
-    """The detail table ``key`` (a SPECS key) parsed from the raw data under ``root``."""
+def detail(spark: SparkSession, root, key: str) -> DataFrame:
+    """The detail table ``key`` (a SPECS key).
+
+    ``root`` is either the folder of raw tables (the logs are parsed on the fly)
+    or a warehouse object with a ``detail(key)`` method that serves written tables.
+    """
+    if hasattr(root, "detail"):
+        return root.detail(key)
     spec = SPECS[key]
     df = parse_lines(raw_lines(spark, root, spec), spec)
     if key == "member":

@@ -32,21 +32,16 @@ WIDE_COLUMNS = [
     "dt", "dn",
 ]
 
+WIDE_SCHEMA = ", ".join(
+    f"{c} {'bigint' if c in ('uid', 'ad_id', 'siteid', 'site_delete', 'vip_id') else 'decimal(20,4)' if c == 'paymoney' else 'string'}"
+    for c in WIDE_COLUMNS)
+
 
 def latest_day(df: DataFrame) -> str:
     """The latest business day present (the default day of a daily job)."""
     return df.agg(F.max("dt")).first()[0]
 
 
-def iso_day(dt: str):
-    """yyyyMMdd text -> yyyy-MM-dd text."""
-    return F.date_format(F.to_date(F.lit(dt), "yyyyMMdd"), "yyyy-MM-dd")
-
-
-def _resolve_day(spark: SparkSession, root: str, dt: str | None, key: str) -> str:
-    return dt or latest_day(detail(spark, root, key))
-
-
 # Building blocks ------------------------------------------------------------------------
 
 def members_of_day(members: DataFrame, dt: str) -> DataFrame:
@@ -92,7 +87,7 @@ def build_member_wide(members: DataFrame, regtypes: DataFrame, payments: DataFra
     """The 41-column member wide table of day ``dt`` from parsed detail tables."""
     # The profile's own paymoney text is superseded by the summed payments.
     day = members_of_day(members, dt).drop("paymoney")
-    ad =broadcast_if_small(dedupe_by_key(ads.select("adid", "adname", "dn"), ["adid", "dn"])
+    ad = broadcast_if_small(dedupe_by_key(ads.select("adid", "adname", "dn"), ["adid", "dn"])
                             .withColumnRenamed("adid", "ad_id"))
     site = broadcast_if_small(dedupe_by_key(websites, ["siteid", "dn"]).select(
         F.col("siteid").alias("websiteid"), "dn", F.col("siteid"), "sitename", "siteurl",
