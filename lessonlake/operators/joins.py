@@ -31,6 +31,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
+def broadcast_if_bounded(df: DataFrame, rows_bound: int, bytes_bound: int, max_rows: int = BROADCAST_MAX_ROWS,
+                         max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when a proven upper bound of its size is under the limits (no job runs)."""
+    return F.broadcast(df) if rows_bound <= max_rows and bytes_bound <= max_bytes else df
+
+
+def broadcast_all_if_small(frames: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS,
+                           max_bytes: int = BROADCAST_MAX_BYTES) -> dict[str, DataFrame]:
+    """``broadcast_if_small`` for several DataFrames, measured together in a single job."""
+    parts = []
+    for name, df in frames.items():
+        widths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+        width = widths[0] if len(widths) == 1 else sum(widths[1:], widths[0])
+        parts.append(df.agg(F.count(F.lit(1)).alias("n"), F.sum(width + F.lit(8 * len(widths))).alias("b"))
+                     .select(F.lit(name).alias("name"), "n", "b"))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    sizes = {r["name"]: (int(r["n"]), int(r["b"] or 0)) for r in union.collect()}
+    return {name: (F.broadcast(df) if sizes[name][0] <= max_rows and sizes[name][1] <= max_bytes else df)
+            for name, df in frames.items()}
+
+
 def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the least row, comparing the other columns in order (NULLs first).
 

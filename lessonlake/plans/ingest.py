@@ -10,6 +10,8 @@ to the same projection.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +48,22 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     stay above it: Catalyst cannot copy the parse into each pushed predicate,
     and every line is decoded exactly once.
     """
+    check, parse, typed = _expressions(spec)
+    parsed = lines.where(check).select(parse)
+    return parsed.where(F.col(J.CORRUPT).isNull()).select(*typed)
+
+
+@lru_cache(maxsize=None)
+def _expressions(spec: TableSpec) -> tuple[SparkColumn, SparkColumn, tuple[SparkColumn, ...]]:
+    """(line check, parse generator, typed columns) of a spec, built once per process.
+
+    Column expressions are unresolved trees, reusable across DataFrames; building
+    them once saves many driver round trips per query.
+    """
     keys = [k for col in spec.columns for k in col.json_keys]
-    candidates = lines.where(J.looks_like_one_object(F.col("value")))
-    parsed = candidates.select(F.inline(F.array(J.parse_object(F.col("value"), keys))))
-    good = parsed.where(F.col(J.CORRUPT).isNull())
-    return good.select(*_typed_columns(spec))
+    check = J.looks_like_one_object(F.col("value"))
+    parse = F.inline(F.array(J.parse_object(F.col("value"), keys)))
+    return check, parse, tuple(_typed_columns(spec))
 
 
 def _typed_columns(spec: TableSpec) -> list[SparkColumn]:

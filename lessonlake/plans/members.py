@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lessonlake import sources
 from lessonlake.operators.history import backfill_history
-from lessonlake.operators.joins import broadcast_if_small, dedupe_by_key
+from lessonlake.operators.joins import broadcast_if_bounded, dedupe_by_key
 from lessonlake.plans.ingest import day_of, detail
 
 OPEN_END = "9999-12-31"
@@ -37,6 +38,13 @@ WIDE_SCHEMA = ", ".join(
     for c in WIDE_COLUMNS)
 
 
+def dump_bound(spark: SparkSession, root, dump: str, sizes: dict | None = None) -> tuple[int, int]:
+    """(rows, bytes) bound of a table holding at most one row per line of ``dump``."""
+    sizes = sizes if sizes is not None else sources.dump_sizes(spark, getattr(root, "raw_root", root))
+    lines, size = sizes.get(dump, (0, 0))
+    return lines, size + 256 * lines
+
+
 def latest_day(df: DataFrame) -> str:
     """The latest business day present (the default day of a daily job)."""
     return df.agg(F.max("dt")).first()[0]
@@ -65,10 +73,10 @@ def lifetime_payments(payments: DataFrame) -> DataFrame:
     return payments.groupBy("uid", "dn").agg(F.sum(F.col("paymoney").try_cast("decimal(20,4)")).cast("decimal(20,4)").alias("paymoney"))
 
 
-def vip_of_payments(payments: DataFrame, vip_levels: DataFrame) -> DataFrame:
+def vip_of_payments(payments: DataFrame, vip_levels: DataFrame, vip_bound: tuple[int, int]) -> DataFrame:
     """VIP attributes over the levels matching a member's payments' vip_id (same dn)."""
     ids = payments.select("uid", "dn", "vip_id").distinct()
-    levels = broadcast_if_small(vip_levels)
+    levels = broadcast_if_bounded(vip_levels, *vip_bound)
     matched = ids.join(levels, ["vip_id", "dn"], "inner")
     return matched.groupBy("uid", "dn").agg(
         F.max("vip_level").alias("vip_level"),
@@ -83,31 +91,43 @@ def vip_of_payments(payments: DataFrame, vip_levels: DataFrame) -> DataFrame:
 
 
 def build_member_wide(members: DataFrame, regtypes: DataFrame, payments: DataFrame, ads: DataFrame,
-                      websites: DataFrame, vip_levels: DataFrame, dt: str) -> DataFrame:
-    """The 41-column member wide table of day ``dt`` from parsed detail tables."""
+                      websites: DataFrame, vip_levels: DataFrame, dt: str, bounds: dict) -> DataFrame:
+    """The 41-column member wide table of day ``dt`` from parsed detail tables.
+
+    ``bounds`` maps 'ad', 'site' and 'vip' to (rows, bytes) upper bounds of those
+    dimensions (see ``member_bounds``); each is broadcast only under the limits.
+    """
     # The profile's own paymoney text is superseded by the summed payments.
     day = members_of_day(members, dt).drop("paymoney")
-    ad = broadcast_if_small(dedupe_by_key(ads.select("adid", "adname", "dn"), ["adid", "dn"])
-                            .withColumnRenamed("adid", "ad_id"))
-    site = broadcast_if_small(dedupe_by_key(websites, ["siteid", "dn"]).select(
+    ad = broadcast_if_bounded(dedupe_by_key(ads.select("adid", "adname", "dn"), ["adid", "dn"])
+                              .withColumnRenamed("adid", "ad_id"), *bounds["ad"])
+    site = broadcast_if_bounded(dedupe_by_key(websites, ["siteid", "dn"]).select(
         F.col("siteid").alias("websiteid"), "dn", F.col("siteid"), "sitename", "siteurl",
         F.col("delete").alias("site_delete"), F.col("createtime").alias("site_createtime"),
-        F.col("creator").alias("site_creator")))
+        F.col("creator").alias("site_creator")), *bounds["site"])
     wide = (day
             .join(first_registration(regtypes), ["uid", "dn"], "left")
             .join(lifetime_payments(payments), ["uid", "dn"], "left")
-            .join(vip_of_payments(payments, vip_levels), ["uid", "dn"], "left")
+            .join(vip_of_payments(payments, vip_levels, bounds["vip"]), ["uid", "dn"], "left")
             .join(ad, ["ad_id", "dn"], "left")
             .join(site, ["websiteid", "dn"], "left"))
     return wide.select(*WIDE_COLUMNS)
 
 
-def daily_deltas(payments: DataFrame, vip_levels: DataFrame) -> DataFrame:
+def member_bounds(spark: SparkSession, root) -> dict[str, tuple[int, int]]:
+    """Size bounds of the member dimensions, from one scan of the dump sizes."""
+    sizes = sources.dump_sizes(spark, getattr(root, "raw_root", root))
+    return {"ad": dump_bound(spark, root, "baseadlog.log", sizes),
+            "site": dump_bound(spark, root, "baswewebsite.log", sizes),
+            "vip": dump_bound(spark, root, "pcenterMemViplevel.log", sizes)}
+
+
+def daily_deltas(payments: DataFrame, vip_levels: DataFrame, vip_bound: tuple[int, int]) -> DataFrame:
     """Per (uid, dn, dt): that day's payment total and highest VIP level (text order).
 
     Payments inner-join VIP levels on (vip_id, dn); a payment matching k levels counts k times.
     """
-    levels = broadcast_if_small(vip_levels.select("vip_id", "dn", "vip_level"))
+    levels = broadcast_if_bounded(vip_levels.select("vip_id", "dn", "vip_level"), *vip_bound)
     matched = payments.join(levels, ["vip_id", "dn"], "inner")
     return (matched.groupBy("uid", "dn", "dt")
             .agg(F.sum(F.col("paymoney").try_cast("decimal(20,4)")).cast("decimal(20,4)").alias("paymoney"),
@@ -123,20 +143,22 @@ def member_wide(spark: SparkSession, root: str, dt: str | None = None) -> DataFr
     dt = dt or latest_day(members)
     return build_member_wide(members, detail(spark, root, "member_regtype"), detail(spark, root, "pcentermempaymoney"),
                              detail(spark, root, "base_ad"), detail(spark, root, "base_website"),
-                             detail(spark, root, "vip_level"), dt)
+                             detail(spark, root, "vip_level"), dt, member_bounds(spark, root))
 
 
 def member_pay_daily_delta(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:
     """The day's payment total and highest VIP level per member, as a history row opened that day."""
     payments = detail(spark, root, "pcentermempaymoney")
     dt = dt or latest_day(payments)
-    deltas = daily_deltas(day_of(payments, dt), detail(spark, root, "vip_level"))
+    deltas = daily_deltas(day_of(payments, dt), detail(spark, root, "vip_level"),
+                          dump_bound(spark, root, "pcenterMemViplevel.log"))
     return deltas.select("uid", "paymoney", "vip_level", "start_time", F.lit(OPEN_END).alias("end_time"), "dn")
 
 
 def member_pay_history(spark: SparkSession, root: str) -> DataFrame:
     """Payment history with validity intervals, every day applied in order (one window pass)."""
-    deltas = daily_deltas(detail(spark, root, "pcentermempaymoney"), detail(spark, root, "vip_level"))
+    deltas = daily_deltas(detail(spark, root, "pcentermempaymoney"), detail(spark, root, "vip_level"),
+                          dump_bound(spark, root, "pcenterMemViplevel.log"))
     return backfill_history(deltas.select("uid", "dn", "start_time", "paymoney", "vip_level"), ["uid", "dn"])
 
 

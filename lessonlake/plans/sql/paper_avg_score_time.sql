@@ -1,4 +1,4 @@
--- Mean score and time per paper view on the latest answer day.
+-- Mean score and time per paper view on the latest paper-view dump day.
 WITH
 dwd_qz_member_paper_question AS (
 WITH raw AS (SELECT value FROM quiz_answer_log),
@@ -342,7 +342,7 @@ SELECT
   json_extract_string(value, '$.dn') AS dn
 FROM good
 ),
-params AS (SELECT max(dt) AS dt FROM dwd_qz_member_paper_question),
+params AS (SELECT max(dt) AS dt FROM dwd_qz_paper_view),
 chapter_dim AS (
   SELECT c.chapterid, c.chapterlistid, c.chaptername, c.sequence, c.showstatus, c.showstatus AS status,
          c.creator AS chapter_creator, c.createtime AS chapter_createtime, c.courseid AS chapter_courseid, c.chapternum,

@@ -144,7 +144,8 @@ def apply_payment_day(wh: Warehouse, dt: str) -> DataFrame:
     payments = wh.detail("pcentermempaymoney").where(F.col("dt") <= dt)
     if base_day:
         payments = payments.where(F.col("dt") > base_day)
-    deltas = members.daily_deltas(payments, wh.detail("vip_level"))
+    deltas = members.daily_deltas(payments, wh.detail("vip_level"),
+                                  members.dump_bound(wh.spark, wh, "pcenterMemViplevel.log"))
     history = apply_days(base, deltas.select("uid", "dn", "start_time", "paymoney", "vip_level"), ["uid", "dn"])
     path = f"{wh.table_path('dws_member_zipper')}/day={dt}"
     write_version(history.select("uid", "paymoney", "vip_level", "start_time", "end_time", "dn"), path)
@@ -158,7 +159,8 @@ def member_wide_daily(spark: SparkSession, root: str, dt: str | None = None) ->
     member_rows = wh.detail("member")
     dt = _latest(member_rows, dt)
     wide = members.build_member_wide(member_rows, wh.detail("member_regtype"), wh.detail("pcentermempaymoney"),
-                                     wh.detail("base_ad"), wh.detail("base_website"), wh.detail("vip_level"), dt)
+                                     wh.detail("base_ad"), wh.detail("base_website"), wh.detail("vip_level"), dt,
+                                     members.member_bounds(spark, wh))
     written = wh.write_day(wide, "dws_member").where(F.col("dt") == dt)
     apply_payment_day(wh, dt)
     return written
@@ -203,7 +205,7 @@ def quiz_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> Da
     """Write the five quiz dimensions and the 119-column answer wide table of day ``dt``; return the latter."""
     wh = Warehouse(spark, root)
     wh.ensure(QUIZ_TABLES)
-    dt = _latest(wh.detail("qz_member_paper_question"), dt)
+    dt = quizzes.quiz_day(spark, wh, dt)
     for table, build in QUIZ_DIMENSIONS.items():
         wh.write_day(build(spark, wh, dt), table)
     return wh.write_day(quizzes.build_user_paper_detail(spark, wh, dt), "dws_user_paper_detail").where(F.col("dt") == dt)
@@ -221,7 +223,7 @@ def quiz_reports_daily(spark: SparkSession, root: str, dt: str | None = None) ->
     """Write the seven quiz reports of day ``dt``; return the paper pass-rate rows."""
     wh = Warehouse(spark, root)
     wh.ensure(QUIZ_TABLES)
-    dt = _latest(wh.detail("qz_member_paper_question"), dt)
+    dt = quizzes.quiz_day(spark, wh, dt)
     for table, report in QUIZ_REPORTS.items():
         wh.write_day(report(spark, wh, dt), table)
     return wh.write_day(quizzes.paper_pass_rate(spark, wh, dt), "ads_user_paper_detail").where(F.col("dt") == dt)
@@ -241,5 +243,5 @@ def sales_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> D
     """Write the course sales wide table of day ``dt``; return its rows."""
     wh = Warehouse(spark, root)
     wh.ensure(SALES_TABLES)
-    dt = _latest(wh.detail("course_shopping_cart"), dt)
+    dt = sales.sales_day(spark, wh, dt)
     return wh.write_day(sales.sales_detail(spark, wh, dt), "dws_salecourse_detail").where(F.col("dt") == dt)

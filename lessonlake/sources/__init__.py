@@ -12,13 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Known layouts of the raw tables; declaring them skips schema inference (a footer
+# read per file on the driver) every time a job opens a table.
+LOG_SCHEMA = "value string"
+DUMP_SCHEMA = "log string, value string"
+TOPIC_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+IP_RANGES_SCHEMA = "start_ip bigint, end_ip bigint, region string"
+RAW_SCHEMAS = {
+    "member_log": LOG_SCHEMA, "member_regtype_log": LOG_SCHEMA, "member_paymoney_log": LOG_SCHEMA,
+    "quiz_answer_log": LOG_SCHEMA, "course_cart_log": LOG_SCHEMA, "course_pay_log": LOG_SCHEMA,
+    "dim_log": DUMP_SCHEMA, "register_topic": TOPIC_SCHEMA, "qz_log_topic": TOPIC_SCHEMA,
+    "page_topic": TOPIC_SCHEMA, "ip_ranges": IP_RANGES_SCHEMA,
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """A raw table by name, pruned to ``columns`` when given."""
-    df = spark.read.parquet(table_path(root, name))
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
 
@@ -40,3 +57,14 @@ def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
 def read_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
     """IPv4 ranges as numbers (inclusive, disjoint) with a pipe-separated region."""
     return read_table(spark, root, "ip_ranges", ["start_ip", "end_ip", "region"])
+
+
+def dump_sizes(spark: SparkSession, root: str) -> dict[str, tuple[int, int]]:
+    """Lines and bytes of each dimension dump in ``dim_log``: one cheap scan, no JSON parsing.
+
+    A table derived from one dump with at most one row per line is bounded by
+    these figures, which lets joins broadcast it without computing it first.
+    """
+    rows = (read_table(spark, root, "dim_log", ["log", "value"]).groupBy("log")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("value")).alias("b")).collect())
+    return {r["log"]: (int(r["n"]), int(r["b"] or 0)) for r in rows}

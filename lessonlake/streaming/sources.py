@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOPIC_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+from lessonlake.sources import TOPIC_SCHEMA
 
 
 def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -41,7 +41,8 @@ def test_history_worked_example(spark):
 
 def test_day_by_day_equals_backfill_and_reruns_are_idempotent(spark, sf_mid):
     from lessonlake.plans.ingest import detail
-    deltas = members.daily_deltas(detail(spark, sf_mid, "pcentermempaymoney"), detail(spark, sf_mid, "vip_level"))
+    deltas = members.daily_deltas(detail(spark, sf_mid, "pcentermempaymoney"), detail(spark, sf_mid, "vip_level"),
+                                  members.dump_bound(spark, sf_mid, "pcenterMemViplevel.log"))
     deltas = deltas.select("uid", "dn", "start_time", "paymoney", "vip_level").cache()
     days = sorted(r[0] for r in deltas.select("start_time").distinct().collect())
     history = spark.createDataFrame([], "uid bigint, paymoney decimal(20,4), vip_level string, start_time string, end_time string, dn string")
