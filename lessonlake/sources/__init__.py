@@ -39,9 +39,20 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the whole cluster when the scan yields fewer splits than cores.
+
+    Parsing text is CPU-bound; a log stored as few large row groups would
+    otherwise be decoded by a handful of tasks. Well-split inputs are returned
+    untouched (no shuffle).
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A JSON-line log: one text line per row in column ``value``."""
-    return read_table(spark, root, name, ["value"])
+    """A JSON-line log: one text line per row in column ``value``, spread for parsing."""
+    return spread(read_table(spark, root, name, ["value"]))
 
 
 def read_dump(spark: SparkSession, root: str, log_name: str) -> DataFrame:
@@ -51,7 +62,7 @@ def read_dump(spark: SparkSession, root: str, log_name: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """A topic captured as a table: kafka_partition, kafka_offset, kafka_ts, value."""
-    return read_table(spark, root, topic, ["kafka_partition", "kafka_offset", "kafka_ts", "value"])
+    return spread(read_table(spark, root, topic, ["kafka_partition", "kafka_offset", "kafka_ts", "value"]))
 
 
 def read_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
