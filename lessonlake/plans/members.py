@@ -55,8 +55,11 @@ def latest_day(df: DataFrame) -> str:
 def members_of_day(members: DataFrame, dt: str) -> DataFrame:
     """One row per (uid, dn) among members of day ``dt``: the least row, columns compared in order."""
     cols = members.columns
-    return (day_of(members, dt).groupBy("uid", "dn")
-            .agg(F.min(F.struct(*cols)).alias("m")).select("m.*"))
+    # The group keys are output as themselves (not re-extracted from the struct) so
+    # the result stays known to be hash-partitioned on (uid, dn) for the joins.
+    rest = [F.col(f"m.{c}").alias(c) for c in cols if c not in ("uid", "dn")]
+    least = day_of(members, dt).groupBy("uid", "dn").agg(F.min(F.struct(*cols)).alias("m"))
+    return least.select("uid", *rest, "dn").select(*cols)
 
 
 def first_registration(regtypes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ never overwritten while it is being read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,6 +58,17 @@ def upsert(batch: DataFrame, path: str, keys: list[str], batch_id: int, schema:
     merged.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def add_counts(previous: DataFrame, batch: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Running totals: FULL OUTER JOIN saved totals with a batch's counts and add them.
+
+    For stateless pipelines that keep totals in a serving table instead of the
+    state store: keys missing on either side count as 0.
+    """
+    joined = previous.withColumnRenamed(value, "_old").join(batch.withColumnRenamed(value, "_new"), keys, "full")
+    total = F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))
+    return joined.select(*keys, total.cast("bigint").alias(value))
+
+
 def replace(df: DataFrame, path: str, batch_id: int) -> None:
     """New version = ``df`` (a small snapshot such as a top-3 list)."""
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")

@@ -46,3 +46,15 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"), F.col("value").cast("string").alias("value"))
+
+
+def publish_to_topic(lines: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish a table of text lines (column ``value``) as keyless messages of a Kafka topic.
+
+    Used to replay captured logs into a topic; needs the spark-sql-kafka package.
+    """
+    (lines.select(F.col("value").cast("string").alias("value"))
+     .write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic)
+     .save())

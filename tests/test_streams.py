@@ -107,3 +107,19 @@ def test_mastery_worked_example(spark):
     r = quiz.mastery_rows(quiz.point_state(quiz_events(topic))).first()
     assert (r.qz_sum, r.qz_count, r.qz_istrue) == (5, 3, 3)
     assert abs(r.correct_rate - 0.6) < 1e-12 and abs(r.mastery_rate - 0.06) < 1e-12
+
+
+def test_running_totals_merge(spark):
+    history = spark.createDataFrame([("A", 5), ("B", 1)], "province string, num bigint")
+    batch = spark.createDataFrame([("B", 2), ("C", 4)], "province string, num bigint")
+    merged = serving.add_counts(history, batch, ["province"], "num")
+    assert sorted(map(tuple, merged.collect())) == [("A", 5), ("B", 3), ("C", 4)]
+
+
+def test_range_lookup_ends_and_gaps(spark):
+    from lessonlake.operators.ranges import range_lookup
+    # Made-up range 10.0.0.0 .. 10.4.255.255 and points at both ends and just past it.
+    ranges = spark.createDataFrame([(167772160, 168099839, "R")], "start_ip bigint, end_ip bigint, region string")
+    points = spark.createDataFrame([(167772160,), (168099839,), (168099840,), (None,)], "ip bigint")
+    got = sorted((r.ip is None, r.ip, r.region) for r in range_lookup(points, "ip", ranges, "start_ip", "end_ip").collect())
+    assert got == [(False, 167772160, "R"), (False, 168099839, "R"), (False, 168099840, None), (True, None, None)]
