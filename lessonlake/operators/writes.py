@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -27,8 +28,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 def write_bucketed(df: DataFrame, table: str, path: str, partition_by: list[str], bucket_col: str,
                    buckets: int) -> None:
-    """Save ``df`` as catalog table ``table`` at ``path``: partitioned, bucketed and sorted by ``bucket_col``."""
-    (df.write.mode("overwrite")
+    """Save ``df`` as catalog table ``table`` at ``path``: partitioned, bucketed and sorted by ``bucket_col``.
+
+    Rows are first clustered by (partition values, bucket id) -- the bucket id being
+    the same hash Spark uses for bucketing -- so each bucket file of each
+    partition is written by one task instead of one file per task and bucket.
+    """
+    bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
+    (df.repartition(*[F.col(c) for c in partition_by], bucket_id)
+       .write.mode("overwrite")
        .option("path", path)
        .partitionBy(*partition_by)
        .bucketBy(buckets, bucket_col)
