@@ -123,3 +123,17 @@ def test_range_lookup_ends_and_gaps(spark):
     points = spark.createDataFrame([(167772160,), (168099839,), (168099840,), (None,)], "ip bigint")
     got = sorted((r.ip is None, r.ip, r.region) for r in range_lookup(points, "ip", ranges, "start_ip", "end_ip").collect())
     assert got == [(False, 167772160, "R"), (False, 168099839, "R"), (False, 168099840, None), (True, None, None)]
+
+
+def test_stream_job_with_rocksdb_state(spark, sf_small):
+    from lessonlake.session import DEFAULT_CONF
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key)
+    spark.conf.set(key, DEFAULT_CONF[key])
+    try:
+        folder = tempfile.mkdtemp(prefix="rocks-")
+        result = quiz.quiz_mastery_stream_job(spark, sf_small, sink=os.path.join(folder, "serving"),
+                                              checkpoint=os.path.join(folder, "checkpoints"))
+        assert spark_rows(result) == spark_rows(quiz.quiz_mastery(spark, sf_small))
+    finally:
+        spark.conf.set(key, old)
