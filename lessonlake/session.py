@@ -31,6 +31,10 @@ DEFAULT_CONF = {
 }
 
 
+# Bump when a stored table, serving table or stream state changes layout.
+STORAGE_VERSION = 1
+
+
 def build_session(app_name: str = "lessonlake", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults applied."""
     builder = SparkSession.builder.appName(app_name)
@@ -65,7 +69,9 @@ def warehouse_root(spark: SparkSession, source_root: str) -> str:
     """Warehouse folder for tables derived from the raw data under ``source_root``.
 
     Each raw-data root gets its own warehouse so loads of different sources never
-    overwrite each other's partitions.
+    overwrite each other's partitions, and each storage-format version of this
+    library its own folder so stream checkpoints of another version are never
+    resumed with an incompatible state layout.
     """
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/warehouse-{tag}"
+    return f"{shared_root(spark)}/warehouse-{tag}-v{STORAGE_VERSION}"
