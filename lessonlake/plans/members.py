@@ -108,10 +108,9 @@ def build_member_wide(members: DataFrame, regtypes: DataFrame, payments: DataFra
         F.col("siteid").alias("websiteid"), "dn", F.col("siteid"), "sitename", "siteurl",
         F.col("delete").alias("site_delete"), F.col("createtime").alias("site_createtime"),
         F.col("creator").alias("site_creator")), *bounds["site"])
-    # Only the day's members need registrations and payments: filter before aggregating.
-    keys = day.select("uid", "dn")
-    regtypes = regtypes.join(keys, ["uid", "dn"], "left_semi")
-    payments = payments.join(keys, ["uid", "dn"], "left_semi")
+    # Registrations and payments are aggregated before they meet the day's members:
+    # partial aggregation collapses a hot member map-side, before any shuffle, which
+    # filtering the raw rows by the day's keys first would not.
     wide = (day
             .join(first_registration(regtypes), ["uid", "dn"], "left")
             .join(lifetime_payments(payments), ["uid", "dn"], "left")
