@@ -17,11 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace the ``partition_by`` partitions present in ``df`` under ``path``; keep the others."""
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
+                         max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+    """Replace the ``partition_by`` partitions present in ``df`` under ``path``; keep the others.
+
+    Files are capped at ``max_records_per_file`` rows so a large day is split into
+    several files rather than one huge one.
+    """
     (df.hint("rebalance", *partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
+       .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*partition_by)
        .parquet(path))
 

@@ -95,7 +95,7 @@ def province_top3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_stream_job(spark: SparkSession, root: str, source: str | None = None, sink: str | None = None,
-                    checkpoint: str | None = None) -> DataFrame:
+                    checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the page stream over everything available; return the funnel conversion rows.
 
     Keeps ``page_jump_counts`` (upsert) and ``page_jump_rate`` (replaced from the
@@ -109,7 +109,7 @@ def page_stream_job(spark: SparkSession, root: str, source: str | None = None, s
     shared_root(spark)
     paths = {name: f"{sink}/{name}" for name in ("page_jump_counts", "page_jump_rate", "tmp_city_num_detail",
                                                  "top_city_num")}
-    messages = page_messages(file_topic_stream(spark, source))
+    messages = page_messages(file_topic_stream(spark, source, max_files_per_trigger))
 
     def write_jumps(batch: DataFrame, batch_id: int) -> None:
         serving.upsert(batch, paths["page_jump_counts"], ["last_page_id", "page_id", "next_page_id"], batch_id,

@@ -61,7 +61,7 @@ def quiz_mastery(spark: SparkSession, root: str, questions_per_point: int = QUES
 
 
 def quiz_mastery_stream_job(spark: SparkSession, root: str, source: str | None = None, sink: str | None = None,
-                            checkpoint: str | None = None,
+                            checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                             questions_per_point: int = QUESTIONS_PER_POINT) -> DataFrame:
     """Run the quiz stream over everything available; return the final mastery rows.
 
@@ -79,7 +79,7 @@ def quiz_mastery_stream_job(spark: SparkSession, root: str, source: str | None =
         serving.upsert(mastery_rows(batch, questions_per_point), detail_path, KEYS, batch_id, DETAIL_SCHEMA)
         batch.unpersist()
 
-    query = (point_state(quiz_events(file_topic_stream(spark, source))).writeStream.outputMode("update")
+    query = (point_state(quiz_events(file_topic_stream(spark, source, max_files_per_trigger))).writeStream.outputMode("update")
              .option("checkpointLocation", f"{checkpoint}/qz_point")
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -43,7 +43,7 @@ def registrations_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_stream_job(spark: SparkSession, root: str, source: str | None = None, sink: str | None = None,
-                        checkpoint: str | None = None, lateness: str = "6 hours") -> DataFrame:
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None, lateness: str = "6 hours") -> DataFrame:
     """Run the registration stream over everything available, then return the all-time totals.
 
     Two checkpointed queries share the source: platform totals (upserted into
@@ -55,7 +55,7 @@ def register_stream_job(spark: SparkSession, root: str, source: str | None = Non
     sink = sink or f"{warehouse_root(spark, root)}/serving"
     checkpoint = checkpoint or f"{warehouse_root(spark, root)}/checkpoints"
     shared_root(spark)
-    events = register_events(file_topic_stream(spark, source))
+    events = register_events(file_topic_stream(spark, source, max_files_per_trigger))
     totals_path, windows_path = f"{sink}/register_platform_num", f"{sink}/register_window_num"
 
     totals = (platform_totals(events).writeStream.outputMode("update")

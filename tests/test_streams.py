@@ -137,3 +137,14 @@ def test_stream_job_with_rocksdb_state(spark, sf_small):
         assert spark_rows(result) == spark_rows(quiz.quiz_mastery(spark, sf_small))
     finally:
         spark.conf.set(key, old)
+
+
+def test_rate_capped_stream_runs_many_batches(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="capped-")
+    live = os.path.join(folder, "live")
+    spark.read.parquet(os.path.join(sf_small, "page_topic.parquet")).repartition(4).write.parquet(live)
+    sink, checkpoint = os.path.join(folder, "serving"), os.path.join(folder, "checkpoints")
+    result = pages.page_stream_job(spark, sf_small, source=live, sink=sink, checkpoint=checkpoint,
+                                   max_files_per_trigger=1)
+    assert len(serving.versions(spark, os.path.join(sink, "page_jump_counts"))) >= 4
+    assert spark_rows(result) == spark_rows(pages.page_conversion_rate(spark, sf_small))
