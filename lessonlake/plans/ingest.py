@@ -92,13 +92,14 @@ def detail(spark: SparkSession, root, key: str) -> DataFrame:
     return df
 
 
-def mask_member(df: DataFrame) -> DataFrame:
-    """Mask name, password and phone of member rows in place."""
-    return df.withColumns({
-        "fullname": mask_name(F.col("fullname")),
-        "password": mask_password(F.col("password")),
-        "phone": mask_phone(F.col("phone")),
-    })
+# Member columns masked before anything is stored, and how.
+DEFAULT_MEMBER_MASKS = {"fullname": mask_name, "password": mask_password, "phone": mask_phone}
+
+
+def mask_member(df: DataFrame, masks: dict | None = None) -> DataFrame:
+    """Replace each column named in ``masks`` by its masked form (default: name, password, phone)."""
+    masks = DEFAULT_MEMBER_MASKS if masks is None else masks
+    return df.withColumns({column: mask(F.col(column)) for column, mask in masks.items()})
 
 
 def day_of(df: DataFrame, dt: str) -> DataFrame:

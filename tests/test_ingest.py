@@ -58,3 +58,12 @@ def test_alternate_key_spellings(spark):
     rows = ingest.parse_lines(df, SPECS["course_pay"]).orderBy("orderid").select(
         F.unix_timestamp("createtime").alias("t")).collect()
     assert [r.t for r in rows] == [1685951425, None]
+
+
+def test_masked_set_is_a_parameter(spark):
+    from lessonlake.functions.masking import mask_password
+    # Made-up profile line.
+    df = spark.createDataFrame([('{"uid":1,"email":"u1@mail.example.test","password":"pw"}',)], "value string")
+    rows = ingest.parse_lines(df, SPECS["member"])
+    masked = ingest.mask_member(rows, {**ingest.DEFAULT_MEMBER_MASKS, "email": mask_password}).first()
+    assert (masked.email, masked.password) == ("******", "******")
