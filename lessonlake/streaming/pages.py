@@ -25,6 +25,7 @@ from lessonlake.streaming.sources import file_topic_stream
 
 FUNNEL = (1, 2, 3)
 JUMP_SCHEMA = "last_page_id string, page_id bigint, next_page_id string, num bigint"
+JUMP_KEYS = ["last_page_id", "page_id", "next_page_id"]
 RATE_SCHEMA = "page_id bigint, num bigint, rate double, jump_rate string"
 PROVINCE_SCHEMA = "province string, num bigint"
 
@@ -112,14 +113,14 @@ def page_stream_job(spark: SparkSession, root: str, source: str | None = None, s
     messages = page_messages(file_topic_stream(spark, source, max_files_per_trigger))
 
     def write_jumps(batch: DataFrame, batch_id: int) -> None:
-        serving.upsert(batch, paths["page_jump_counts"], ["last_page_id", "page_id", "next_page_id"], batch_id,
-                       JUMP_SCHEMA)
-        counts = spark.read.parquet(f"{paths['page_jump_counts']}/batch={batch_id}")
+        serving.upsert(batch, paths["page_jump_counts"], JUMP_KEYS, batch_id, JUMP_SCHEMA)
+        counts = serving.read_current(spark, paths["page_jump_counts"], JUMP_SCHEMA, JUMP_KEYS, before=batch_id + 1)
         serving.replace(conversion_rates(spark, counts), paths["page_jump_rate"], batch_id)
 
     def write_provinces(batch: DataFrame, batch_id: int) -> None:
         serving.upsert(batch, paths["tmp_city_num_detail"], ["province"], batch_id, PROVINCE_SCHEMA)
-        totals = spark.read.parquet(f"{paths['tmp_city_num_detail']}/batch={batch_id}")
+        totals = serving.read_current(spark, paths["tmp_city_num_detail"], PROVINCE_SCHEMA, ["province"],
+                                      before=batch_id + 1)
         serving.replace(top_provinces(totals), paths["top_city_num"], batch_id)
 
     jumps = (jump_counts(messages).writeStream.outputMode("update")

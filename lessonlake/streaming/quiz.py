@@ -83,4 +83,4 @@ def quiz_mastery_stream_job(spark: SparkSession, root: str, source: str | None =
              .option("checkpointLocation", f"{checkpoint}/qz_point")
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     query.awaitTermination()
-    return serving.read_current(spark, detail_path, DETAIL_SCHEMA)
+    return serving.read_current(spark, detail_path, DETAIL_SCHEMA, KEYS)

@@ -69,4 +69,4 @@ def register_stream_job(spark: SparkSession, root: str, source: str | None = Non
                .trigger(availableNow=True).start())
     totals.awaitTermination()
     windows.awaitTermination()
-    return serving.read_current(spark, totals_path, TOTALS_SCHEMA)
+    return serving.read_current(spark, totals_path, TOTALS_SCHEMA, ["platform"])

@@ -1,20 +1,29 @@
-"""Versioned serving tables written from streaming micro-batches.
-
-A serving table is a folder of complete versions, ``<path>/batch=<id>``, one per
-micro-batch that changed it. A batch writes its version from the previous
-version plus its own rows, so replaying batch ``id`` after a failure rewrites
-the same version with the same content: results are idempotent and the stream's
-checkpoint stays the single source of progress. Readers take the newest
-complete version (one holding a ``_SUCCESS`` marker). Plain Parquet has no
-atomic merge, so a new version is always written to a new folder; a table is
-never overwritten while it is being read.
+"""Serving tables written from streaming micro-batches, idempotent per batch.
+
+Plain Parquet has no atomic merge, and a table must never be overwritten while it
+is read, so a serving table is a folder of immutable pieces named by the batch
+that wrote them:
+
+- ``delta/batch=<id>``: the rows batch ``id`` changed (absolute values, one per key);
+- ``snapshot/batch=<id>``: the whole table as of batch ``id``.
+
+Upserting writes only the changed rows (cost proportional to the batch, not to
+the table); every ``compact_every`` batches the table is compacted into a new
+snapshot, so reads stay bounded. Reading takes the newest snapshot plus the
+later deltas and keeps, per key, the row of the latest batch. Replaying batch
+``id`` after a failure rewrites exactly the same pieces, so a replay changes
+nothing and the stream checkpoint stays the single record of progress. Small
+tables that are recomputed whole (a top-3 list, funnel rates) are written as
+snapshots only (``replace``). A piece counts once its ``_SUCCESS`` marker exists.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+COMPACT_EVERY = 20
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -22,9 +31,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the complete versions under ``path``, ascending."""
-    hpath, fs = _fs(spark, path)
+def _pieces(spark: SparkSession, folder: str) -> list[int]:
+    hpath, fs = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
     out = []
@@ -35,27 +43,47 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def latest(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """Newest complete version id, optionally only those older than batch ``before``."""
-    ids = [v for v in versions(spark, path) if before is None or v < before]
-    return ids[-1] if ids else None
-
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids that wrote a piece (delta or snapshot) of the table at ``path``, ascending."""
+    return sorted(set(_pieces(spark, f"{path}/delta")) | set(_pieces(spark, f"{path}/snapshot")))
 
-def read_current(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest complete version (older than ``before`` when given), or an empty table."""
-    version = latest(spark, path, before)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch={version}")
 
+def read_current(spark: SparkSession, path: str, schema: str, keys: list[str] | None = None,
+                 before: int | None = None) -> DataFrame:
+    """The table as of the newest batch (only batches older than ``before`` when given).
 
-def upsert(batch: DataFrame, path: str, keys: list[str], batch_id: int, schema: str) -> None:
-    """New version = previous version with the rows of ``batch`` replacing those with the same key."""
+    ``keys`` are needed for upserted tables (to pick each key's latest row); a
+    table written only by ``replace`` is its newest snapshot.
+    """
+    def usable(ids):
+        return [i for i in ids if before is None or i < before]
+
+    snapshots = usable(_pieces(spark, f"{path}/snapshot"))
+    base_id = snapshots[-1] if snapshots else None
+    deltas = [i for i in usable(_pieces(spark, f"{path}/delta")) if base_id is None or i > base_id]
+    base = (spark.read.schema(schema).parquet(f"{path}/snapshot/batch={base_id}") if base_id is not None
+            else spark.createDataFrame([], schema))
+    if not deltas:
+        return base
+    if keys is None:
+        raise ValueError(f"{path} has deltas; pass its key columns")
+    columns = base.columns
+    changed = (spark.read.schema(f"{schema}, batch int").option("basePath", f"{path}/delta")
+               .parquet(*[f"{path}/delta/batch={i}" for i in deltas]))
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
+    latest = changed.withColumn("_n", F.row_number().over(newest)).where("_n = 1").select(*columns)
+    return base.join(latest.select(*keys), keys, "left_anti").unionByName(latest)
+
+
+def upsert(batch: DataFrame, path: str, keys: list[str], batch_id: int, schema: str,
+           compact_every: int = COMPACT_EVERY) -> None:
+    """Record the rows of ``batch`` (one per key) as the new values of their keys."""
     spark = batch.sparkSession
-    previous = read_current(spark, path, schema, before=batch_id)
-    kept = previous.join(batch.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(batch.select(*previous.columns))
-    merged.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    batch.select(*[F.col(c) for c in spark.createDataFrame([], schema).columns]) \
+        .write.mode("overwrite").parquet(f"{path}/delta/batch={batch_id}")
+    if compact_every and batch_id % compact_every == 0:
+        current = read_current(spark, path, schema, keys, before=batch_id + 1)
+        current.write.mode("overwrite").parquet(f"{path}/snapshot/batch={batch_id}")
 
 
 def add_counts(previous: DataFrame, batch: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -70,5 +98,5 @@ def add_counts(previous: DataFrame, batch: DataFrame, keys: list[str], value: st
 
 
 def replace(df: DataFrame, path: str, batch_id: int) -> None:
-    """New version = ``df`` (a small snapshot such as a top-3 list)."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """New snapshot = ``df`` (a small table recomputed whole, such as a top-3 list)."""
+    df.write.mode("overwrite").parquet(f"{path}/snapshot/batch={batch_id}")

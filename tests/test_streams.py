@@ -70,12 +70,13 @@ def test_stream_job_resumes_and_equals_batch(spark, sf_mid, job, batch, topic):
     again = job(spark, sf_mid, source=live, sink=sink, checkpoint=checkpoint)
     assert spark_rows(again) == spark_rows(batch(spark, sf_mid))
     if topic == "page_topic":
-        totals = serving.read_current(spark, os.path.join(sink, "tmp_city_num_detail"), pages.PROVINCE_SCHEMA)
+        totals = serving.read_current(spark, os.path.join(sink, "tmp_city_num_detail"), pages.PROVINCE_SCHEMA,
+                                      ["province"])
         assert spark_rows(totals) == spark_rows(pages.province_running_total(spark, sf_mid))
         top = serving.read_current(spark, os.path.join(sink, "top_city_num"), pages.PROVINCE_SCHEMA)
         assert spark_rows(top) == spark_rows(pages.province_top3(spark, sf_mid))
     if topic == "qz_log_topic":
-        hist = serving.read_current(spark, os.path.join(sink, "qz_point_history"), quiz.HISTORY_SCHEMA)
+        hist = serving.read_current(spark, os.path.join(sink, "qz_point_history"), quiz.HISTORY_SCHEMA, quiz.KEYS)
         assert spark_rows(hist) == spark_rows(quiz.quiz_question_history(spark, sf_mid))
 
 
@@ -148,3 +149,16 @@ def test_rate_capped_stream_runs_many_batches(spark, sf_small):
                                    max_files_per_trigger=1)
     assert len(serving.versions(spark, os.path.join(sink, "page_jump_counts"))) >= 4
     assert spark_rows(result) == spark_rows(pages.page_conversion_rate(spark, sf_small))
+
+
+def test_serving_table_compacts_and_replays(spark):
+    folder = tempfile.mkdtemp(prefix="serving-")
+    path, schema = os.path.join(folder, "t"), "k string, v bigint"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7), ("c", 6)], [("a", 9)]]
+    for i, rows in enumerate(batches):
+        serving.upsert(spark.createDataFrame(rows, schema), path, ["k"], i, schema, compact_every=2)
+    serving.upsert(spark.createDataFrame(batches[3], schema), path, ["k"], 3, schema, compact_every=2)  # a replay
+    got = sorted(map(tuple, serving.read_current(spark, path, schema, ["k"]).collect()))
+    assert got == [("a", 9), ("b", 7), ("c", 6)]
+    as_of_2 = sorted(map(tuple, serving.read_current(spark, path, schema, ["k"], before=3).collect()))
+    assert as_of_2 == [("a", 2), ("b", 1), ("c", 5)]
