@@ -4,7 +4,8 @@ Plan shape for the wide table (one row per member of the day and tenant):
 
 - payments and registrations are aggregated per (uid, dn) *before* joining, so no
   payment fans out the 41-column row and each side is shuffled once, already
-  hash-partitioned on the join key;
+  hash-partitioned on the join key; the payment log is parsed once for both the
+  money and the VIP attributes;
 - the tenant-scoped dimensions (ads, websites, VIP levels) are de-duplicated and
   broadcast only after their size is measured;
 - every lookup matches ``dn`` as well as its id.
@@ -71,26 +72,44 @@ def first_registration(regtypes: DataFrame) -> DataFrame:
                     "r.isranreg", "r.regsource", "r.regsourcename", "r.websiteid"))
 
 
-def lifetime_payments(payments: DataFrame) -> DataFrame:
-    """Per (uid, dn), the sum of all payments (text read as decimal(20,4)); repeats count."""
-    return payments.groupBy("uid", "dn").agg(F.sum(F.col("paymoney").try_cast("decimal(20,4)")).cast("decimal(20,4)").alias("paymoney"))
+def payment_summary(payments: DataFrame, vip_levels: DataFrame, vip_bound: tuple[int, int]) -> DataFrame:
+    """Per (uid, dn): lifetime money and the VIP attributes of the levels its payments match.
 
+    - paymoney: sum of all payments (text read as decimal(20,4)), repeats counted;
+      NULL when none has an amount.
+    - vip_level, vip_end_time, vip_last_modify_time, vip_next_level: text maxima
+      over matched levels; vip_start_time: text minimum.
+    - vip_id, vip_max_free, vip_min_free, vip_operator: from the least matched
+      vip_id (ties on the other columns).
 
-def vip_of_payments(payments: DataFrame, vip_levels: DataFrame, vip_bound: tuple[int, int]) -> DataFrame:
-    """VIP attributes over the levels matching a member's payments' vip_id (same dn)."""
-    ids = payments.select("uid", "dn", "vip_id").distinct()
-    levels = broadcast_if_bounded(vip_levels, *vip_bound)
-    matched = ids.join(levels, ["vip_id", "dn"], "inner")
-    return matched.groupBy("uid", "dn").agg(
-        F.max("vip_level").alias("vip_level"),
-        F.min("start_time").alias("vip_start_time"),
-        F.max("end_time").alias("vip_end_time"),
-        F.max("last_modify_time").alias("vip_last_modify_time"),
-        F.max("next_level").alias("vip_next_level"),
-        F.min(F.struct("vip_id", "max_free", "min_free", "operator")).alias("least"),
-    ).select("uid", "dn", "vip_level", "vip_start_time", "vip_end_time", "vip_last_modify_time", "vip_next_level",
-             F.col("least.vip_id").alias("vip_id"), F.col("least.max_free").alias("vip_max_free"),
-             F.col("least.min_free").alias("vip_min_free"), F.col("least.operator").alias("vip_operator"))
+    One pass: payments are reduced per (uid, dn, vip_id) (partially, before the
+    shuffle), VIP levels per (vip_id, dn) so the lookup cannot multiply money, and
+    one aggregate per member combines both. The payment log is parsed once.
+    """
+    by_vip = payments.groupBy("uid", "dn", "vip_id").agg(
+        F.sum(F.col("paymoney").try_cast("decimal(20,4)")).alias("money"))
+    levels = vip_levels.groupBy("vip_id", "dn").agg(
+        F.max("vip_level").alias("l_level"), F.min("start_time").alias("l_start"),
+        F.max("end_time").alias("l_end"), F.max("last_modify_time").alias("l_modify"),
+        F.max("next_level").alias("l_next"),
+        F.min(F.struct("max_free", "min_free", "operator")).alias("l_least"),
+        F.lit(True).alias("l_matched"))
+    joined = by_vip.join(broadcast_if_bounded(levels, *vip_bound), ["vip_id", "dn"], "left")
+    least = F.when(F.col("l_matched"), F.struct(
+        "vip_id", F.col("l_least.max_free").alias("max_free"), F.col("l_least.min_free").alias("min_free"),
+        F.col("l_least.operator").alias("operator")))
+    summary = joined.groupBy("uid", "dn").agg(
+        F.sum("money").cast("decimal(20,4)").alias("paymoney"),
+        F.max("l_level").alias("vip_level"),
+        F.min("l_start").alias("vip_start_time"),
+        F.max("l_end").alias("vip_end_time"),
+        F.max("l_modify").alias("vip_last_modify_time"),
+        F.max("l_next").alias("vip_next_level"),
+        F.min(least).alias("least"))
+    return summary.select("uid", "dn", "paymoney", "vip_level", "vip_start_time", "vip_end_time",
+                          "vip_last_modify_time", "vip_next_level", F.col("least.vip_id").alias("vip_id"),
+                          F.col("least.max_free").alias("vip_max_free"), F.col("least.min_free").alias("vip_min_free"),
+                          F.col("least.operator").alias("vip_operator"))
 
 
 def build_member_wide(members: DataFrame, regtypes: DataFrame, payments: DataFrame, ads: DataFrame,
@@ -113,8 +132,7 @@ def build_member_wide(members: DataFrame, regtypes: DataFrame, payments: DataFra
     # filtering the raw rows by the day's keys first would not.
     wide = (day
             .join(first_registration(regtypes), ["uid", "dn"], "left")
-            .join(lifetime_payments(payments), ["uid", "dn"], "left")
-            .join(vip_of_payments(payments, vip_levels, bounds["vip"]), ["uid", "dn"], "left")
+            .join(payment_summary(payments, vip_levels, bounds["vip"]), ["uid", "dn"], "left")
             .join(ad, ["ad_id", "dn"], "left")
             .join(site, ["websiteid", "dn"], "left"))
     return wide.select(*WIDE_COLUMNS)
