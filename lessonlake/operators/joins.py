@@ -8,7 +8,7 @@ limits; otherwise the join stays a shuffle join and AQE handles skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Upper bounds for broadcasting a measured side.
@@ -67,13 +67,25 @@ def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def salted_left_join(left: DataFrame, right: DataFrame, on: list[str], salt_of: Column,
                      buckets: int) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` on ``on`` with the right side copied into ``buckets`` salts.
-
-    Each left row gets a salt from ``salt_of`` (a deterministic hash, so task retries
-    agree), each right row is copied once per salt, and the join key gains the
-    salt. A hot key is then spread over ``buckets`` tasks instead of one. Rows and
-    multiplicity equal the plain left join.
+    """``left`` LEFT JOIN ``right`` on ``on``, with hot keys spread over ``buckets`` salts.
+
+    A key is hot when it holds more than 1/``buckets`` of the left rows, so at most
+    ``buckets`` keys can be hot and their list is small by construction (found with
+    one partially aggregated count). Left rows of a hot key get a salt from
+    ``salt_of`` (a deterministic hash, so task retries agree); right rows of a hot
+    key are copied once per salt; every other key keeps salt 0 and one copy. A hot
+    key's rows are then joined by ``buckets`` tasks instead of one, and the copies
+    cost ``buckets`` rows per hot key only. Rows and multiplicity equal the plain
+    left join.
     """
-    salted_left = left.withColumn("_salt", F.pmod(salt_of, F.lit(buckets)).cast("int"))
-    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    # The total over the (small, per-key) count table; no separate pass over ``left``.
+    counts = counts.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
+    hot = counts.where(F.col("_n") * buckets > F.col("_total")).select(*on).withColumn("_hot", F.lit(True))
+    hot = F.broadcast(hot)  # fewer than `buckets` rows, see above
+    salted_left = (left.join(hot, on, "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(salt_of, F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
+                   .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.join(hot, on, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
     return salted_left.join(salted_right, on=on + ["_salt"], how="left").drop("_salt")
