@@ -54,3 +54,20 @@ def test_day_by_day_equals_backfill_and_reruns_are_idempotent(spark, sf_mid):
     assert got_rows == want_rows
     open_rows = history.where("end_time = '9999-12-31'").groupBy("uid", "dn").count().where("count > 1").count()
     assert open_rows == 0
+
+
+def test_broadcast_only_under_limits(spark):
+    from lessonlake.operators.joins import broadcast_all_if_small, broadcast_if_bounded, broadcast_if_small
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(100).withColumnRenamed("id", "k")
+
+    def broadcasts(df):
+        return "BroadcastHashJoin" in facts.join(df, "k")._jdf.queryExecution().optimizedPlan().toString() or \
+            "broadcast" in facts.join(df, "k")._jdf.queryExecution().optimizedPlan().toString().lower()
+
+    assert broadcasts(broadcast_if_small(small, max_rows=100))
+    assert not broadcasts(broadcast_if_small(big, max_rows=100))
+    assert not broadcasts(broadcast_if_bounded(small, rows_bound=10**9, bytes_bound=1))
+    both = broadcast_all_if_small({"small": small, "big": big}, max_rows=100)
+    assert broadcasts(both["small"]) and not broadcasts(both["big"])
