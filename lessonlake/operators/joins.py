@@ -81,8 +81,10 @@ def salted_left_join(left: DataFrame, right: DataFrame, on: list[str], salt_of:
     counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
     # The total over the (small, per-key) count table; no separate pass over ``left``.
     counts = counts.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
-    hot = counts.where(F.col("_n") * buckets > F.col("_total")).select(*on).withColumn("_hot", F.lit(True))
-    hot = F.broadcast(hot)  # fewer than `buckets` rows, see above
+    hot_keys = counts.where(F.col("_n") * buckets > F.col("_total")).select(*on)
+    # Fewer than `buckets` rows (see above): computed once, then used by both sides.
+    spark = left.sparkSession
+    hot = F.broadcast(spark.createDataFrame(hot_keys.collect(), hot_keys.schema).withColumn("_hot", F.lit(True)))
     salted_left = (left.join(hot, on, "left")
                    .withColumn("_salt", F.when(F.col("_hot"), F.pmod(salt_of, F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
                    .drop("_hot"))
