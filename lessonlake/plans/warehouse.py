@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
-from lessonlake.operators.history import apply_days
+from lessonlake.operators.history import OPEN_END, apply_days
 from lessonlake.operators.writes import overwrite_partitions, write_version
 from lessonlake.plans import ingest, members, quizzes, sales
 from lessonlake.plans.specs import SPECS, TableSpec
@@ -113,8 +113,13 @@ def member_detail_load(spark: SparkSession, root: str) -> DataFrame:
     return wh.detail("member")
 
 
-def _history_versions(wh: Warehouse) -> list[str]:
-    hpath, fs = serving._fs(wh.spark, wh.table_path("dws_member_zipper"))
+HISTORY_SCHEMA = ("uid bigint, paymoney decimal(20,4), vip_level string, start_time string, end_time string, "
+                  "dn string")
+
+
+def _history_days(wh: Warehouse, part: str) -> list[str]:
+    """Days (yyyyMMdd) with a complete ``open`` or ``closed`` piece of the payment history."""
+    hpath, fs = serving._fs(wh.spark, f"{wh.table_path('dws_member_zipper')}/{part}")
     if not fs.exists(hpath):
         return []
     days = []
@@ -125,31 +130,46 @@ def _history_versions(wh: Warehouse) -> list[str]:
     return sorted(days)
 
 
-HISTORY_SCHEMA = ("uid bigint, paymoney decimal(20,4), vip_level string, start_time string, end_time string, "
-                  "dn string")
+def payment_history(wh: Warehouse, dt: str) -> DataFrame:
+    """The payment history as of day ``dt``: the open rows after ``dt`` plus every row closed up to it."""
+    base = wh.table_path("dws_member_zipper")
+    opened = [d for d in _history_days(wh, "open") if d <= dt]
+    parts = [f"{base}/open/day={opened[-1]}"] if opened else []
+    parts += [f"{base}/closed/day={d}" for d in _history_days(wh, "closed") if not opened or d <= opened[-1]]
+    if not parts:
+        return wh.spark.createDataFrame([], HISTORY_SCHEMA)
+    return wh.spark.read.schema(HISTORY_SCHEMA).parquet(*parts)
 
 
 def apply_payment_day(wh: Warehouse, dt: str) -> DataFrame:
-    """Write the history version of day ``dt`` (yyyyMMdd) and return it.
-
-    Built from the newest version of an earlier day plus the deltas of every day
-    after it up to ``dt``; rerunning a day rebuilds the same version.
+    """Apply day ``dt`` (yyyyMMdd) to the payment history and return the history as of ``dt``.
+
+    The history is stored as immutable pieces: ``open/day=<d>`` holds the open rows
+    after day d, ``closed/day=<d>`` the rows closed when day d was applied. A day
+    starts from the open rows of the newest earlier day and adds the deltas of
+    every day after it up to ``dt``, so its cost follows the number of members,
+    not the length of the history, and rerunning a day rebuilds the same pieces
+    (never adding money twice). After rebuilding an older day, apply the later
+    days again.
     """
-    earlier = [d for d in _history_versions(wh) if d < dt]
+    base = wh.table_path("dws_member_zipper")
+    earlier = [d for d in _history_days(wh, "open") if d < dt]
     base_day = earlier[-1] if earlier else None
     if base_day:
-        base = wh.spark.read.schema(HISTORY_SCHEMA).parquet(f"{wh.table_path('dws_member_zipper')}/day={base_day}")
+        open_rows = wh.spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/open/day={base_day}")
     else:
-        base = wh.spark.createDataFrame([], HISTORY_SCHEMA)
+        open_rows = wh.spark.createDataFrame([], HISTORY_SCHEMA)
     payments = wh.detail("pcentermempaymoney").where(F.col("dt") <= dt)
     if base_day:
         payments = payments.where(F.col("dt") > base_day)
     deltas = members.daily_deltas(payments, wh.detail("vip_level"),
                                   members.dump_bound(wh.spark, wh, "pcenterMemViplevel.log"))
-    history = apply_days(base, deltas.select("uid", "dn", "start_time", "paymoney", "vip_level"), ["uid", "dn"])
-    path = f"{wh.table_path('dws_member_zipper')}/day={dt}"
-    write_version(history.select("uid", "paymoney", "vip_level", "start_time", "end_time", "dn"), path)
-    return wh.spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    history = apply_days(open_rows, deltas.select("uid", "dn", "start_time", "paymoney", "vip_level"), ["uid", "dn"])
+    history = history.select("uid", "paymoney", "vip_level", "start_time", "end_time", "dn")
+    is_open = F.col("end_time") == F.lit(OPEN_END)
+    write_version(history.where(~is_open), f"{base}/closed/day={dt}")
+    write_version(history.where(is_open), f"{base}/open/day={dt}")
+    return payment_history(wh, dt)
 
 
 def member_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:
