@@ -162,3 +162,14 @@ def test_serving_table_compacts_and_replays(spark):
     assert got == [("a", 9), ("b", 7), ("c", 6)]
     as_of_2 = sorted(map(tuple, serving.read_current(spark, path, schema, ["k"], before=3).collect()))
     assert as_of_2 == [("a", 2), ("b", 1), ("c", 5)]
+
+
+@pytest.mark.parametrize("job,batch", [
+    (registrations.register_stream_job, registrations.registrations_running_total),
+    (quiz.quiz_mastery_stream_job, quiz.quiz_mastery),
+    (pages.page_stream_job, pages.page_conversion_rate),
+])
+def test_stream_jobs_on_odd_rows(spark, odd_dir, job, batch):
+    folder = tempfile.mkdtemp(prefix="odd-stream-")
+    result = job(spark, odd_dir, sink=os.path.join(folder, "serving"), checkpoint=os.path.join(folder, "checkpoints"))
+    assert spark_rows(result) == spark_rows(batch(spark, odd_dir))
