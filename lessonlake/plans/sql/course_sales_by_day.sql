@@ -9,7 +9,7 @@ SELECT
   json_extract_string(value, '$.coursename') AS coursename,
   TRY_CAST(json_extract_string(value, '$.discount') AS DECIMAL(20,4)) AS discount,
   TRY_CAST(json_extract_string(value, '$.sellmoney') AS DECIMAL(20,4)) AS sellmoney,
-  try_strptime(json_extract_string(value, '$.createtime') || ' +0000', '%Y-%m-%d %H:%M:%S %z') AS createtime,
+  try_strptime(json_extract_string(value, '$.createtime'), '%Y-%m-%d %H:%M:%S') AS createtime,
   json_extract_string(value, '$.dt') AS dt,
   json_extract_string(value, '$.dn') AS dn
 FROM good
@@ -42,7 +42,7 @@ SELECT
   json_extract_string(value, '$.orderid') AS orderid,
   TRY_CAST(json_extract_string(value, '$.discount') AS DECIMAL(20,4)) AS discount,
   TRY_CAST(json_extract_string(value, '$.paymoney') AS DECIMAL(20,4)) AS paymoney,
-  try_strptime(coalesce(json_extract_string(value, '$.createtime'), json_extract_string(value, '$.createitme')) || ' +0000', '%Y-%m-%d %H:%M:%S %z') AS createtime,
+  try_strptime(coalesce(json_extract_string(value, '$.createtime'), json_extract_string(value, '$.createitme')), '%Y-%m-%d %H:%M:%S') AS createtime,
   json_extract_string(value, '$.dt') AS dt,
   json_extract_string(value, '$.dn') AS dn
 FROM good

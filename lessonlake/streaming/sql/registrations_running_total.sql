@@ -4,7 +4,7 @@ WITH parts AS (
   FROM register_topic WHERE value IS NOT NULL),
 events AS (
   SELECT CASE p[2] WHEN '1' THEN 'pc' WHEN '2' THEN 'APP' ELSE 'other' END AS platform,
-         try_strptime(p[3] || ' +0000', '%Y-%m-%d %H:%M:%S %z') AS t
+         try_strptime(p[3], '%Y-%m-%d %H:%M:%S') AS t
   FROM parts WHERE len(p) = 3)
 
 SELECT platform, count(*) AS num FROM events GROUP BY platform
