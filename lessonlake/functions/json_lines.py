@@ -2,26 +2,26 @@
 
 A raw line is accepted only if, ignoring surrounding white space, it is exactly
 one JSON object. Spark's JSON readers stop after the first complete value and
-ignore whatever follows, so "one object" is checked with two cheap token-skipping
-passes: wrapped as ``[line]`` the text must be an array of one element, and
-wrapped as ``[line,0]`` an array of two. Text after the object either breaks the
-parse or changes one of those lengths. A strict ``from_json`` pass (no single
-quotes, no NaN, no leading zeros) then rejects lenient syntax, and the same pass
-extracts every wanted key as text so each line is decoded once.
+ignore whatever follows, so the line is checked in two passes that together are
+exact:
+
+1. a strict parse of ``[line]`` as an array of objects (no single quotes, NaN or
+   leading zeros) must give exactly one non-null object -- this is also the pass
+   that extracts every wanted key as text, so each line is decoded once;
+2. a token-skipping pass over ``[line,0]`` must count two elements, which rejects
+   the one case the first pass lets through: text after the object that starts
+   by closing the array (``{...}]...``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-CORRUPT = "_corrupt_line"
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Strict JSON: Spark's reader is lenient by default.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -30,30 +30,29 @@ STRICT_JSON_OPTIONS = {
 }
 
 
-def looks_like_one_object(line: Column) -> Column:
-    """True when the text is one JSON object and nothing else (white space aside)."""
-    return F.coalesce(
-        line.rlike(r"^\s*\{")
-        & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
-        & (F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2),
-        F.lit(False),
-    )
+def ends_after_one_value(line: Column) -> Column:
+    """Cheap pre-check (no values built): ``[line,0]`` is an array of exactly two elements."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def string_schema(keys: list[str]) -> StructType:
-    """All-text schema: numbers and quoted numbers both arrive as their text."""
-    fields = [StructField(k, StringType()) for k in dict.fromkeys(keys)]
-    return StructType(fields + [StructField(CORRUPT, StringType())])
+    """All-text object schema: numbers and quoted numbers both arrive as their text."""
+    return StructType([StructField(k, StringType()) for k in dict.fromkeys(keys)])
+
+
+def parse_wrapped(line: Column, keys: list[str]) -> Column:
+    """Strict parse of ``[line]`` as an array of objects holding the named keys as text."""
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(string_schema(keys)), STRICT_JSON_OPTIONS)
 
 
-def parse_object(line: Column, keys: list[str]) -> Column:
-    """Struct of the named keys as text, plus the corrupt-line marker."""
-    return F.from_json(line, string_schema(keys), STRICT_JSON_OPTIONS)
+def single_object(parsed: Column) -> Column:
+    """True when the wrapped parse holds exactly one (non-null) object."""
+    return F.coalesce((F.size(parsed) == 1) & parsed.getItem(0).isNotNull(), F.lit(False))
 
 
 def is_one_object(line: Column, parsed: Column) -> Column:
-    """Exactly-one-object test, given the strict parse of the same line."""
-    return looks_like_one_object(line) & parsed.getField(CORRUPT).isNull()
+    """Exactly-one-object test, given ``parse_wrapped`` of the same line."""
+    return ends_after_one_value(line) & single_object(parsed)
 
 
 # Typed getters over the text of one key ------------------------------------------------

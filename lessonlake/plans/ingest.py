@@ -50,26 +50,26 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """
     check, parse, typed = _expressions(spec)
     parsed = lines.where(check).select(parse)
-    return parsed.where(F.col(J.CORRUPT).isNull()).select(*typed)
+    return parsed.where(J.single_object(F.col("arr"))).select(F.col("arr").getItem(0).alias("j")).select(*typed)
 
 
 @lru_cache(maxsize=None)
 def _expressions(spec: TableSpec) -> tuple[SparkColumn, SparkColumn, tuple[SparkColumn, ...]]:
-    """(line check, parse generator, typed columns) of a spec, built once per process.
+    """(line pre-check, parse generator, typed columns) of a spec, built once per process.
 
     Column expressions are unresolved trees, reusable across DataFrames; building
     them once saves many driver round trips per query.
     """
     keys = [k for col in spec.columns for k in col.json_keys]
-    check = J.looks_like_one_object(F.col("value"))
-    parse = F.inline(F.array(J.parse_object(F.col("value"), keys)))
+    check = J.ends_after_one_value(F.col("value"))
+    parse = F.inline(F.array(F.struct(J.parse_wrapped(F.col("value"), keys).alias("arr"))))
     return check, parse, tuple(_typed_columns(spec))
 
 
 def _typed_columns(spec: TableSpec) -> list[SparkColumn]:
     out = []
     for col in spec.columns:
-        texts = [F.col(k) for k in col.json_keys]
+        texts = [F.col(f"j.{k}") for k in col.json_keys]
         text = texts[0] if len(texts) == 1 else F.coalesce(*texts)
         out.append(_KIND[col.kind](text).alias(col.name))
         if col.name == "regsource" and "regsourcename" in spec.derived:

@@ -19,8 +19,8 @@ from lessonlake.streaming.messages import page_reject_reason, quiz_reject_reason
 
 
 def _bad(lines: DataFrame) -> DataFrame:
-    parsed = lines.select("source", "value", J.parse_object(F.col("value"), []).alias("j"))
-    return parsed.where(~J.is_one_object(F.col("value"), F.col("j"))).select("source", "value")
+    parsed = lines.select("source", "value", J.parse_wrapped(F.col("value"), []).alias("arr"))
+    return parsed.where(~J.is_one_object(F.col("value"), F.col("arr"))).select("source", "value")
 
 
 def raw_line_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -74,24 +74,25 @@ def page_messages(topic: DataFrame) -> DataFrame:
     ``ip_text`` keeps the raw ip (NULL when absent); ``page_number`` is page_id as
     an integer, NULL when it is not one.
     """
-    candidates = topic.where(J.looks_like_one_object(F.col("value")))
+    candidates = topic.where(J.ends_after_one_value(F.col("value")))
     parsed = candidates.select("kafka_partition", "kafka_offset", "kafka_ts",
-                               F.inline(F.array(J.parse_object(F.col("value"), PAGE_KEYS))))
-    good = parsed.where(F.col(J.CORRUPT).isNull())
-    page = F.col("page_id")
+                               F.inline(F.array(F.struct(J.parse_wrapped(F.col("value"), PAGE_KEYS).alias("arr")))))
+    good = parsed.where(J.single_object(F.col("arr"))).select(
+        "kafka_partition", "kafka_offset", "kafka_ts", F.col("arr").getItem(0).alias("j"))
+    page = F.col("j.page_id")
     return good.select(
         "kafka_partition", "kafka_offset", "kafka_ts",
-        *[F.coalesce(F.col(k), F.lit("")).alias(k) for k in PAGE_KEYS],
-        F.col("ip").alias("ip_text"),
+        *[F.coalesce(F.col(f"j.{k}"), F.lit("")).alias(k) for k in PAGE_KEYS],
+        F.col("j.ip").alias("ip_text"),
         F.when(page.rlike(_INTEGER), page.try_cast("bigint")).alias("page_number"))
 
 
 def page_reject_reason(topic: DataFrame) -> DataFrame:
     """Rejected page messages with their reason: 'bad_json' or 'bad_page_id'."""
     parsed = topic.select("kafka_partition", "kafka_offset", "value",
-                          J.parse_object(F.col("value"), ["page_id"]).alias("j"))
-    page = F.col("j.page_id")
-    reason = (F.when(~J.is_one_object(F.col("value"), F.col("j")), F.lit("bad_json"))
+                          J.parse_wrapped(F.col("value"), ["page_id"]).alias("arr"))
+    page = F.col("arr").getItem(0).getField("page_id")
+    reason = (F.when(~J.is_one_object(F.col("value"), F.col("arr")), F.lit("bad_json"))
               .when(~F.coalesce(page.rlike(_INTEGER) & page.try_cast("bigint").isNotNull(), F.lit(False)),
                     F.lit("bad_page_id")))
     return parsed.select("kafka_partition", "kafka_offset", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
