@@ -173,3 +173,16 @@ def test_stream_jobs_on_odd_rows(spark, odd_dir, job, batch):
     folder = tempfile.mkdtemp(prefix="odd-stream-")
     result = job(spark, odd_dir, sink=os.path.join(folder, "serving"), checkpoint=os.path.join(folder, "checkpoints"))
     assert spark_rows(result) == spark_rows(batch(spark, odd_dir))
+
+
+def test_range_lookup_wide_ranges_and_top_address(spark):
+    from lessonlake.functions.ip import ipv4_to_number
+    from lessonlake.operators.ranges import range_lookup
+    # Made-up ranges: one spanning four /16 blocks, one ending at 255.255.255.255.
+    ranges = spark.createDataFrame([(0, 262143, "a|b|P1|c|d"), (4294901760, 4294967295, "a|b|P2|c|d")],
+                                   "start_ip bigint, end_ip bigint, region string")
+    ips = ["0.0.0.0", "0.1.2.3", "0.3.255.255", "0.4.0.0", "255.255.0.0", "255.255.255.255", "256.1.1.1", "1.2.3"]
+    points = spark.createDataFrame([(ip,) for ip in ips], "ip string").withColumn("n", ipv4_to_number(F.col("ip")))
+    got = {r.ip: r.region for r in range_lookup(points, "n", ranges, "start_ip", "end_ip").collect()}
+    assert got == {"0.0.0.0": "a|b|P1|c|d", "0.1.2.3": "a|b|P1|c|d", "0.3.255.255": "a|b|P1|c|d", "0.4.0.0": None,
+                   "255.255.0.0": "a|b|P2|c|d", "255.255.255.255": "a|b|P2|c|d", "256.1.1.1": None, "1.2.3": None}
