@@ -186,3 +186,13 @@ def test_range_lookup_wide_ranges_and_top_address(spark):
     got = {r.ip: r.region for r in range_lookup(points, "n", ranges, "start_ip", "end_ip").collect()}
     assert got == {"0.0.0.0": "a|b|P1|c|d", "0.1.2.3": "a|b|P1|c|d", "0.3.255.255": "a|b|P1|c|d", "0.4.0.0": None,
                    "255.255.0.0": "a|b|P2|c|d", "255.255.255.255": "a|b|P2|c|d", "256.1.1.1": None, "1.2.3": None}
+
+
+def test_stream_windows_equal_batch_windows(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="windows-")
+    sink = os.path.join(folder, "serving")
+    registrations.register_stream_job(spark, sf_small, sink=sink, checkpoint=os.path.join(folder, "checkpoints"),
+                                      lateness="3650 days")
+    windows = serving.read_current(spark, os.path.join(sink, "register_window_num"), registrations.WINDOWS_SCHEMA,
+                                   ["window_start", "window_end", "platform"])
+    assert spark_rows(windows) == spark_rows(registrations.registrations_sliding(spark, sf_small))
