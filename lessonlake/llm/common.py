@@ -49,8 +49,20 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with a NULL text as the empty text."""
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    """(doc_id, text, text_hash) with a NULL text as the empty text.
+
+    The hash tells rows apart that repeat an id with another text.
+    """
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``kept`` (doc_id, text_hash) names, one row for each."""
+    keys = {"__id": F.coalesce("doc_id", F.lit(0)), "__known": F.col("doc_id").isNotNull()}
+    named = kept.select(F.col("text_hash").alias("__hash"), *[c.alias(name) for name, c in keys.items()])
+    keyed = docs.withColumns(keys | {"__hash": F.xxhash64(F.coalesce("text", F.lit("")))})
+    on = ["__id", "__known", "__hash"]
+    return keyed.join(named, on, "left_semi").dropDuplicates(on).select(*docs.columns)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

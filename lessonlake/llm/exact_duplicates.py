@@ -18,17 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlake.llm.common import Workspace, documents
+from lessonlake.llm.common import Workspace, documents, ids_and_texts
 
 HEAD = 32  # characters of the text in a splitter
-RUNS = "doc_id long, text_sha256 string, size long, low long, high long, first boolean, last boolean, cut boolean"
+RUNS = ("doc_id long, text_hash long, text_sha256 string, size long, low long, high long, "
+        "first boolean, last boolean, cut boolean")
 
 
 def _lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lower-case the letters A-Z only; a NULL text becomes the empty text."""
+    """Lower-case the letters A-Z only."""
     for batch in batches:
-        body = pc.ascii_lower(pc.fill_null(batch.column("text"), ""))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), body], ["doc_id", "body"])
+        body = pc.ascii_lower(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), body],
+                                         ["doc_id", "text_hash", "body"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,12 +40,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def close(cut: bool) -> None:
         digest = hashlib.sha256(body.encode()).hexdigest()
-        known = [i for i in ids if i is not None]
+        known = [i for i, _ in ids if i is not None]
         low, high = (min(known), max(known)) if known else (None, None)
-        rows.extend((i, digest, len(ids), low, high, k == 0, k == len(ids) - 1, cut) for k, i in enumerate(ids))
+        rows.extend((*i, digest, len(ids), low, high, k == 0, k == len(ids) - 1, cut) for k, i in enumerate(ids))
 
     def batch_of(found: list) -> pa.RecordBatch:
-        types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.bool_()]
+        types = [pa.int64(), pa.int64(), pa.string(), *[pa.int64()] * 3, *[pa.bool_()] * 3]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
     for batch in batches:
@@ -51,7 +53,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(bodies):
             continue
         same = [bodies[0].as_py() == body] + pc.equal(bodies[1:], bodies[:-1]).to_pylist()
-        for k, (i, equal) in enumerate(zip(batch.column("doc_id").to_pylist(), same)):
+        pairs = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist())
+        for k, (i, equal) in enumerate(zip(pairs, same)):
             if not equal:
                 if ids:
                     close(first_run)
@@ -67,7 +70,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def group_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256.
+    """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256, text_hash.
 
     Texts are equal when identical after lower-casing A-Z; a NULL text counts as empty. Of
     equal texts the row with the ``keep`` ("smallest" or "largest") doc_id stays. Of repeated
@@ -75,10 +78,10 @@ def group_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    bodies = docs.select("doc_id", "text").mapInArrow(_lower, "doc_id long, body string")
+    bodies = ids_and_texts(docs).mapInArrow(_lower, "doc_id long, text_hash long, body string")
     order = F.col("doc_id").asc_nulls_last() if keep == "smallest" else F.col("doc_id").asc_nulls_first()
     keys = [F.substring("body", 1, HEAD), F.xxhash64("body")]
-    placed = bodies.repartitionByRange(*keys, order).sortWithinPartitions(*keys, "body", order)
+    placed = bodies.repartitionByRange(*keys, order).sortWithinPartitions(*keys, "body", order, "text_hash")
     runs = Workspace(docs.sparkSession, "exact-duplicates").store(placed.mapInArrow(_runs, RUNS), "runs")
     whole = runs.where(F.col("cut") & F.col("first")).groupBy("text_sha256").agg(
         F.sum("size").alias("all_size"), F.min("low").alias("all_low"), F.max("high").alias("all_high"))
@@ -86,7 +89,7 @@ def group_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     end, all_end, at_end = ("low", "all_low", "first") if keep == "smallest" else ("high", "all_high", "last")
     keep_id = F.coalesce(all_end, end)
     return joined.select("doc_id", keep_id.alias("keep_id"), F.coalesce("all_size", "size").alias("group_size"),
-                         (F.col(at_end) & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"), "text_sha256")
+                         (F.col(at_end) & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"), "text_sha256", "text_hash")
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ MAX_LABELLED = 20_000
 STEM_LENGTHS = (4, 5)
 MAX_STEMS = 100
 # Likelihood-ratio statistic from which a stem counts as a sign of abuse.
-MIN_EVIDENCE = 16.0
+MIN_EVIDENCE = 12.0
 THRESHOLD = 0.3
 # Words that address the reader, in the corpus languages.
 SECOND_PERSON = ["you", "your", "you're", "tu", "te", "toi", "vous", "votre", "du", "dich", "dir", "dein", "sie", "ihr",
