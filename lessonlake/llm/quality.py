@@ -27,6 +27,7 @@ MIN_SCORE = -0.1
 MAX_TRUSTED = 20_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score"]
 # Words in a run that counts as repeated; a power of two.
 WINDOW = 8
 
@@ -62,7 +63,8 @@ def _paired(hashes: Column, apart: int) -> Column:
 
     Doubling from word hashes gives hashes of 2, 4, 8 ... words at every position.
     """
-    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + apart)))
+    return _bind(hashes, lambda all_hashes: F.transform(
+        all_hashes, lambda h, i: F.xxhash64(h, F.get(all_hashes, i + apart))))
 
 
 def repeated_words(pairs: Column, n_words: Column) -> Column:
@@ -153,11 +155,14 @@ def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE, buck
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
     total = F.aggregate(F.concat("singles", "pairs"), F.lit(0.0), lambda s, g: s + F.get(table, _bucket(g, buckets)))
     scored = measures(hashed(docs)).withColumn("score", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)).drop("singles", "pairs")
+    # Behind a generator, so that a filter on the verdict cannot copy the measures into its condition.
+    own = [c for c in docs.columns if c not in (*MEASURES, "kept")]
+    once = scored.select(*own, F.inline(F.array(F.struct(*MEASURES))))
+    return once.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = documents(spark, root).select("doc_id", "text")
     return judge(docs, read_table(spark, root, "labels", ["doc_id", "quality"])).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+        "doc_id", *MEASURES[:-1], "kept", "score")
