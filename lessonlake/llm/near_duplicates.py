@@ -194,6 +194,7 @@ def _links(sets: DataFrame, workspace: Workspace) -> DataFrame:
 
     def compare(left: DataFrame, right: DataFrame) -> DataFrame:
         keys = ["family", "left_block", "right_block"]
+        right = right.toDF(*right.columns)  # both sides come from one table: give this one columns of its own
         return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_links_between, "a long, b long")
 
     to_hub = workspace.store(compare(
