@@ -108,12 +108,14 @@ def _shared_shingles(sketches: DataFrame) -> DataFrame:
         F.explode("top").alias("t")).select(F.col("t.item").alias("shingle"), F.col("t.count").alias("frequency"))
     frequent = F.broadcast(sketches.sparkSession.createDataFrame(  # MAX_FREQUENT rows at most
         top.where(F.col("frequency") >= FREQUENT).collect(), "shingle long, frequency long"))
+    marked = rows.join(frequent.withColumnRenamed("frequency", "sketched"), "shingle", "left")
     same = Window.partitionBy("shingle")
-    others = rows.join(frequent, "shingle", "left_anti").select(
+    others = marked.where("sketched is null").select(
         "node", "shingle", F.count(F.lit(1)).over(same).alias("frequency"),
         (F.min("node").over(same) != F.max("node").over(same)).alias("shared")).where("shared").drop("shared")
     late = F.col("shingle") >= FIRST_FRAGMENT  # ordered by number there, because not everyone reports them
-    return rows.join(frequent, "shingle").select("node", "shingle", "frequency").union(others).groupBy("node").agg(
+    often = marked.where("sketched is not null").select("node", "shingle", F.col("sketched").alias("frequency"))
+    return often.union(others).groupBy("node").agg(
         F.collect_set(F.struct(late.alias("late"), F.when(late, F.lit(0)).otherwise(F.col("frequency")).alias("frequency"),
                                F.col("shingle"))).alias("shared"))
 
@@ -168,13 +170,20 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _links_between(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect all linked nodes of two blocks: one to the smallest node of each component."""
     if left.empty or right.empty:
         return pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64")})
     shared = overlaps(list(left["shingles"]), list(right["shingles"])).astype(np.int64)
     sizes = left["shingles"].map(len).to_numpy()[:, None] + right["shingles"].map(len).to_numpy()[None, :]
-    i, j = np.nonzero(100 * shared >= PERCENT * (sizes - shared))
-    found = pd.DataFrame({"a": left["node"].to_numpy()[i], "b": right["node"].to_numpy()[j]})
-    return found[found["a"] != found["b"]]
+    linked = 100 * shared >= PERCENT * (sizes - shared)
+    nodes = [side["node"].to_numpy() for side in (left, right)]
+    roots, before = [x.copy() for x in nodes], None
+    while before is None or not (before == roots[0]).all():
+        before = roots[0].copy()
+        roots[1] = np.minimum(roots[1], np.where(linked, roots[0][:, None], TOP - 1).min(0))
+        roots[0] = np.minimum(roots[0], np.where(linked, roots[1][None, :], TOP - 1).min(1))
+    found = pd.DataFrame({"a": np.concatenate(nodes), "b": np.concatenate(roots)})
+    return found[found["a"] != found["b"]].drop_duplicates()
 
 
 def _links_within(families: pd.DataFrame) -> pd.DataFrame:
@@ -200,7 +209,8 @@ def _links(sets: DataFrame, workspace: Workspace) -> DataFrame:
     to_hub = workspace.store(compare(
         large.where("node = family").select("*", F.lit(0).alias("left_block"), every.alias("right_block")),
         large.select("*", F.lit(0).alias("left_block"), block.cast("int").alias("right_block"))), "hub-links")
-    alone = large.where("node != family").join(to_hub.select(F.col("b").alias("node")), "node", "left_anti")
+    alone = large.where("node != family").join(
+        to_hub.select("a").union(to_hub.select("b")).distinct().withColumnRenamed("a", "node"), "node", "left_anti")
     others = compare(alone.select("*", block.cast("int").alias("left_block"), every.alias("right_block")),
                      large.select("*", every.alias("left_block"), block.cast("int").alias("right_block")))
     return within.union(to_hub).union(others)
@@ -227,7 +237,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     standing = texts.join(stored, texts["doc_id"].eqNullSafe(stored["standing"])).select("family", "members", "node", "text")
     sets = workspace.store(standing.mapInArrow(
         _member_sets, "family long, members long, node long, shingles array<long>"), "sets")
-    linked = components(_links(sets, workspace), workspace, "linked")
+    linked = components(workspace.store(_links(sets, workspace), "links"), workspace, "linked")
     own = nodes.join(linked, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     smallest = own.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = workspace.store(own.join(smallest, "root").select("node", "component_id", "root"), "components")

@@ -27,7 +27,7 @@ from lessonlake.llm.common import Workspace, documents, text_chunks, tokenizer_f
 CAPACITY = 2048
 GRID = 512  # steps that a sequence is divided into while patterns are fitted
 ROUNDS = 200
-WORDS_KEPT = 200_000  # words whose ids a task remembers
+WORDS_KEPT = 1_000_000  # words whose ids a task remembers
 SEPARATOR = b"\0\0\0\0"  # id 0 ends every document
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part long, nth long"
 
