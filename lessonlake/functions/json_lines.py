@@ -47,7 +47,7 @@ def parse_wrapped(line: Column, keys: list[str]) -> Column:
 
 def single_object(parsed: Column) -> Column:
     """True when the wrapped parse holds exactly one (non-null) object."""
-    return F.coalesce((F.size(parsed) == 1) & parsed.getItem(0).isNotNull(), F.lit(False))
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def is_one_object(line: Column, parsed: Column) -> Column:

@@ -8,7 +8,7 @@ limits; otherwise the join stays a shuffle join and AQE handles skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Upper bounds for broadcasting a measured side.
@@ -79,12 +79,12 @@ def salted_left_join(left: DataFrame, right: DataFrame, on: list[str], salt_of:
     left join.
     """
     counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    # The total over the (small, per-key) count table; no separate pass over ``left``.
-    counts = counts.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
-    hot_keys = counts.where(F.col("_n") * buckets > F.col("_total")).select(*on)
-    # Fewer than `buckets` rows (see above): computed once, then used by both sides.
-    spark = left.sparkSession
-    hot = F.broadcast(spark.createDataFrame(hot_keys.collect(), hot_keys.schema).withColumn("_hot", F.lit(True)))
+    # The total is observed while the most frequent keys are found: one pass over ``left``.
+    seen = Observation()
+    top = counts.observe(seen, F.sum("_n").alias("total")).orderBy(F.desc("_n")).limit(buckets).collect()
+    total = seen.get["total"] if top else 0
+    hot_keys = [tuple(row[c] for c in on) for row in top if row["_n"] * buckets > total]
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_keys, counts.select(*on).schema).withColumn("_hot", F.lit(True)))
     salted_left = (left.join(hot, on, "left")
                    .withColumn("_salt", F.when(F.col("_hot"), F.pmod(salt_of, F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
                    .drop("_hot"))

@@ -35,6 +35,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
        .parquet(path))
 
 
+def overwrite_day(df: DataFrame, path: str, dt: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+    """Replace day ``dt`` of a dt/dn-partitioned table with the rows ``df`` has for it, if any."""
+    (df.where(F.col("dt") == dt).drop("dt").hint("rebalance", "dn")
+       .write.mode("overwrite")
+       .option("partitionOverwriteMode", "static")
+       .option("maxRecordsPerFile", max_records_per_file)
+       .partitionBy("dn")
+       .parquet(f"{path}/dt={dt}"))
+
+
 def write_bucketed(df: DataFrame, table: str, path: str, partition_by: list[str], bucket_col: str,
                    buckets: int) -> None:
     """Save ``df`` as catalog table ``table`` at ``path``: partitioned, bucketed and sorted by ``bucket_col``.

@@ -150,13 +150,15 @@ def daily_deltas(payments: DataFrame, vip_levels: DataFrame, vip_bound: tuple[in
     """Per (uid, dn, dt): that day's payment total and highest VIP level (text order).
 
     Payments inner-join VIP levels on (vip_id, dn); a payment matching k levels counts k times.
+    Payments whose ``dt`` is not a day have no place in a history and are left out.
     """
     levels = broadcast_if_bounded(vip_levels.select("vip_id", "dn", "vip_level"), *vip_bound)
     matched = payments.join(levels, ["vip_id", "dn"], "inner")
     return (matched.groupBy("uid", "dn", "dt")
             .agg(F.sum(F.col("paymoney").try_cast("decimal(20,4)")).cast("decimal(20,4)").alias("paymoney"),
                  F.max("vip_level").alias("vip_level"))
-            .withColumn("start_time", F.date_format(F.to_date("dt", "yyyyMMdd"), "yyyy-MM-dd")))
+            .withColumn("start_time", F.date_format(F.try_to_timestamp("dt", F.lit("yyyyMMdd")), "yyyy-MM-dd"))
+            .where(F.col("start_time").isNotNull()))
 
 
 # Queries --------------------------------------------------------------------------------

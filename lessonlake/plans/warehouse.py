@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
+from lessonlake import sources
 from lessonlake.operators.history import OPEN_END, apply_days
-from lessonlake.operators.writes import overwrite_partitions, write_version
+from lessonlake.operators.writes import overwrite_day, overwrite_partitions, write_version
 from lessonlake.plans import ingest, members, quizzes, sales
 from lessonlake.plans.specs import SPECS, TableSpec
 from lessonlake.session import warehouse_root
@@ -79,16 +80,30 @@ class Warehouse:
         return ingest.detail(self.spark, self.raw_root, key)
 
     def ensure(self, keys: list[str]) -> None:
+        """Load the detail tables whose raw log is new or has changed since it was last loaded."""
         for key in keys:
-            if not self.exists(SPECS[key].table):
+            spec = SPECS[key]
+            mark, fs = serving._fs(self.spark, f"{self.table_path(spec.table)}/_loaded-{self._raw_state(spec)}")
+            if not fs.exists(mark):
                 self.load_detail(key)
+                fs.create(mark).close()
+
+    def _raw_state(self, spec: TableSpec) -> str:
+        """Size, file count and latest change of the raw table a detail table is parsed from."""
+        path, fs = serving._fs(self.spark, sources.table_path(
+            self.raw_root, "dim_log" if spec.from_dump else spec.source))
+        summary, status = fs.getContentSummary(path), fs.getFileStatus(path)
+        return f"{summary.getLength()}-{summary.getFileCount()}-{status.getModificationTime()}"
 
     # Other layers -----------------------------------------------------------------------
 
-    def write_day(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace the dt/dn partitions of ``table`` present in ``df``; return them read back."""
-        overwrite_partitions(df, self.table_path(table), ["dt", "dn"])
-        return self.read(table, df.schema)
+    def write_day(self, df: DataFrame, table: str, dt: str) -> DataFrame:
+        """Replace the whole day ``dt`` of ``table`` with ``df``; return the day read back.
+
+        A tenant that a rerun no longer has rows for disappears, also when nothing is left.
+        """
+        overwrite_day(df, self.table_path(table), dt)
+        return self.read(table, df.schema).where(F.col("dt") == dt)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.table_path(table))
@@ -181,7 +196,7 @@ def member_wide_daily(spark: SparkSession, root: str, dt: str | None = None) ->
     wide = members.build_member_wide(member_rows, wh.detail("member_regtype"), wh.detail("pcentermempaymoney"),
                                      wh.detail("base_ad"), wh.detail("base_website"), wh.detail("vip_level"), dt,
                                      members.member_bounds(spark, wh))
-    written = wh.write_day(wide, "dws_member").where(F.col("dt") == dt)
+    written = wh.write_day(wide, "dws_member", dt)
     apply_payment_day(wh, dt)
     return written
 
@@ -197,13 +212,12 @@ def member_reports_daily(spark: SparkSession, root: str, dt: str | None = None)
     wh.ensure(MEMBER_TABLES)
     dt = _latest(wh.detail("member"), dt)
     schema = StructType.fromDDL(members.WIDE_SCHEMA)
-    if not wh.exists("dws_member") or wh.read("dws_member", schema).where(F.col("dt") == dt).isEmpty():
-        member_wide_daily(spark, root, dt)
+    member_wide_daily(spark, root, dt)  # an older wide table may miss lines that have arrived since
     wide = wh.read("dws_member", schema).where(F.col("dt") == dt)
     for column, table in REPORT_DIMENSIONS.items():
         counts = wide.groupBy(column, "dt", "dn").agg(F.count(F.lit(1)).alias("num")).select(column, "num", "dt", "dn")
-        wh.write_day(counts, table)
-    return wh.write_day(members.top_payers(wide, 3), "ads_register_top3memberpay").where(F.col("dt") == dt)
+        wh.write_day(counts, table, dt)
+    return wh.write_day(members.top_payers(wide, 3), "ads_register_top3memberpay", dt)
 
 
 # Quiz jobs -----------------------------------------------------------------------------------
@@ -227,8 +241,8 @@ def quiz_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> Da
     wh.ensure(QUIZ_TABLES)
     dt = quizzes.quiz_day(spark, wh, dt)
     for table, build in QUIZ_DIMENSIONS.items():
-        wh.write_day(build(spark, wh, dt), table)
-    return wh.write_day(quizzes.build_user_paper_detail(spark, wh, dt), "dws_user_paper_detail").where(F.col("dt") == dt)
+        wh.write_day(build(spark, wh, dt), table, dt)
+    return wh.write_day(quizzes.build_user_paper_detail(spark, wh, dt), "dws_user_paper_detail", dt)
 
 
 QUIZ_REPORTS = {"ads_paper_avgtimeandscore": quizzes.paper_avg_score_time,
@@ -245,8 +259,8 @@ def quiz_reports_daily(spark: SparkSession, root: str, dt: str | None = None) ->
     wh.ensure(QUIZ_TABLES)
     dt = quizzes.quiz_day(spark, wh, dt)
     for table, report in QUIZ_REPORTS.items():
-        wh.write_day(report(spark, wh, dt), table)
-    return wh.write_day(quizzes.paper_pass_rate(spark, wh, dt), "ads_user_paper_detail").where(F.col("dt") == dt)
+        wh.write_day(report(spark, wh, dt), table, dt)
+    return wh.write_day(quizzes.paper_pass_rate(spark, wh, dt), "ads_user_paper_detail", dt)
 
 
 # Sales jobs ----------------------------------------------------------------------------------
@@ -264,4 +278,4 @@ def sales_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> D
     wh = Warehouse(spark, root)
     wh.ensure(SALES_TABLES)
     dt = sales.sales_day(spark, wh, dt)
-    return wh.write_day(sales.sales_detail(spark, wh, dt), "dws_salecourse_detail").where(F.col("dt") == dt)
+    return wh.write_day(sales.sales_detail(spark, wh, dt), "dws_salecourse_detail", dt)

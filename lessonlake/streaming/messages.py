@@ -78,7 +78,7 @@ def page_messages(topic: DataFrame) -> DataFrame:
     parsed = candidates.select("kafka_partition", "kafka_offset", "kafka_ts",
                                F.inline(F.array(F.struct(J.parse_wrapped(F.col("value"), PAGE_KEYS).alias("arr")))))
     good = parsed.where(J.single_object(F.col("arr"))).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", F.col("arr").getItem(0).alias("j"))
+        "kafka_partition", "kafka_offset", "kafka_ts", F.get("arr", F.lit(0)).alias("j"))
     page = F.col("j.page_id")
     return good.select(
         "kafka_partition", "kafka_offset", "kafka_ts",
@@ -91,7 +91,7 @@ def page_reject_reason(topic: DataFrame) -> DataFrame:
     """Rejected page messages with their reason: 'bad_json' or 'bad_page_id'."""
     parsed = topic.select("kafka_partition", "kafka_offset", "value",
                           J.parse_wrapped(F.col("value"), ["page_id"]).alias("arr"))
-    page = F.col("arr").getItem(0).getField("page_id")
+    page = F.get("arr", F.lit(0)).getField("page_id")
     reason = (F.when(~J.is_one_object(F.col("value"), F.col("arr")), F.lit("bad_json"))
               .when(~F.coalesce(page.rlike(_INTEGER) & page.try_cast("bigint").isNotNull(), F.lit(False)),
                     F.lit("bad_page_id")))

@@ -1,8 +1,7 @@
 """Registration stream: all-time counts per platform and 60 s sliding-window counts.
 
-Windows are on event time (the message's own time field) with a watermark, so
-a message counts in the windows it belongs to however late it arrives, within
-the allowed lateness. Windows start on multiples of the slide since the epoch;
+Windows are on event time (the message's own time field), so a message counts in
+the windows it belongs to however late it arrives. Windows start on multiples of the slide since the epoch;
 a 60 s window sliding every 6 s puts each message in 10 windows.
 """
 
@@ -43,12 +42,14 @@ def registrations_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_stream_job(spark: SparkSession, root: str, source: str | None = None, sink: str | None = None,
-                        checkpoint: str | None = None, max_files_per_trigger: int | None = None, lateness: str = "6 hours") -> DataFrame:
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None, lateness: str | None = None) -> DataFrame:
     """Run the registration stream over everything available, then return the all-time totals.
 
     Two checkpointed queries share the source: platform totals (upserted into
     ``register_platform_num``) and sliding-window counts (upserted into
-    ``register_window_num``, with ``lateness`` as the watermark). Rerunning after
+    ``register_window_num``). By default a message counts however late it arrives, at
+    the price of keeping every window as state; ``lateness`` (such as "30 days") drops
+    windows older than that, and with them messages that come later. Rerunning after
     a stop resumes from the checkpoints: no message is lost or counted twice.
     """
     source = source or sources.table_path(root, "register_topic")
@@ -62,7 +63,8 @@ def register_stream_job(spark: SparkSession, root: str, source: str | None = Non
               .option("checkpointLocation", f"{checkpoint}/register_platform_num")
               .foreachBatch(lambda df, bid: serving.upsert(df, totals_path, ["platform"], bid, TOTALS_SCHEMA))
               .trigger(availableNow=True).start())
-    windows = (sliding_counts(events.withWatermark("event_time", lateness)).writeStream.outputMode("update")
+    timed = events.withWatermark("event_time", lateness) if lateness else events
+    windows = (sliding_counts(timed).writeStream.outputMode("update")
                .option("checkpointLocation", f"{checkpoint}/register_window_num")
                .foreachBatch(lambda df, bid: serving.upsert(df, windows_path, ["window_start", "window_end", "platform"],
                                                             bid, WINDOWS_SCHEMA))

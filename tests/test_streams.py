@@ -191,8 +191,14 @@ def test_range_lookup_wide_ranges_and_top_address(spark):
 def test_stream_windows_equal_batch_windows(spark, sf_small):
     folder = tempfile.mkdtemp(prefix="windows-")
     sink = os.path.join(folder, "serving")
-    registrations.register_stream_job(spark, sf_small, sink=sink, checkpoint=os.path.join(folder, "checkpoints"),
-                                      lateness="3650 days")
+    source = os.path.join(folder, "topic")
+    topic = spark.read.parquet(os.path.join(sf_small, "register_topic.parquet")).toPandas().sort_values("kafka_ts")
+    for k in range(4):  # newest messages in the oldest file, one file per batch
+        part = topic.iloc[len(topic) * (3 - k) // 4:len(topic) * (4 - k) // 4]
+        spark.createDataFrame(part, "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string").coalesce(
+            1).write.mode("append").parquet(source)
+    registrations.register_stream_job(spark, sf_small, source=source, sink=sink, max_files_per_trigger=1,
+                                      checkpoint=os.path.join(folder, "checkpoints"))
     windows = serving.read_current(spark, os.path.join(sink, "register_window_num"), registrations.WINDOWS_SCHEMA,
                                    ["window_start", "window_end", "platform"])
     assert spark_rows(windows) == spark_rows(registrations.registrations_sliding(spark, sf_small))
