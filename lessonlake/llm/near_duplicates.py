@@ -4,8 +4,8 @@ Documents are sets of hashed 5-word shingles; two are linked when the Jaccard si
 their sets is at least 75 percent. The join cuts the global order of shingles into fragments:
 
 1. The lowest third of the order is counted first. Linked sets share three quarters of their
-   shingles, so a set with too few shared ones in this fragment has no partner at all. Few
-   documents get past this, and the other fragments are only built for them.
+   shingles, so a set with too few shared ones in this fragment has no partner at all. The
+   other fragments are only built, and tested in the same way, for the sets that are left.
 2. In the order (rarest first), linked sets also share one of their first few shingles. Sets
    that do, directly or through others, form a family; links never leave a family.
 3. Within a family, overlaps are counted fragment by fragment in blocks of sets and summed
@@ -101,38 +101,40 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "text_hash", "n_shingles", "node", "n_low", "head"])
 
 
-def _shared_shingles(sketches: DataFrame) -> DataFrame:
+def _shared_shingles(heads: DataFrame, fragment_end: int) -> DataFrame:
     """(node, shared): the shingles of each node's head that other nodes have too, as (late, frequency, shingle)."""
-    rows = sketches.where("node is not null").select("node", F.explode("head").alias("shingle"))
+    rows = heads.select("node", F.explode("head").alias("shingle"))
     top = rows.agg(F.expr(f"approx_top_k(shingle, {MAX_FREQUENT}, {20 * MAX_FREQUENT})").alias("top")).select(
-        F.explode("top").alias("t")).select(F.col("t.item").alias("shingle"), F.col("t.count").alias("frequency"))
-    frequent = F.broadcast(sketches.sparkSession.createDataFrame(  # MAX_FREQUENT rows at most
-        top.where(F.col("frequency") >= FREQUENT).collect(), "shingle long, frequency long"))
-    marked = rows.join(frequent.withColumnRenamed("frequency", "sketched"), "shingle", "left")
+        F.explode("top").alias("t")).where(F.col("t.count") >= FREQUENT)
+    frequent = F.col("shingle").isin([r[0] for r in top.select("t.item").collect()])  # MAX_FREQUENT at most
     same = Window.partitionBy("shingle")
-    others = marked.where("sketched is null").select(
+    others = rows.where(~frequent).select(
         "node", "shingle", F.count(F.lit(1)).over(same).alias("frequency"),
         (F.min("node").over(same) != F.max("node").over(same)).alias("shared")).where("shared").drop("shared")
-    late = F.col("shingle") >= FIRST_FRAGMENT  # ordered by number there, because not everyone reports them
-    often = marked.where("sketched is not null").select("node", "shingle", F.col("sketched").alias("frequency"))
+    often = rows.where(frequent).select("node", "shingle", F.lit(TOP - 1).alias("frequency"))
+    late = F.col("shingle") >= fragment_end  # ordered by number there, because not everyone reports them
     return often.union(others).groupBy("node").agg(
         F.collect_set(F.struct(late.alias("late"), F.when(late, F.lit(0)).otherwise(F.col("frequency")).alias("frequency"),
                                F.col("shingle"))).alias("shared"))
 
 
-def _families(sketches: DataFrame, nodes: DataFrame, workspace: Workspace) -> DataFrame:
-    """(node, root) for nodes that share one of their first shingles with another, directly or by way of others."""
+def _families(heads: DataFrame, nodes: DataFrame, fragment_end: int, workspace: Workspace, name: str) -> DataFrame:
+    """(node, root) for nodes that share one of their first shingles with another, directly or by way of others.
+
+    ``heads`` has each node's shingles up to ``fragment_end`` and ``nodes`` their number, n_low. A
+    node is out when more of them are its own than a linked set can have.
+    """
     early = F.size(F.filter("shared", lambda s: ~s["late"]))
     prefix = (F.floor(F.col("n_shingles") * (100 - PERCENT) / 100) + 1).cast("int")
     take = F.when(F.col("n_low") < prefix, F.size("shared")).otherwise((prefix - (F.col("n_low") - early)).cast("int"))
     first = workspace.store(
-        nodes.join(_shared_shingles(sketches), "node").withColumn("take", take).where("take > 0")
+        nodes.join(_shared_shingles(heads, fragment_end), "node").withColumn("take", take).where("take > 0")
         .select("node", F.explode(F.slice(F.sort_array("shared"), F.lit(1), F.col("take"))).alias("s"))
-        .select("node", "s.shingle"), "first-shingles")
+        .select("node", "s.shingle"), f"{name}-first")
     hubs = workspace.store(first.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-                           .where("hub != last").drop("last"), "hubs")
+                           .where("hub != last").drop("last"), f"{name}-hubs")
     links = first.join(hubs, "shingle").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    return components(links.distinct(), workspace, "families")
+    return components(links.distinct(), workspace, name)
 
 
 def _member_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +145,7 @@ def _member_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = list(shingle_sets(offsets, data))
             own = pa.array([node == _node(s) for node, s in zip(part.column("node").to_pylist(), sets)], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [part.column("family"), part.column("members"), part.column("node"), pa.array(sets, pa.list_(pa.int64()))],
-                ["family", "members", "node", "shingles"]).filter(own)
+                [part.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"]).filter(own)
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -230,13 +231,16 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         "sketches")
     nodes = workspace.store(sketches.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("n_low").alias("n_low")), "nodes")
-    families = _families(sketches, nodes, workspace)
-    members = families.join(families.groupBy("root").agg(F.count(F.lit(1)).alias("members")), "root").join(
-        nodes, "node").select(F.col("doc_id").alias("standing"), "node", F.col("root").alias("family"), "members")
-    stored = workspace.store(members, "members")
-    standing = texts.join(stored, texts["doc_id"].eqNullSafe(stored["standing"])).select("family", "members", "node", "text")
-    sets = workspace.store(standing.mapInArrow(
-        _member_sets, "family long, members long, node long, shingles array<long>"), "sets")
+    heads = sketches.where("node is not null").select("node", "head")
+    possible = _families(heads, nodes, FIRST_FRAGMENT, workspace, "possible")
+    stored = workspace.store(nodes.join(possible, "node").select(F.col("doc_id").alias("standing"), "node"), "members")
+    standing = texts.join(stored, texts["doc_id"].eqNullSafe(stored["standing"])).select("node", "text")
+    whole = workspace.store(standing.mapInArrow(_member_sets, "node long, shingles array<long>"), "whole-sets")
+    # The other fragments, for those left: the same test on whole sets tells a shared passage from a near copy.
+    families = _families(whole.select("node", F.col("shingles").alias("head")), nodes.withColumn("n_low", F.col("n_shingles")),
+                         TOP - 1, workspace, "families")
+    sizes = families.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
+    sets = workspace.store(whole.join(families.join(sizes, "root").withColumnRenamed("root", "family"), "node"), "sets")
     linked = components(workspace.store(_links(sets, workspace), "links"), workspace, "linked")
     own = nodes.join(linked, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     smallest = own.groupBy("root").agg(F.min("doc_id").alias("component_id"))
