@@ -28,6 +28,7 @@ CAPACITY = 2048
 GRID = 512  # steps that a sequence is divided into while patterns are fitted
 ROUNDS = 200
 WORDS_KEPT = 1_000_000  # words whose ids a task remembers
+WORDS_AT_ONCE = 1_000  # new words given to the tokenizer as one input
 SEPARATOR = b"\0\0\0\0"  # id 0 ends every document
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part long, nth long"
 
@@ -53,6 +54,14 @@ class WordIds:
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in groups; the library says which word each id belongs to."""
+        groups = [words[k:k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
+            ids = np.asarray(encoded.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.asarray(encoded.word_ids, np.int64), np.arange(len(group) + 1))).tolist()
+            self.known.update(zip(group, (ids[start:end] for start, end in zip(ends, ends[1:]))))
+
     def of(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -60,8 +69,7 @@ class WordIds:
         if len(self.known) + len(new) > WORDS_KEPT:
             self.known.clear()
             new = list(set().union(*split))
-        for word, encoded in zip(new, self._encode(new)):
-            self.known[word] = np.asarray(encoded.ids, "<u4").tobytes()
+        self._learn(new)
         return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 
