@@ -159,13 +159,24 @@ def payment_history(wh: Warehouse, dt: str) -> DataFrame:
 def apply_payment_day(wh: Warehouse, dt: str) -> DataFrame:
     """Apply day ``dt`` (yyyyMMdd) to the payment history and return the history as of ``dt``.
 
+    Later days that were applied before build on this one, so they are rebuilt after it: the
+    order in which days are applied does not matter. A late payment for an older day counts
+    once that day is applied again.
+    """
+    for day in [dt, *(d for d in _history_days(wh, "open") if d > dt)]:
+        _build_payment_day(wh, day)
+    return payment_history(wh, dt)
+
+
+def _build_payment_day(wh: Warehouse, dt: str) -> None:
+    """Write the pieces of the payment history for day ``dt``.
+
     The history is stored as immutable pieces: ``open/day=<d>`` holds the open rows
     after day d, ``closed/day=<d>`` the rows closed when day d was applied. A day
     starts from the open rows of the newest earlier day and adds the deltas of
     every day after it up to ``dt``, so its cost follows the number of members,
     not the length of the history, and rerunning a day rebuilds the same pieces
-    (never adding money twice). After rebuilding an older day, apply the later
-    days again.
+    (never adding money twice).
     """
     base = wh.table_path("dws_member_zipper")
     earlier = [d for d in _history_days(wh, "open") if d < dt]
@@ -184,7 +195,6 @@ def apply_payment_day(wh: Warehouse, dt: str) -> DataFrame:
     is_open = F.col("end_time") == F.lit(OPEN_END)
     write_version(history.where(~is_open), f"{base}/closed/day={dt}")
     write_version(history.where(is_open), f"{base}/open/day={dt}")
-    return payment_history(wh, dt)
 
 
 def member_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:

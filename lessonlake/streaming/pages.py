@@ -21,7 +21,7 @@ from lessonlake.operators.ranges import range_lookup
 from lessonlake.session import shared_root, warehouse_root
 from lessonlake.streaming import serving
 from lessonlake.streaming.messages import page_messages
-from lessonlake.streaming.sources import file_topic_stream
+from lessonlake.streaming.sources import BACKLOG, topic_stream
 
 FUNNEL = (1, 2, 3)
 JUMP_SCHEMA = "last_page_id string, page_id bigint, next_page_id string, num bigint"
@@ -95,22 +95,26 @@ def province_top3(spark: SparkSession, root: str) -> DataFrame:
     return top_provinces(province_running_total(spark, root), 3)
 
 
-def page_stream_job(spark: SparkSession, root: str, source: str | None = None, sink: str | None = None,
-                    checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def page_stream_job(spark: SparkSession, root: str, source: str | DataFrame | None = None, sink: str | None = None,
+                    checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                    trigger: dict | None = None) -> DataFrame:
     """Run the page stream over everything available; return the funnel conversion rows.
 
     Keeps ``page_jump_counts`` (upsert) and ``page_jump_rate`` (replaced from the
     new counts after each batch), and ``tmp_city_num_detail`` (upsert) with
     ``top_city_num`` (replaced after each batch). Messages that are not JSON or
     lack an integer page id are dropped from the page counts.
+
+    ``source`` is a folder of captured messages or a streaming DataFrame with the same columns.
+    With a ``trigger`` such as ``{"processingTime": "3 seconds"}`` the job runs until it is stopped.
     """
-    source = source or sources.table_path(root, "page_topic")
+    source = source if source is not None else sources.table_path(root, "page_topic")
     sink = sink or f"{warehouse_root(spark, root)}/serving"
     checkpoint = checkpoint or f"{warehouse_root(spark, root)}/checkpoints"
     shared_root(spark)
     paths = {name: f"{sink}/{name}" for name in ("page_jump_counts", "page_jump_rate", "tmp_city_num_detail",
                                                  "top_city_num")}
-    messages = page_messages(file_topic_stream(spark, source, max_files_per_trigger))
+    messages = page_messages(topic_stream(spark, source, max_files_per_trigger))
 
     def write_jumps(batch: DataFrame, batch_id: int) -> None:
         serving.upsert(batch, paths["page_jump_counts"], JUMP_KEYS, batch_id, JUMP_SCHEMA)
@@ -125,11 +129,11 @@ def page_stream_job(spark: SparkSession, root: str, source: str | None = None, s
 
     jumps = (jump_counts(messages).writeStream.outputMode("update")
              .option("checkpointLocation", f"{checkpoint}/page_jump_counts")
-             .foreachBatch(write_jumps).trigger(availableNow=True).start())
+             .foreachBatch(write_jumps).trigger(**(trigger or BACKLOG)).start())
     ranges = sources.read_ip_ranges(spark, root)
     provinces = (province_counts(with_province(messages, ranges)).writeStream.outputMode("update")
                  .option("checkpointLocation", f"{checkpoint}/tmp_city_num_detail")
-                 .foreachBatch(write_provinces).trigger(availableNow=True).start())
+                 .foreachBatch(write_provinces).trigger(**(trigger or BACKLOG)).start())
     jumps.awaitTermination()
     provinces.awaitTermination()
     return serving.read_current(spark, paths["page_jump_rate"], RATE_SCHEMA)

@@ -17,7 +17,7 @@ from lessonlake import sources
 from lessonlake.session import shared_root, warehouse_root
 from lessonlake.streaming import serving
 from lessonlake.streaming.messages import quiz_events
-from lessonlake.streaming.sources import file_topic_stream
+from lessonlake.streaming.sources import BACKLOG, topic_stream
 
 QUESTIONS_PER_POINT = 30
 KEYS = ["userid", "courseid", "pointid"]
@@ -60,14 +60,17 @@ def quiz_mastery(spark: SparkSession, root: str, questions_per_point: int = QUES
     return mastery_rows(point_state(quiz_events(sources.read_topic(spark, root, "qz_log_topic"))), questions_per_point)
 
 
-def quiz_mastery_stream_job(spark: SparkSession, root: str, source: str | None = None, sink: str | None = None,
+def quiz_mastery_stream_job(spark: SparkSession, root: str, source: str | DataFrame | None = None, sink: str | None = None,
                             checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                            questions_per_point: int = QUESTIONS_PER_POINT) -> DataFrame:
+                            questions_per_point: int = QUESTIONS_PER_POINT, trigger: dict | None = None) -> DataFrame:
     """Run the quiz stream over everything available; return the final mastery rows.
 
     Upserts ``qz_point_history`` and ``qz_point_detail`` by key after each batch.
+
+    ``source`` is a folder of captured messages or a streaming DataFrame with the same columns.
+    With a ``trigger`` such as ``{"processingTime": "3 seconds"}`` the job runs until it is stopped.
     """
-    source = source or sources.table_path(root, "qz_log_topic")
+    source = source if source is not None else sources.table_path(root, "qz_log_topic")
     sink = sink or f"{warehouse_root(spark, root)}/serving"
     checkpoint = checkpoint or f"{warehouse_root(spark, root)}/checkpoints"
     shared_root(spark)
@@ -79,8 +82,8 @@ def quiz_mastery_stream_job(spark: SparkSession, root: str, source: str | None =
         serving.upsert(mastery_rows(batch, questions_per_point), detail_path, KEYS, batch_id, DETAIL_SCHEMA)
         batch.unpersist()
 
-    query = (point_state(quiz_events(file_topic_stream(spark, source, max_files_per_trigger))).writeStream.outputMode("update")
+    query = (point_state(quiz_events(topic_stream(spark, source, max_files_per_trigger))).writeStream.outputMode("update")
              .option("checkpointLocation", f"{checkpoint}/qz_point")
-             .foreachBatch(write_batch).trigger(availableNow=True).start())
+             .foreachBatch(write_batch).trigger(**(trigger or BACKLOG)).start())
     query.awaitTermination()
     return serving.read_current(spark, detail_path, DETAIL_SCHEMA, KEYS)

@@ -14,7 +14,7 @@ from lessonlake import sources
 from lessonlake.session import shared_root, warehouse_root
 from lessonlake.streaming import serving
 from lessonlake.streaming.messages import register_events
-from lessonlake.streaming.sources import file_topic_stream
+from lessonlake.streaming.sources import BACKLOG, topic_stream
 
 TOTALS_SCHEMA = "platform string, num bigint"
 WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, platform string, num bigint"
@@ -41,8 +41,9 @@ def registrations_sliding(spark: SparkSession, root: str) -> DataFrame:
     return sliding_counts(register_events(sources.read_topic(spark, root, "register_topic")))
 
 
-def register_stream_job(spark: SparkSession, root: str, source: str | None = None, sink: str | None = None,
-                        checkpoint: str | None = None, max_files_per_trigger: int | None = None, lateness: str | None = None) -> DataFrame:
+def register_stream_job(spark: SparkSession, root: str, source: str | DataFrame | None = None, sink: str | None = None,
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None, lateness: str | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Run the registration stream over everything available, then return the all-time totals.
 
     Two checkpointed queries share the source: platform totals (upserted into
@@ -51,24 +52,27 @@ def register_stream_job(spark: SparkSession, root: str, source: str | None = Non
     the price of keeping every window as state; ``lateness`` (such as "30 days") drops
     windows older than that, and with them messages that come later. Rerunning after
     a stop resumes from the checkpoints: no message is lost or counted twice.
+
+    ``source`` is a folder of captured messages or a streaming DataFrame with the same columns.
+    With a ``trigger`` such as ``{"processingTime": "3 seconds"}`` the job runs until it is stopped.
     """
-    source = source or sources.table_path(root, "register_topic")
+    source = source if source is not None else sources.table_path(root, "register_topic")
     sink = sink or f"{warehouse_root(spark, root)}/serving"
     checkpoint = checkpoint or f"{warehouse_root(spark, root)}/checkpoints"
     shared_root(spark)
-    events = register_events(file_topic_stream(spark, source, max_files_per_trigger))
+    events = register_events(topic_stream(spark, source, max_files_per_trigger))
     totals_path, windows_path = f"{sink}/register_platform_num", f"{sink}/register_window_num"
 
     totals = (platform_totals(events).writeStream.outputMode("update")
               .option("checkpointLocation", f"{checkpoint}/register_platform_num")
               .foreachBatch(lambda df, bid: serving.upsert(df, totals_path, ["platform"], bid, TOTALS_SCHEMA))
-              .trigger(availableNow=True).start())
+              .trigger(**(trigger or BACKLOG)).start())
     timed = events.withWatermark("event_time", lateness) if lateness else events
     windows = (sliding_counts(timed).writeStream.outputMode("update")
                .option("checkpointLocation", f"{checkpoint}/register_window_num")
                .foreachBatch(lambda df, bid: serving.upsert(df, windows_path, ["window_start", "window_end", "platform"],
                                                             bid, WINDOWS_SCHEMA))
-               .trigger(availableNow=True).start())
+               .trigger(**(trigger or BACKLOG)).start())
     totals.awaitTermination()
     windows.awaitTermination()
     return serving.read_current(spark, totals_path, TOTALS_SCHEMA, ["platform"])

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lessonlake.sources import TOPIC_SCHEMA
 
+BACKLOG = {"availableNow": True}  # trigger of a run that ends once everything available is processed
+
 
 def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a captured topic (a folder of files, or one file).
@@ -30,6 +32,11 @@ def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def topic_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of a job: a streaming DataFrame as it is (such as a Kafka topic), or the files under a path."""
+    return source if isinstance(source, DataFrame) else file_topic_stream(spark, source, max_files_per_trigger)
+
+
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                        max_offsets_per_trigger: int | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """Stream a Kafka topic (needs the spark-sql-kafka package on the classpath).

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lessonlake.functions.numbers import mean_half_up, ratio_half_up
 from lessonlake.operators.writes import overwrite_day
-from lessonlake.plans import sales, warehouse
+from lessonlake.plans import members, sales, warehouse
 from lessonlake.streaming.messages import page_reject_reason
 
 from .compare import spark_rows
@@ -57,3 +57,12 @@ def test_blank_page_messages_are_bad_json(spark):
     topic = spark.createDataFrame([(0, 1, ""), (0, 2, " "), (0, 3, None), (0, 4, '{"page_id": "1"}')],
                                   "kafka_partition int, kafka_offset bigint, value string")
     assert {r.kafka_offset: r.reason for r in page_reject_reason(topic).collect()} == {1: "bad_json", 2: "bad_json", 3: "bad_json"}
+
+
+def test_payment_days_applied_in_any_order(spark, sf_small, tmp_path):
+    wh = warehouse.Warehouse(spark, sf_small, str(tmp_path / "warehouse"))
+    days = sorted(r.dt for r in wh.detail("pcentermempaymoney").select("dt").distinct().collect() if r.dt)
+    for dt in (days[-1], days[0]):
+        warehouse.apply_payment_day(wh, dt)
+    history = warehouse.payment_history(wh, days[-1])
+    assert spark_rows(history) == spark_rows(members.member_pay_history(spark, sf_small).select(*history.columns))

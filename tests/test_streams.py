@@ -202,3 +202,12 @@ def test_stream_windows_equal_batch_windows(spark, sf_small):
     windows = serving.read_current(spark, os.path.join(sink, "register_window_num"), registrations.WINDOWS_SCHEMA,
                                    ["window_start", "window_end", "platform"])
     assert spark_rows(windows) == spark_rows(registrations.registrations_sliding(spark, sf_small))
+
+
+def test_stream_job_takes_a_streaming_table(spark, sf_small):
+    from lessonlake.streaming.sources import file_topic_stream
+    folder = tempfile.mkdtemp(prefix="given-stream-")
+    messages = file_topic_stream(spark, os.path.join(sf_small, "qz_log_topic.parquet"))
+    result = quiz.quiz_mastery_stream_job(spark, sf_small, source=messages, sink=os.path.join(folder, "serving"),
+                                          checkpoint=os.path.join(folder, "checkpoints"))
+    assert spark_rows(result) == spark_rows(quiz.quiz_mastery(spark, sf_small))
