@@ -10,8 +10,6 @@ length (by rank) go to which sequences; Spark joins it to the pieces.
 from __future__ import annotations
 
 import bisect
-import functools
-import os
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -23,58 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlake.llm.common import Workspace, documents, text_chunks, tokenizer_file
+from lessonlake.llm.word_ids import text_encoder
 
 CAPACITY = 2048
 GRID = 512  # steps that a sequence is divided into while patterns are fitted
 ROUNDS = 200
-WORDS_KEPT = 1_000_000  # words whose ids a task remembers
 SEPARATOR = b"\0\0\0\0"  # id 0 ends every document
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part long, nth long"
 
 
-class WordIds:
-    """Ids of whole texts for a tokenizer that drops white space and never joins words across it.
-
-    Each word is encoded by the library once and then looked up.
-    """
-
-    def __init__(self, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        a, b, both, blank = (x.ids for x in self._encode(["a", "b", "a \nb", " \n"]))
-        if blank or a + b != both:
-            raise ValueError("this tokenizer encodes white space; word-wise encoding would change its ids")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list:
-        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = list(set().union(*split))
-        for word, encoded in zip(new, self._encode(new)):
-            self.known[word] = np.asarray(encoded.ids, "<u4").tobytes()
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
-
-
-@functools.lru_cache(maxsize=1)
-def word_ids(model: bytes) -> WordIds:
-    """One encoder per Python worker, so that its known words serve all of its tasks."""
-    return WordIds(model)
-
-
 def _cutter(model, capacity: int) -> Callable:
     """Cut tokenised documents into pieces; number the pieces of each length within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, seen = word_ids(model.value), TaskContext.get().partitionId(), defaultdict(int)
+        encode, part, seen = text_encoder(model.value), TaskContext.get().partitionId(), defaultdict(int)
         names = [field.split()[0] for field in PIECES.split(", ")]
         types = [pa.int64(), pa.int32(), *[pa.int64()] * 5]
         for batch in batches:
@@ -82,7 +41,7 @@ def _cutter(model, capacity: int) -> Callable:
             for first, end, _, _ in text_chunks(texts):
                 rows = []
                 some = [text or "" for text in texts[first:end].to_pylist()]
-                for doc_id, ids in zip(doc_ids[first:end], words.of(some)):
+                for doc_id, ids in zip(doc_ids[first:end], encode(some)):
                     ids = memoryview(ids + SEPARATOR)
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at:at + 4 * capacity]

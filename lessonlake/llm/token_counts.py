@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.llm.common import Workspace, documents, text_chunks, tokenizer_file
+from lessonlake.llm.word_ids import text_encoder
 
 LIMIT = 2048
 CACHE = "content binary, tokenizer string, n_tokens long"
@@ -34,13 +35,8 @@ def counter(suffix: str, model: bytes) -> Callable[[list[str]], list[int]]:
 
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(model.decode())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    encode = text_encoder(model)
+    return lambda texts: [len(ids) // 4 for ids in encode(texts)]
 
 
 def _counts(suffix: str, model) -> Callable:
