@@ -2,7 +2,8 @@
 
 - Daily tables are written by name, partitioned by ``dt``/``dn`` (or ``dn``), and
   replace only the partitions present in the data (dynamic partition overwrite),
-  so rerunning a day never duplicates rows and other days survive.
+  so rerunning a day never duplicates rows and other days survive. The tenant is
+  stored through ``stored_tenant`` and has to be read through ``with_tenant``.
 - Output is rebalanced on the partition columns before writing, so each partition
   gets a few well-sized files instead of one file per task (no ``coalesce(1)``,
   which would funnel a whole day through one task).
@@ -13,11 +14,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 MAX_RECORDS_PER_FILE = 5_000_000
+TENANT_ESCAPE = "="
+
+
+def stored_tenant(df: DataFrame) -> DataFrame:
+    """``df`` with ``dn`` as a partition value.
+
+    A partition folder cannot tell an empty text from NULL, so an empty tenant is stored as
+    ``=``, and a tenant that starts with ``=`` gets another one in front.
+    """
+    escaped = (F.col("dn") == "") | F.col("dn").startswith(TENANT_ESCAPE)
+    return df.withColumn("dn", F.when(escaped, F.concat(F.lit(TENANT_ESCAPE), "dn")).otherwise(F.col("dn")))
+
+
+def with_tenant(stored: DataFrame) -> DataFrame:
+    """Rows written through ``stored_tenant`` with their own ``dn`` again."""
+    return stored.withColumn("dn", F.regexp_replace("dn", f"^{TENANT_ESCAPE}", ""))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
@@ -27,7 +44,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     Files are capped at ``max_records_per_file`` rows so a large day is split into
     several files rather than one huge one.
     """
-    (df.hint("rebalance", *partition_by)
+    (stored_tenant(df).hint("rebalance", *partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", max_records_per_file)
@@ -37,7 +54,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
 
 def overwrite_day(df: DataFrame, path: str, dt: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Replace day ``dt`` of a dt/dn-partitioned table with the rows ``df`` has for it, if any."""
-    (df.where(F.col("dt") == dt).drop("dt").hint("rebalance", "dn")
+    (stored_tenant(df).where(F.col("dt") == dt).drop("dt").hint("rebalance", "dn")
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .option("maxRecordsPerFile", max_records_per_file)
@@ -54,7 +71,7 @@ def write_bucketed(df: DataFrame, table: str, path: str, partition_by: list[str]
     partition is written by one task instead of one file per task and bucket.
     """
     bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
-    (df.repartition(*[F.col(c) for c in partition_by], bucket_id)
+    (stored_tenant(df).repartition(*[F.col(c) for c in partition_by], bucket_id)
        .write.mode("overwrite")
        .option("path", path)
        .partitionBy(*partition_by)
@@ -67,3 +84,16 @@ def write_version(df: DataFrame, path: str) -> None:
     """Write a complete new table version to ``path`` (a folder no reader is using)."""
     df.write.mode("overwrite").parquet(path)
 
+
+class LoadMark:
+    """An empty file beside a written table that says which state of its raw logs the table holds."""
+
+    def __init__(self, spark: SparkSession, folder: str, state: str):
+        self.path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_loaded-{state}")
+        self.fs = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return bool(self.fs.exists(self.path))
+
+    def set(self) -> None:
+        self.fs.create(self.path).close()

@@ -39,10 +39,18 @@ WIDE_SCHEMA = ", ".join(
     for c in WIDE_COLUMNS)
 
 
-def dump_bound(spark: SparkSession, root, dump: str, sizes: dict | None = None) -> tuple[int, int]:
-    """(rows, bytes) bound of a table holding at most one row per line of ``dump``."""
-    sizes = sizes if sizes is not None else sources.dump_sizes(spark, getattr(root, "raw_root", root))
-    lines, size = sizes.get(dump, (0, 0))
+UNKNOWN_SIZE = (1 << 62, 1 << 62)
+
+
+def dump_bound(spark: SparkSession, root, dump: str, sizes: dict | None = None, dt: str | None = None) -> tuple[int, int]:
+    """(rows, bytes) bound of a table holding at most one row per line of ``dump`` (of day ``dt``, if given).
+
+    Without any such line nothing is known: stored rows may come from a dump that is gone.
+    """
+    sizes = sizes if sizes is not None else sources.dump_sizes(spark, getattr(root, "raw_root", root), dt)
+    if dump not in sizes:
+        return UNKNOWN_SIZE
+    lines, size = sizes[dump]
     return lines, size + 256 * lines
 
 

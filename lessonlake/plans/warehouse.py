@@ -24,7 +24,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from lessonlake import sources
 from lessonlake.operators.history import OPEN_END, apply_days
-from lessonlake.operators.writes import overwrite_day, overwrite_partitions, write_version
+from lessonlake.operators.writes import LoadMark, overwrite_day, overwrite_partitions, with_tenant, write_version
 from lessonlake.plans import ingest, members, quizzes, sales
 from lessonlake.plans.specs import SPECS, TableSpec
 from lessonlake.session import warehouse_root
@@ -76,24 +76,18 @@ class Warehouse:
         """A detail table: the written one when present, else parsed from the raw logs."""
         spec = SPECS[key]
         if self.exists(spec.table):
-            return self.spark.read.schema(spec_schema(spec)).parquet(self.table_path(spec.table))
+            return self.read(spec.table, spec_schema(spec))
         return ingest.detail(self.spark, self.raw_root, key)
 
     def ensure(self, keys: list[str]) -> None:
         """Load the detail tables whose raw log is new or has changed since it was last loaded."""
         for key in keys:
             spec = SPECS[key]
-            mark, fs = serving._fs(self.spark, f"{self.table_path(spec.table)}/_loaded-{self._raw_state(spec)}")
-            if not fs.exists(mark):
+            state = sources.table_state(self.spark, self.raw_root, "dim_log" if spec.from_dump else spec.source)
+            mark = LoadMark(self.spark, self.table_path(spec.table), state)
+            if not mark.exists():
                 self.load_detail(key)
-                fs.create(mark).close()
-
-    def _raw_state(self, spec: TableSpec) -> str:
-        """Size, file count and latest change of the raw table a detail table is parsed from."""
-        path, fs = serving._fs(self.spark, sources.table_path(
-            self.raw_root, "dim_log" if spec.from_dump else spec.source))
-        summary, status = fs.getContentSummary(path), fs.getFileStatus(path)
-        return f"{summary.getLength()}-{summary.getFileCount()}-{status.getModificationTime()}"
+                mark.set()
 
     # Other layers -----------------------------------------------------------------------
 
@@ -106,7 +100,8 @@ class Warehouse:
         return self.read(table, df.schema).where(F.col("dt") == dt)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.table_path(table))
+        stored = self.spark.read.schema(schema).parquet(self.table_path(table))
+        return with_tenant(stored).select(*schema.names)  # Spark puts partition columns last
 
 
 def _latest(df: DataFrame, dt: str | None) -> str:
@@ -246,7 +241,7 @@ QUIZ_DIMENSIONS = {"dws_qz_chapter": quizzes.build_chapter_dim, "dws_qz_course":
 
 
 def quiz_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:
-    """Write the five quiz dimensions and the 119-column answer wide table of day ``dt``; return the latter."""
+    """Write the five quiz dimensions and the answer wide table of day ``dt``; return the latter."""
     wh = Warehouse(spark, root)
     wh.ensure(QUIZ_TABLES)
     dt = quizzes.quiz_day(spark, wh, dt)

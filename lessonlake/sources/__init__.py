@@ -70,12 +70,25 @@ def read_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ip_ranges", ["start_ip", "end_ip", "region"])
 
 
-def dump_sizes(spark: SparkSession, root: str) -> dict[str, tuple[int, int]]:
+def table_state(spark: SparkSession, root: str, name: str) -> str:
+    """Size, file count and latest change of a raw table, to tell whether it has changed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(path)
+    return f"{summary.getLength()}-{summary.getFileCount()}-{fs.getFileStatus(path).getModificationTime()}"
+
+
+def dump_sizes(spark: SparkSession, root: str, dt: str | None = None) -> dict[str, tuple[int, int]]:
     """Lines and bytes of each dimension dump in ``dim_log``: one cheap scan, no JSON parsing.
 
     A table derived from one dump with at most one row per line is bounded by
-    these figures, which lets joins broadcast it without computing it first.
+    these figures, which lets joins broadcast it without computing it first. With
+    ``dt`` they bound the rows of that day: its lines hold the day's text, unless
+    they spell digits as escapes, so lines with such escapes count for every day.
     """
-    rows = (read_table(spark, root, "dim_log", ["log", "value"]).groupBy("log")
+    lines = read_table(spark, root, "dim_log", ["log", "value"])
+    if dt:
+        lines = lines.where(F.col("value").contains(dt) | F.col("value").contains("\\u003"))
+    rows = (lines.groupBy("log")
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("value")).alias("b")).collect())
     return {r["log"]: (int(r["n"]), int(r["b"] or 0)) for r in rows}

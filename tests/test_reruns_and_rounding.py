@@ -1,6 +1,7 @@
 """Days that arrive late, reruns with fewer tenants, exact rounding, blank messages."""
 
 import os
+import uuid
 from decimal import Decimal
 
 import pyarrow.compute as pc
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lessonlake.functions.numbers import mean_half_up, ratio_half_up
-from lessonlake.operators.writes import overwrite_day
+from lessonlake.operators.writes import overwrite_day, overwrite_partitions, with_tenant
 from lessonlake.plans import members, sales, warehouse
 from lessonlake.streaming.messages import page_reject_reason
 
@@ -66,3 +67,32 @@ def test_payment_days_applied_in_any_order(spark, sf_small, tmp_path):
         warehouse.apply_payment_day(wh, dt)
     history = warehouse.payment_history(wh, days[-1])
     assert spark_rows(history) == spark_rows(members.member_pay_history(spark, sf_small).select(*history.columns))
+
+
+def test_tenants_keep_their_exact_text(spark, tmp_path):
+    schema, rows = "n int, dt string, dn string", [(1, "20230601", ""), (2, "20230601", None), (3, "20230601", "="), (4, "20230601", "a=")]
+    for write in (lambda df, path: overwrite_day(df, path, "20230601"), lambda df, path: overwrite_partitions(df, path, ["dt", "dn"])):
+        path = str(tmp_path / uuid.uuid4().hex)
+        write(spark.createDataFrame(rows, schema), path)
+        assert sorted(tuple(r) for r in with_tenant(spark.read.schema(schema).parquet(path)).collect()) == rows
+
+
+def test_bucketed_sales_follow_changed_logs(spark, sf_small, tmp_path):
+    for name in ("course_cart_log", "course_pay_log", "dim_log"):
+        pq.write_table(pq.read_table(os.path.join(sf_small, f"{name}.parquet")), tmp_path / f"{name}.parquet")
+    root, carts = str(tmp_path), pq.read_table(tmp_path / "course_cart_log.parquet")
+    dt = sales.sales_day(spark, root)
+    assert spark_rows(sales.sales_detail_bucketed(spark, root, dt)) == spark_rows(sales.sales_detail(spark, root, dt))
+    pq.write_table(carts.filter(pc.match_substring(carts["value"], dt)).slice(5), tmp_path / "course_cart_log.parquet")
+    changed = spark_rows(sales.sales_detail(spark, root, dt))
+    assert changed and spark_rows(sales.sales_detail_bucketed(spark, root, dt)) == changed
+
+
+def test_dump_bound_covers_one_day(spark, tmp_path):
+    # Made-up dump lines: thirty days of the same two questions, one of them with its day spelt as an escape.
+    lines = [("QzQuestion.log", f'{{"questionid": {q}, "dt": "202306{day:02}"}}') for day in range(1, 31) for q in (1, 2)]
+    spark.createDataFrame([*lines, ("QzQuestion.log", '{"dt": "\\u003220230601"}')], "log string, value string").write.parquet(
+        str(tmp_path / "dim_log.parquet"))
+    assert members.dump_bound(spark, str(tmp_path), "QzQuestion.log", dt="20230605")[0] == 3
+    assert members.dump_bound(spark, str(tmp_path), "QzQuestion.log")[0] == 61
+    assert members.dump_bound(spark, str(tmp_path), "QzPaper.log") == members.UNKNOWN_SIZE
