@@ -1,26 +1,36 @@
-"""Quality rules: basic text measures plus a hashed n-gram likelihood ratio.
-
-The ratio compares two multinomials over hashed words and word pairs: a trusted one, from
-documents known to be good, and one of the whole corpus. A document's score is the mean log
-ratio over its n-grams; text made of n-grams that the corpus has but trusted documents lack
-(symbol noise, shouted words, tables of fragments) scores far below zero. The verdict is a
-fixed threshold on that score, so a document's fate never depends on chance or on its order.
-Only built-in SQL functions run, and no text is shuffled.
+"""Quality rules: basic text measures plus an n-gram likelihood ratio.
+
+The ratio compares two multinomials over words and word pairs: a trusted one, from documents
+known to be good, and one of the whole corpus. A document's score is the mean log ratio over
+its n-grams; text made of n-grams that the corpus has but trusted documents lack (symbol
+noise, shouted words, tables of fragments) scores far below zero. Every n-gram has its own
+count, in a table that grows with the corpus. An n-gram too rare to tell trusted text from
+other text counts as neutral, so rare words do not harm a clean document. The verdict is a
+fixed threshold on the score, so a document's fate never depends on chance or on its order.
+Only built-in SQL functions run, and no text is shuffled to count or score n-grams.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlake.llm.common import SPACES, documents
+from lessonlake.llm.common import SPACES, Workspace, documents
 from lessonlake.sources import read_table
 
 SYMBOLS = "#*$%&|<>"
-BUCKETS = 1 << 14
+# Bits of an n-gram's hash: enough to tell 10 billion n-grams apart but for one in a hundred.
+GRAM_BITS = 40
+# Standard deviations by which an n-gram's trusted share must differ from that of all n-grams.
+MIN_DEVIATION = 3
+# Rows of the ratio table that are broadcast at most; further ones are joined by a shuffle.
+MAX_BROADCAST = 1 << 20
+# N-grams with more than this part of all occurrences are frequent; there are fewer than its inverse.
+FREQUENT = 1 / (1 << 17)
+# Log ratios are added up as whole millionths, so that sums do not depend on the order of rows.
+UNIT = 1_000_000
 # Mean log ratio per n-gram below which a document is rejected.
 MIN_SCORE = -0.1
 # Trusted documents that the trusted multinomial is fitted on, about.
@@ -114,10 +124,6 @@ def measures(docs: DataFrame) -> DataFrame:
                   | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
-def _bucket(gram: Column, buckets: int) -> Column:
-    return F.pmod(gram, F.lit(buckets)).cast("int")
-
-
 def trusted_ids(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
     """About ``limit`` distinct ids labelled good, chosen by hash: the same ones on every run."""
     good = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
@@ -125,40 +131,68 @@ def trusted_ids(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
     return good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Log ratio of the trusted to the corpus probability of each bucket, over all of ``docs``.
+def _grams(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs`` and ``gram``, one row per word and word pair."""
+    grams = F.explode(F.concat("singles", "pairs")).alias("gram")
+    return hashed(docs).select(*columns, grams).withColumn("gram", F.col("gram").bitwiseAND(F.lit((1 << GRAM_BITS) - 1)))
+
 
-    Counts are smoothed by one. Without any trusted text every ratio is 0.
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Log ratio of the trusted to the corpus probability of n-grams, over all of ``docs``.
+
+    Columns: gram, ratio (in millionths) and frequent. N-grams that are left out are neutral,
+    and so are frequent ones with ratio 0. Counts are smoothed by one occurrence with the
+    trusted share of all n-grams. Without any trusted text every n-gram is neutral.
     """
     marked = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    grams = hashed(marked).select("trusted", F.explode(F.concat("singles", "pairs")).alias("gram"))
-    counts = grams.groupBy(_bucket(F.col("gram"), buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("all"), F.count("trusted").alias("good")).collect()
-    good, everything = [1] * buckets, [1] * buckets
-    for row in counts:
-        good[row["bucket"]] += row["good"]
-        everything[row["bucket"]] += row["all"]
-    if sum(good) == buckets:
-        return [0.0] * buckets
-    shift = math.log(sum(everything)) - math.log(sum(good))
-    return [round(math.log(g) - math.log(a) + shift, 4) for g, a in zip(good, everything)]
-
-
-def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE, buckets: int = BUCKETS) -> DataFrame:
+    n_words = F.size(words_of(F.coalesce("text", F.lit(""))))
+    total, good = marked.agg(2 * F.sum(n_words), 2 * F.sum(F.when(F.col("trusted") == 1, n_words))).first()
+    share = (good or 0) / (total or 1)
+    counts = _grams(marked, "trusted").groupBy("gram").agg(F.count(F.lit(1)).alias("all"), F.count("trusted").alias("good"))
+    expected = F.col("all") * share
+    telling = F.abs(F.col("good") - expected) > MIN_DEVIATION * F.sqrt(expected * (1 - share))
+    ratio = F.log((F.col("good") + share) / ((F.col("all") + 1) * share)) if share else F.lit(0.0)
+    return counts.where("all > 1").select(
+        "gram", F.when(telling, F.round(ratio * UNIT)).otherwise(0).cast("long").alias("ratio"),
+        (F.col("all") > (total or 0) * FREQUENT).alias("frequent")).where("ratio != 0 or frequent")
+
+
+def mean_ratios(docs: DataFrame, ratios: DataFrame, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
+    """``row`` and ``score``, the mean log ratio over the n-grams of each ``row`` of ``docs`` (row, text).
+
+    A table of more than ``max_broadcast`` ratios is joined in two parts: frequent n-grams by
+    broadcast, so that none of them fills a task, and the others by a shuffle.
+    """
+    grams = _grams(docs, "row")
+    whole = ratios.where("ratio != 0").count() <= max_broadcast
+    near = ratios.where("ratio != 0" if whole else "frequent").select("gram", "ratio")
+    found = grams.join(F.broadcast(near), "gram", "left")
+    sums = found.groupBy("row").agg(F.sum("ratio").alias("ratio"), F.count(F.lit(1)).alias("n"))
+    if not whole:
+        far = ratios.where("not frequent").select("gram", F.col("ratio").alias("rare"))
+        rest = found.where("ratio is null").select("row", "gram").join(far.hint("shuffle_merge"), "gram")
+        sums = sums.union(rest.groupBy("row").agg(F.sum("rare"), F.lit(0).cast("long"))).groupBy("row").agg(
+            F.sum("ratio").alias("ratio"), F.sum("n").alias("n"))
+    return sums.select("row", (F.coalesce("ratio", F.lit(0)) / F.col("n") / UNIT).alias("score"))
+
+
+def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
     """``docs`` with the basic measures, ``score`` and ``kept``.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and quality. Each row is judged by its
     own text: repeated ids stay apart, and a NULL or empty text fails the basic rules.
     Columns of ``docs`` named like a measure are replaced.
     """
-    ratios = log_ratios(docs.select("doc_id", "text"), trusted_ids(labels), buckets)
-    # A literal array of fixed size; folded to a constant before the scan starts.
-    table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    total = F.aggregate(F.concat("singles", "pairs"), F.lit(0.0), lambda s, g: s + F.get(table, _bucket(g, buckets)))
-    scored = measures(hashed(docs)).withColumn("score", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))))
+    ratios = Workspace(docs.sparkSession, "quality").store(
+        log_ratios(docs.select("doc_id", "text"), trusted_ids(labels)), "ratios")
+    # Rows that share id and text share their score, a mean over all of their n-grams.
+    row = F.xxhash64("doc_id", "text").alias("row")
+    scores = mean_ratios(docs.select(row, "text"), ratios, max_broadcast)
     # Behind a generator, so that a filter on the verdict cannot copy the measures into its condition.
     own = [c for c in docs.columns if c not in (*MEASURES, "kept")]
-    once = scored.select(*own, F.inline(F.array(F.struct(*MEASURES))))
-    return once.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
+    once = measures(hashed(docs)).select(*own, row, F.inline(F.array(F.struct(*MEASURES[:-1]))))
+    return once.join(scores, "row", "left").select(
+        *own, *MEASURES, (~F.col("base_failed") & (F.col("score") >= min_score)).alias("kept"))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,19 @@ def test_quality_rejects_noise_and_keeps_text(spark):
     assert {r["doc_id"] for r in judged.where("kept").collect()} == {i for i, _ in clean}
 
 
+@pytest.mark.parametrize("max_broadcast", [quality.MAX_BROADCAST, 0])
+def test_quality_tells_noise_apart_in_a_large_vocabulary(spark, monkeypatch, max_broadcast):
+    """Made-up clean text with ever new words, and noise whose words recur in noise only."""
+    monkeypatch.setattr(quality, "FREQUENT", 1 / 100)
+    random.seed(8)
+    clean = [(i, " ".join(random.choice(["the", *[f"w{random.randrange(10**6)}"] * 9]) for _ in range(300))) for i in range(2000)]
+    noise = [(i + 2000, " ".join(f"n{random.randrange(3000)}%%" for _ in range(200))) for i in range(100)]
+    labels = spark.createDataFrame([(i, 1) for i, _ in clean], "doc_id long, quality int")
+    judged = quality.judge(spark.createDataFrame(clean + noise + clean[:1], "doc_id long, text string"), labels,
+                           max_broadcast=max_broadcast)
+    assert sorted(r["doc_id"] for r in judged.where("kept").collect()) == sorted(i for i, _ in clean + clean[:1])
+
+
 def test_exact_duplicates(docs):
     groups = {}
     for i, text in made_up_rows():
