@@ -7,7 +7,8 @@ noise, shouted words, tables of fragments) scores far below zero. Every n-gram h
 count, in a table that grows with the corpus. An n-gram too rare to tell trusted text from
 other text counts as neutral, so rare words do not harm a clean document. The verdict is a
 fixed threshold on the score, so a document's fate never depends on chance or on its order.
-Only built-in SQL functions run, and no text is shuffled to count or score n-grams.
+Only built-in SQL functions run. Texts are shuffled to count n-grams only when there are too
+many trusted ids to broadcast.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.llm.common import SPACES, Workspace, documents
+from lessonlake.operators.joins import broadcast_if_small
 from lessonlake.sources import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -33,8 +35,6 @@ FREQUENT = 1 / (1 << 17)
 UNIT = 1_000_000
 # Mean log ratio per n-gram below which a document is rejected.
 MIN_SCORE = -0.1
-# Trusted documents that the trusted multinomial is fitted on, about.
-MAX_TRUSTED = 20_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score"]
@@ -124,11 +124,9 @@ def measures(docs: DataFrame) -> DataFrame:
                   | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
-def trusted_ids(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
-    """About ``limit`` distinct ids labelled good, chosen by hash: the same ones on every run."""
-    good = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    share = limit / max(limit, good.count())
-    return good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Distinct ids of all documents labelled good."""
+    return labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
 
 
 def _grams(docs: DataFrame, *columns: str) -> DataFrame:
@@ -144,7 +142,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     and so are frequent ones with ratio 0. Counts are smoothed by one occurrence with the
     trusted share of all n-grams. Without any trusted text every n-gram is neutral.
     """
-    marked = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    marked = docs.join(broadcast_if_small(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
     n_words = F.size(words_of(F.coalesce("text", F.lit(""))))
     total, good = marked.agg(2 * F.sum(n_words), 2 * F.sum(F.when(F.col("trusted") == 1, n_words))).first()
     share = (good or 0) / (total or 1)

@@ -84,6 +84,11 @@ def test_quality_tells_noise_apart_in_a_large_vocabulary(spark, monkeypatch, max
     assert sorted(r["doc_id"] for r in judged.where("kept").collect()) == sorted(i for i, _ in clean + clean[:1])
 
 
+def test_every_good_label_is_trusted(spark):
+    labels = spark.range(50_000).selectExpr("id as doc_id", "int(id % 10 > 0) as quality")
+    assert quality.trusted_ids(labels.union(labels)).count() == 45_000
+
+
 def test_exact_duplicates(docs):
     groups = {}
     for i, text in made_up_rows():
