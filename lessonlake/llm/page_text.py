@@ -2,15 +2,18 @@
 
 A page becomes a list of text lines, one per block element, without the parts that markup
 names as boilerplate. The text length summed over a sliding window of lines surges where the
-article begins and dives where it ends; the lines between are the article. Where the page
-marks its article, only lines inside it count, so short paragraphs at its edges stay.
+article begins and dives where it ends; everything from the first surge to the last dive is the
+article, lists and tables of short lines included. Where the page marks its article, the marked
+element is the article, so short paragraphs at its edges stay.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,34 +30,54 @@ INVISIBLE = {"script", "style", "noscript", "template", "head", "title", "svg",
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Elements that only shape text; what lies in one belongs to the box around it.
+SHAPES = HEADINGS | {"p", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th",
+                     "blockquote", "pre", "figure", "figcaption", "address", "details", "summary", "section"}
+# Elements that end where the next one of their kind starts.
+UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th"}
 # Words in a class or id that name a part of the page other than its article.
 NAMED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|comments?|disqus|replies|cookies?|"
                    r"consent|notices?|menu|nav\w*|breadcrumbs?|share|sharing|social|related|footer|header|popup|modal|"
                    r"newsletter|subscribe|login|masthead)(?=$|[\s_-])", re.IGNORECASE)
 
 
+class Line(NamedTuple):
+    text: str
+    marked: bool  # inside an element that marks the article
+    heading: str  # tag of the heading, or empty
+    links: bool  # mostly links
+    within: tuple[int, ...]  # numbers of the open elements, outermost first
+
+
 class _Lines(HTMLParser):
-    """Collects (text, inside an article, heading) per block element."""
+    """Collects a ``Line`` per block element, and the numbers of elements named as boilerplate."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.skipped, self.depth, self.article, self.heading = "", 0, 0, False
+        self.open: list[tuple[str, int]] = []
+        self.boilerplate: set[int] = set()
+        self.boxes: set[int] = set()
+        self.count, self.linked, self.in_link, self.skipped, self.depth = 0, 0, False, "", 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.article > 0, self.heading))
+            tags = [tag for tag, _ in self.open]
+            self.lines.append(Line(text, not ARTICLE.isdisjoint(tags), next((t for t in tags if t in HEADINGS), ""),
+                                   2 * self.linked > len(text), tuple(n for _, n in self.open)))
         self.parts.clear()
+        self.linked = 0
 
-    def is_skipped(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in INVISIBLE or tag in BOILERPLATE and not (tag == "header" and self.article):
-            return True
+    def is_boilerplate(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+        if tag in BOILERPLATE:
+            return not (tag == "header" and any(t in ARTICLE for t, _ in self.open))
         if tag in ("html", "body", "main"):
             return False
         named = dict(attributes)
@@ -63,21 +86,30 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self.skipped:
-            if tag in ARTICLE and self.skipped in BOILERPLATE:
-                self.skipped = ""  # the boilerplate element was never closed
-            else:
-                self.depth += tag == self.skipped
-                return
+            self.depth += tag == self.skipped
+            return
         if tag == "br":
             self.parts.append(" ")
         elif tag not in INLINE:
             self.end_line()
-        if tag not in VOID and self.is_skipped(tag, attributes):
+        if tag in VOID:
+            return
+        boilerplate = tag not in INVISIBLE and self.is_boilerplate(tag, attributes)
+        if tag in INVISIBLE or boilerplate and tag in INLINE:
             self.skipped, self.depth = tag, 1
-        elif tag in ARTICLE:
-            self.article += 1
-        elif re.fullmatch("h[1-6]", tag):
-            self.heading = True
+        elif tag in INLINE:
+            self.in_link |= tag == "a"
+        else:
+            if self.open and self.open[-1][0] in UNCLOSED and self.open[-1][0] in (tag, "p"):
+                self.open.pop()
+            if tag in ARTICLE:  # boilerplate elements around it were never closed
+                self.boilerplate -= {n for t, n in self.open if t in BOILERPLATE}
+            self.count += 1
+            self.open.append((tag, self.count))
+            if boilerplate:
+                self.boilerplate.add(self.count)
+            if tag not in SHAPES and tag not in ("html", "body"):
+                self.boxes.add(self.count)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -89,38 +121,54 @@ class _Lines(HTMLParser):
             if not self.depth:
                 self.skipped = ""
             return
-        if tag not in INLINE:
-            self.end_line()
-        if tag in ARTICLE:
-            self.article = max(0, self.article - 1)
-        elif re.fullmatch("h[1-6]", tag):
-            self.heading = False
+        if tag in INLINE:
+            self.in_link &= tag != "a"
+            return
+        self.end_line()
+        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        if at is not None:
+            del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.parts.append(data)
+            self.linked += len(data.strip()) if self.in_link else 0
+
+
+def without_boilerplate(lines: list[Line], boilerplate: set[int]) -> list[Line]:
+    """``lines`` outside boilerplate elements."""
+    return [line for line in lines if boilerplate.isdisjoint(line.within)]
+
+
+def article_lines(lines: list[Line], boxes: set[int]) -> list[str]:
+    """The lines from the first surge to the last dive point, with the short lines around them that share their box.
+
+    Lines inside an element that marks the article are all of it.
+    """
+    if any(line.marked for line in lines):
+        return [line.text for line in lines if line.marked]
+    lengths = [0 if line.links else len(line.text) for line in lines]
+    dense = [i for i in range(len(lines)) if sum(lengths[max(0, i - WINDOW + 1):i + WINDOW]) > SURGE]
+    full = [i for i in dense if lengths[i] >= FULL_LINE]
+    if not full:  # a page too short to surge
+        return [line.text for line in lines if not line.links]
+    ends = full + [i for i in dense if lines[i].heading]
+    first, last = min(ends), max(ends)
+
+    def box(i: int) -> tuple[int, ...]:
+        return tuple(n for n in lines[i].within if n in boxes)
+
+    shared = os.path.commonprefix([box(i) for i in full])
 
+    def belongs(i: int, end: int) -> bool:
+        return not lines[i].links and any(box(i)[:len(home)] == home if home else not box(i) for home in (shared, box(end)))
 
-def article_lines(lines: list[tuple[str, bool, bool]]) -> list[str]:
-    """The lines between surge and dive points."""
-    marked = any(inside for _, inside, _ in lines)
-    lengths = [len(text) if inside or not marked else 0 for text, inside, _ in lines]
-    sums = [sum(lengths[max(0, i - WINDOW + 1):i + WINDOW]) for i in range(len(lengths))]
-    floor = 0 if marked else SURGE
-    spans, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if total > floor and start is None:
-            start = i
-        elif total <= floor and start is not None:
-            spans.append(range(start, i))
-            start = None
-    if marked:
-        return [lines[i][0] for span in spans for i in span if lengths[i]]
-    if not spans:
-        return [text for text, _, _ in lines if len(text) >= FULL_LINE]
-    best = max(spans, key=lambda span: sum(lengths[i] for i in span))
-    full = [i for i in best if lengths[i] >= FULL_LINE or lines[i][2]]
-    return [lines[i][0] for i in range(full[0], full[-1] + 1)] if full else [lines[i][0] for i in best]
+    start, stop = first, last
+    while start and belongs(start - 1, first):
+        start -= 1
+    while stop + 1 < len(lines) and belongs(stop + 1, last):
+        stop += 1
+    return [line.text for line in lines[start:stop + 1]]
 
 
 def main_text(html: str) -> str:
@@ -129,7 +177,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return "\n\n".join(article_lines(parser.lines))
+    return "\n\n".join(article_lines(without_boilerplate(parser.lines, parser.boilerplate), parser.boxes))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

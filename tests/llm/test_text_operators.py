@@ -203,6 +203,19 @@ def test_page_text():
     assert page_text.main_text("") == ""
 
 
+def test_page_text_without_article_tags_is_whole():
+    long = [f"Paragraph {i} of this article goes on for quite a few words, as they do." for i in range(8)]
+    items, cells = [f"List item no {i}" for i in range(8)], [f"cell {i}" for i in range(12)]
+    body = ("<h1>Title</h1><p>By me</p>" + "".join(f"<p>{t}</p>" for t in long[:5]) + "<ul>" + "".join(f"<li>{t}" for t in items)
+            + "</ul><table><tr>" + "".join(f"<td>{t}</td>" for t in cells) + "</tr></table>" + "".join(f"<p>{t}</p>" for t in long[5:])
+            + "<p>The end.</p><ul><li>One</li><li>Two</li></ul>")
+    expected = "\n\n".join(["Title", "By me", *long[:5], *items, *cells, *long[5:], "The end.", "One", "Two"])
+    menu = "<ul>" + "".join(f"<li><a href='/{i}'>A page with a rather long name {i}</a></li>" for i in range(9)) + "</ul>"
+    assert page_text.main_text(f"<body>{menu}<div>{body}</div><div>Imprint</div>{menu}</body>") == expected
+    assert page_text.main_text(f"<body>{menu}{body}<div>Imprint</div></body>") == expected
+    assert page_text.main_text("<body><p>Short note.</p></body>") == "Short note."
+
+
 def test_web_archive(spark):
     body = "<p>" + "payload é " * 20 + "</p>"
     pages = [(3, "http://b.example/x", body), (1, "http://www.a.example/y?q=1", body), (2, None, "short"), (4, "http://a.example/y", "short"),
