@@ -40,10 +40,14 @@ SHAPES = HEADINGS | {"p", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption"
                      "blockquote", "pre", "figure", "figcaption", "address", "details", "summary", "section"}
 # Elements that end where the next one of their kind starts.
 UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th"}
-# Words in a class or id that name a part of the page other than its article.
-NAMED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|comments?|disqus|replies|cookies?|"
-                   r"consent|notices?|menu|nav\w*|breadcrumbs?|share|sharing|social|related|footer|header|popup|modal|"
-                   r"newsletter|subscribe|login|masthead)(?=$|[\s_-])", re.IGNORECASE)
+# Whole class names and ids of parts of the page other than its article.
+NAMED = re.compile(r"(?:ads?|advert\w*|sponsor(?:ed|s)?|promo(?:tion)?s?|banner|side-?bar|comments?|disqus(?:_thread)?|replies|"
+                   r"cookies?|consent|notices?|menu|nav(?:bar|igation)?|breadcrumbs?|share|sharing|social|related|footer|header|"
+                   r"popup|modal|newsletter|subscribe|login|masthead|"
+                   r"(?:site|page|main|top|global|primary|secondary)[_-](?:nav(?:bar|igation)?|menu|header|footer|sidebar|banner)|"
+                   r"ads?[_-](?:slot|unit|box|banner|container|wrapper)|comments?[_-](?:section|list|area|form)|"
+                   r"cookies?[_-](?:banner|notice|consent|bar)|(?:social|share|sharing)[_-](?:links|buttons|icons|bar)|"
+                   r"related[_-](?:posts|articles|links|stories)|newsletter[_-](?:signup|form|box))", re.IGNORECASE)
 
 
 class Line(NamedTuple):
@@ -78,11 +82,11 @@ class _Lines(HTMLParser):
     def is_boilerplate(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in BOILERPLATE:
             return not (tag == "header" and any(t in ARTICLE for t, _ in self.open))
-        if tag in ("html", "body", "main"):
+        if tag in ARTICLE or tag in ("html", "body") or tag in HEADINGS:
             return False
         named = dict(attributes)
         return (named.get("role") or "").lower() in ROLES or any(
-            NAMED.search(named.get(key) or "") for key in ("class", "id"))
+            NAMED.fullmatch(name) for key in ("class", "id") for name in (named.get(key) or "").split())
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -136,8 +140,18 @@ class _Lines(HTMLParser):
 
 
 def without_boilerplate(lines: list[Line], boilerplate: set[int]) -> list[Line]:
-    """``lines`` outside boilerplate elements."""
-    return [line for line in lines if boilerplate.isdisjoint(line.within)]
+    """``lines`` outside boilerplate elements; an element that holds the article is none, whatever its name.
+
+    It holds all text marked as article. Where none is marked, it holds all full lines, or the
+    main heading and half of their text.
+    """
+    marked = [line for line in lines if line.marked]
+    article = marked or [line for line in lines if len(line.text) >= FULL_LINE and not line.links]
+    total = sum(len(line.text) for line in article)
+    held = {n: sum(len(line.text) for line in article if n in line.within) for n in boilerplate}
+    titled = {n for line in lines if line.heading == "h1" and not marked for n in line.within}
+    named = {n for n in boilerplate if not total or held[n] < total and not (n in titled and 2 * held[n] >= total)}
+    return [line for line in lines if named.isdisjoint(line.within)]
 
 
 def article_lines(lines: list[Line], boxes: set[int]) -> list[str]:

@@ -216,6 +216,17 @@ def test_page_text_without_article_tags_is_whole():
     assert page_text.main_text("<body><p>Short note.</p></body>") == "Short note."
 
 
+@pytest.mark.parametrize("page", [
+    "<div id='page' class='no-sidebar'><article>{}</article></div>", "<article class='post comments-open'>{}</article>",
+    "<div class='sidebar'><article>{}</article></div>", "<div class='header'>{}</div>", "<form>{}</form>",
+    "<div><div class='entry-header'></div>{}</div><div id='comments'><p>" + "A comment. " * 30 + "</p></div>",
+    "<main>{}<div class='ad'>Buy</div></main><div id='comments'><article>A comment.</article></div>"])
+def test_page_text_keeps_articles_whatever_their_names(page):
+    text = "Some words of the article. " * 9
+    article = f"<div class='entry-header'><h1>Title</h1></div><p>{text}</p><h2 id='related' class='related-work'>Related work</h2><p>{text}</p>"
+    assert page_text.main_text(f"<body>{page.format(article)}</body>") == "\n\n".join(["Title", text.strip(), "Related work", text.strip()])
+
+
 def test_web_archive(spark):
     body = "<p>" + "payload é " * 20 + "</p>"
     pages = [(3, "http://b.example/x", body), (1, "http://www.a.example/y?q=1", body), (2, None, "short"), (4, "http://a.example/y", "short"),
