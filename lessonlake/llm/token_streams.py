@@ -18,12 +18,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlake.llm.common import documents, tokenizer_file
-from lessonlake.llm.token_ids import PATTERN, parts
+from lessonlake.llm.common import documents, text_chunks, tokenizer_file
+from lessonlake.llm.token_ids import PART, PATTERN, parts
 
 WINDOW = 128  # bytes merged at once beyond the lookahead
 PIECES_KEPT = 500_000  # short pieces whose ids a Python worker remembers
@@ -51,6 +52,11 @@ class MergeList:
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.merged = [ids[a + b] for a, b in pairs]
         self.lookahead = self._lookahead()
+        # The same as arrays, for many runs at once.
+        self.size = len(ids)
+        keys = np.array([a * self.size + b for a, b in self.ranks], np.int64)
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
 
     def _lookahead(self) -> int:
         """Upper bound of the bytes behind a token that can still change it.
@@ -87,6 +93,44 @@ class MergeList:
                 ranks[at] = rank_of((tokens[at], tokens[at + 1]), none)
         return tokens
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of ids; the number of merges where there is none."""
+        keys = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.order[at], len(self.merged))
+
+    def merge_all(self, runs: list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of many short runs of bytes (none empty), one merge in each at a time."""
+        run = np.repeat(np.arange(len(runs)), [len(data) for data in runs])
+        tokens, none = np.array(self.first)[np.frombuffer(b"".join(runs), np.uint8)], len(self.merged)
+        ranks = np.full(len(run), none)  # of each token and its successor
+        inner = np.flatnonzero(run[1:] == run[:-1])
+        ranks[inner] = self._ranks(tokens[inner], tokens[inner + 1])
+        merged, ready = np.array(self.merged), []
+        while len(run):
+            starts = np.flatnonzero(np.r_[True, run[1:] != run[:-1]])
+            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.r_[starts, len(run)]))
+            open_ = best < none
+            ready.append((run[~open_], tokens[~open_]))
+            run, tokens, ranks, best = run[open_], tokens[open_], ranks[open_], best[open_]
+            at = np.flatnonzero(ranks == best)
+            at = at[np.r_[True, run[at[1:]] != run[at[:-1]]][:len(at)]]  # the leftmost in each run
+            tokens[at] = merged[ranks[at]]
+            keep = np.ones(len(run), bool)
+            keep[at + 1] = False
+            run, tokens, ranks = run[keep], tokens[keep], ranks[keep]
+            at -= np.arange(len(at))
+            changed = np.r_[at, at[at > 0] - 1]
+            ranks[changed] = none
+            changed = changed[changed + 1 < len(run)]
+            changed = changed[run[changed] == run[changed + 1]]
+            ranks[changed] = self._ranks(tokens[changed], tokens[changed + 1])
+        run, tokens = (np.concatenate(x) for x in zip(*ready))
+        order = np.argsort(run, kind="stable")
+        ids = tokens[order].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(run, minlength=len(runs)))).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
     def stream(self, data: bytes, window: int = WINDOW) -> Iterator[int]:
         """Ids of any run of bytes; each leaves once it is final."""
         start, size = 0, self.lookahead + window
@@ -124,40 +168,53 @@ class StreamTokenizer:
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
         if any(token[flag] for token in content["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")):
             raise ValueError("special tokens that take in their surroundings are not supported")
-        self.bytes_of = self.list.bytes_of | {i: text.encode() for text, i in self.special.items()}
+        texts = self.list.bytes_of | {i: text.encode() for text, i in self.special.items()}
+        self.bytes_of = [texts.get(i, b"") for i in range(max(texts) + 1)]
         self.split_special = regex.compile("|".join(f"({regex.escape(text)})" for text in self.special)) if self.special else None
         self.split = regex.compile(PATTERN).findall
         self.splitter = tokenizers.Tokenizer.from_str(file.decode()).pre_tokenizer
         self.known: dict[str, bytes] = {}
 
-    def _pieces(self, text: str) -> list[str]:
-        if _unassigned(text):
-            return [text[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(text)]
-        return self.split(text)
-
-    def _ids(self, piece: str) -> bytes:
-        ids = np.fromiter(self.list.stream(piece.encode()), "<u4").tobytes()
-        if len(piece) <= SHORT:
-            if len(self.known) >= PIECES_KEPT:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> Iterator[np.ndarray]:
-        """Ids of ``text``, part by part."""
-        known = self.known.get
+    def pieces(self, text: str) -> Iterator[list[str]]:
+        """What is merged on its own, for one part of ``text`` after the other."""
         for run in self.split_special.split(text) if self.split_special else [text]:
             if run in self.special:
-                yield np.array([self.special[run]], "<u4")
+                yield [run]
             elif run:
                 for part in parts(run):
-                    yield np.frombuffer(b"".join([known(piece) or self._ids(piece) for piece in self._pieces(part)]), "<u4")
+                    yield [part[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(part)] \
+                        if _unassigned(part) else self.split(part)
+
+    def learn(self, pieces: set[str]) -> None:
+        """Remember the ids of short pieces."""
+        new = [piece for piece in pieces if piece not in self.known and len(piece) <= SHORT]
+        if len(self.known) + len(new) > PIECES_KEPT or not self.known:
+            self.known = {text: np.array([i], "<u4").tobytes() for text, i in self.special.items()}
+            new = [piece for piece in pieces if len(piece) <= SHORT and piece not in self.special]
+        if new:
+            self.known.update(zip(new, self.list.merge_all([piece.encode() for piece in new])))
+
+    def encode(self, pieces: Iterator[list[str]]) -> Iterator[np.ndarray]:
+        """Ids of the pieces of a text, part by part."""
+        for part in pieces:
+            self.learn(set(part))
+            known = self.known.get
+            yield np.frombuffer(b"".join([
+                known(piece) or np.fromiter(self.list.stream(piece.encode()), "<u4").tobytes() for piece in part]), "<u4")
+
+    def encode_all(self, texts: list[str]) -> Iterator[Iterator[np.ndarray]]:
+        """Ids of each text, part by part. The new pieces of all shorter texts are learnt at once."""
+        split = [list(self.pieces(text)) if len(text) <= PART else None for text in texts]
+        self.learn(set().union(*(part for lists in split if lists for part in lists)))
+        for text, lists in zip(texts, split):
+            yield self.encode(self.pieces(text) if lists is None else lists)
 
     def decode(self, ids: Iterator[np.ndarray]) -> Iterator[str]:
         """Text of ids, part by part; unknown ids are skipped, bytes that form no character become U+FFFD."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
         for part in ids:
-            yield state.decode(b"".join([self.bytes_of.get(i, b"") for i in part.tolist()]))
+            known = part[part < len(self.bytes_of)]
+            yield state.decode(b"".join(map(self.bytes_of.__getitem__, known.tolist())))
         yield state.decode(b"", final=True)
 
 
@@ -170,26 +227,28 @@ def stream_tokenizer(file: bytes) -> StreamTokenizer:
 def _round_trip(file, keep: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = stream_tokenizer(file.value)
+        names = list(map(str, range(len(tokenizer.bytes_of))))
         for batch in batches:
             counts, digests, decoded, kept = [], [], [], []
-            for text in batch.column("text"):
-                count, of_ids, of_text, all_ids = 0, hashlib.sha256(), hashlib.sha256(), []
-
-                def read() -> Iterator[np.ndarray]:
-                    nonlocal count
-                    for ids in tokenizer.encode(text.as_py() or ""):
-                        of_ids.update(("," * (count > 0) + ",".join(map(str, ids.tolist()))).encode())
-                        count += len(ids)
-                        if keep:
-                            all_ids.append(ids)
-                        yield ids
-
-                for part in tokenizer.decode(read()):
-                    of_text.update(part.encode())
-                counts.append(count)
-                digests.append(of_ids.hexdigest())
-                decoded.append(of_text.hexdigest())
-                kept.append(np.concatenate([np.empty(0, np.int64), *all_ids]).astype(np.int64) if keep else None)
+            for first, end, _, _ in text_chunks(texts := pc.fill_null(batch.column("text"), "")):
+                for ids in tokenizer.encode_all(texts[first:end].to_pylist()):
+                    count, of_ids, of_text, all_ids = 0, hashlib.sha256(), hashlib.sha256(), []
+
+                    def read() -> Iterator[np.ndarray]:
+                        nonlocal count
+                        for part in ids:
+                            of_ids.update(("," * (count > 0) + ",".join(map(names.__getitem__, part.tolist()))).encode())
+                            count += len(part)
+                            if keep:
+                                all_ids.append(part)
+                            yield part
+
+                    for part in tokenizer.decode(read()):
+                        of_text.update(part.encode())
+                    counts.append(count)
+                    digests.append(of_ids.hexdigest())
+                    decoded.append(of_text.hexdigest())
+                    kept.append(np.concatenate([np.empty(0, np.int64), *all_ids]).astype(np.int64) if keep else None)
             columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()),
                        "ids_sha256": pa.array(digests, pa.string()), "decoded_sha256": pa.array(decoded, pa.string())}
             if keep:

@@ -53,6 +53,13 @@ def test_lookahead_is_sufficient(own):
         assert list(merges.stream(data, window=random.choice([1, 16, 128]))) == merges.merge(data)
 
 
+def test_merging_many_runs_at_once(own):
+    random.seed(4)
+    tokens = list(own.list.bytes_of.values())
+    runs = [b"".join(random.choices(tokens, k=random.randrange(1, 6))) for _ in range(2000)] + [b"a", b"-" * 300, b"a"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.list.merge_all(runs)] == list(map(own.list.merge, runs))
+
+
 @pytest.mark.parametrize("alphabet", [2, 3])
 def test_lookahead_of_any_merge_list(alphabet):
     """Merge lists drawn at random chain far more often than real ones do."""
