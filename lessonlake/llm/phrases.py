@@ -22,13 +22,13 @@ from lessonlake.llm.common import Workspace, documents
 MIN_COUNT = 100
 MAX_WORDS = 5
 BEST = 2000
-SHARD_WORDS = 4_000_000  # a shard ends with the document that reaches this size
+SHARD_WORDS = 3_000_000  # a shard ends with the document that reaches this size
 
 # Bytes that end a piece of text; all of them become a full stop, and A-Z become lower case.
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _FOLDED = bytes.maketrans(_PIECE_ENDS + bytes(range(65, 91)), b"." * len(_PIECE_ENDS) + bytes(range(97, 123)))
 
-SHARDS = "shard string, ids binary, lang string, word string, number int, n long"
+SHARDS = "shard long, ids binary, lang string, word string, number int, n long"
 
 
 class _Numbers(dict):
@@ -46,8 +46,8 @@ class _Numbers(dict):
 
 def _shard_rows(parts: list[np.ndarray], names: list[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
     """One row with the word numbers of a shard, then one row per distinct word."""
-    shard, ids = uuid.uuid4().hex, np.concatenate(parts)
-    types = [pa.string(), pa.binary(), pa.string(), pa.string(), pa.int32(), pa.int64()]
+    shard, ids = uuid.uuid4().int >> 65, np.concatenate(parts)
+    types = [pa.int64(), pa.binary(), pa.string(), pa.string(), pa.int32(), pa.int64()]
     columns = ["shard", "ids", "lang", "word", "number", "n"]
     yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip([shard, ids.tobytes(), None, None, None, None], types)],
                                      columns)
@@ -55,7 +55,7 @@ def _shard_rows(parts: list[np.ndarray], names: list[tuple[str, bytes]]) -> Iter
     for first in range(0, len(names), 100_000):
         some = names[first:first + 100_000]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([shard] * len(some)), pa.nulls(len(some), pa.binary()), pa.array([lang for lang, _ in some]),
+            [pa.array(np.full(len(some), shard)), pa.nulls(len(some), pa.binary()), pa.array([lang for lang, _ in some]),
              pa.array([word for _, word in some], pa.binary()).cast(pa.string()),
              pa.array(np.arange(first + 1, first + 1 + len(some), dtype=np.int32)),
              pa.array(counts[first:first + len(some)], pa.int64())], columns)
@@ -132,7 +132,8 @@ def list_phrases(words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray,
     its reverse.
     """
     words = np.r_[words, np.zeros(1, words.dtype)]  # the ends of the sequence do not meet
-    left, right = SidedIndex(words, longest - 1), SidedIndex(words[::-1], longest - 1)
+    left = SidedIndex(words, longest - 1)
+    right = SidedIndex(words[::-1], longest - 1) if longest > 2 else None
     counts = np.bincount(words)
     low = right_low = (np.cumsum(counts) - counts)[1:]
     phrases, size = np.arange(1, len(counts))[:, None], counts[1:]
@@ -158,9 +159,9 @@ def _pairs(shard: pa.Table, known: pa.Table) -> pa.Table:
     frequent = np.zeros(len(ids), bool)
     frequent[numbers] = True
     pairs, counts = next(list_phrases(np.where(frequent[words], words, 0), 2))
-    return pa.table({"shard": pa.array([shard.column("shard")[0].as_py()] * len(pairs), pa.string()),
+    return pa.table({"shard": np.full(len(pairs), shard.column("shard")[0].as_py()),
                      "first": pa.array(pairs[:, 0], pa.int32()), "second": pa.array(pairs[:, 1], pa.int32()),
-                     "a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]], "n": pa.array(counts, pa.int64())})
+                     "a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]], "n": pa.array(counts, pa.int32())})
 
 
 def _longer(longest: int) -> Callable:
@@ -210,19 +211,19 @@ def find_collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int
     words = workspace.store(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
                             .withColumn("id", F.monotonically_increasing_id()), "words")
     known = counted.drop("n").join(words, ["lang", "word"]).select(F.col("shard").alias("of"), "number", "id")
-    local = workspace.store(sequences.groupBy("shard").cogroup(known.groupBy("of")).applyInArrow(
-        _pairs, "shard string, first int, second int, a long, b long, n long"), "pairs")
-    pairs = workspace.store(local.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "frequent-pairs")
-
-    frequent = pairs.select(F.array("a", "b").alias("words"), "n")
+    local = sequences.groupBy("shard").cogroup(known.groupBy("of")).applyInArrow(
+        _pairs, "shard long, first int, second int, a long, b long, n int")
+    # One shuffle sums the shards' counts and tells each shard which of its pairs are frequent.
+    pairs = workspace.store(local.withColumn("total", F.sum("n").over(Window.partitionBy("a", "b")))
+                            .where(F.col("total") >= min_count).drop("n"), "pairs")
+    frequent = pairs.select(F.array("a", "b").alias("words"), F.col("total").alias("n")).distinct()
     if longest > 2:
-        marked = local.drop("n").join(pairs, ["a", "b"]).select(F.col("shard").alias("of"), "first", "second", "a", "b")
-        longer = sequences.groupBy("shard").cogroup(marked.groupBy("of")).applyInArrow(
+        longer = sequences.groupBy("shard").cogroup(pairs.withColumnRenamed("shard", "of").groupBy("of")).applyInArrow(
             _longer(longest), "words array<long>, n long")
         frequent = frequent.union(longer.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
     frequent = workspace.store(frequent, "frequent")
     result = workspace.store(_scored(frequent, words, totals), "collocations")
-    for name in ("shards", "words", "pairs", "frequent-pairs", "frequent"):
+    for name in ("shards", "words", "pairs", "frequent"):
         workspace.drop(name)
     return result
 
