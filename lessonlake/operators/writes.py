@@ -2,8 +2,8 @@
 
 - Daily tables are written by name, partitioned by ``dt``/``dn`` (or ``dn``), and
   replace only the partitions present in the data (dynamic partition overwrite),
-  so rerunning a day never duplicates rows and other days survive. The tenant is
-  stored through ``stored_tenant`` and has to be read through ``with_tenant``.
+  so rerunning a day never duplicates rows and other days survive. Day and tenant are
+  stored through ``stored_keys`` and have to be read through ``with_keys``.
 - Output is rebalanced on the partition columns before writing, so each partition
   gets a few well-sized files instead of one file per task (no ``coalesce(1)``,
   which would funnel a whole day through one task).
@@ -19,47 +19,61 @@ from pyspark.sql import functions as F
 
 
 MAX_RECORDS_PER_FILE = 5_000_000
-TENANT_ESCAPE = "="
+ESCAPE = "="
 
 
-def stored_tenant(df: DataFrame) -> DataFrame:
-    """``df`` with ``dn`` as a partition value.
+def hadoop_path(spark: SparkSession, path: str):
+    """(path, file system) objects of any storage that Spark reaches."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    A partition folder cannot tell an empty text from NULL, so an empty tenant is stored as
-    ``=``, and a tenant that starts with ``=`` gets another one in front.
+
+def stored_keys(df: DataFrame) -> DataFrame:
+    """``df`` with ``dt`` and ``dn`` as partition values.
+
+    A partition folder cannot tell an empty text from NULL, so an empty text is stored as
+    ``=``, and a text that starts with ``=`` gets another one in front.
     """
-    escaped = (F.col("dn") == "") | F.col("dn").startswith(TENANT_ESCAPE)
-    return df.withColumn("dn", F.when(escaped, F.concat(F.lit(TENANT_ESCAPE), "dn")).otherwise(F.col("dn")))
+    def escaped(name: str):
+        special = (F.col(name) == "") | F.col(name).startswith(ESCAPE)
+        return F.when(special, F.concat(F.lit(ESCAPE), name)).otherwise(F.col(name))
+    return df.withColumns({name: escaped(name) for name in ("dt", "dn") if name in df.columns})
 
 
-def with_tenant(stored: DataFrame) -> DataFrame:
-    """Rows written through ``stored_tenant`` with their own ``dn`` again."""
-    return stored.withColumn("dn", F.regexp_replace("dn", f"^{TENANT_ESCAPE}", ""))
+def with_keys(stored: DataFrame) -> DataFrame:
+    """Rows written through ``stored_keys`` with their own ``dt`` and ``dn`` again."""
+    return stored.withColumns({name: F.regexp_replace(name, f"^{ESCAPE}", "") for name in ("dt", "dn") if name in stored.columns})
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], keep_others: bool = True,
                          max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Replace the ``partition_by`` partitions present in ``df`` under ``path``; keep the others.
+    """Replace the ``partition_by`` partitions present in ``df`` under ``path``; keep or drop the others.
 
     Files are capped at ``max_records_per_file`` rows so a large day is split into
     several files rather than one huge one.
     """
-    (stored_tenant(df).hint("rebalance", *partition_by)
+    (stored_keys(df).hint("rebalance", *partition_by)
        .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*partition_by)
        .parquet(path))
 
 
+def day_folder(spark: SparkSession, path: str, dt: str) -> str:
+    """Folder of day ``dt`` in a table partitioned by dt, named as Spark names it."""
+    name = f"{ESCAPE}{dt}" if dt == "" or dt.startswith(ESCAPE) else dt
+    return f"{path}/dt={spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(name)}"
+
+
 def overwrite_day(df: DataFrame, path: str, dt: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Replace day ``dt`` of a dt/dn-partitioned table with the rows ``df`` has for it, if any."""
-    (stored_tenant(df).where(F.col("dt") == dt).drop("dt").hint("rebalance", "dn")
+    (stored_keys(df.where(F.col("dt") == dt).drop("dt")).hint("rebalance", "dn")
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy("dn")
-       .parquet(f"{path}/dt={dt}"))
+       .parquet(day_folder(df.sparkSession, path, dt)))
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, partition_by: list[str], bucket_col: str,
@@ -71,9 +85,10 @@ def write_bucketed(df: DataFrame, table: str, path: str, partition_by: list[str]
     partition is written by one task instead of one file per task and bucket.
     """
     bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
-    (stored_tenant(df).repartition(*[F.col(c) for c in partition_by], bucket_id)
+    (stored_keys(df).repartition(*[F.col(c) for c in partition_by], bucket_id)
        .write.mode("overwrite")
        .option("path", path)
+       .option("partitionOverwriteMode", "static")  # partitions without rows go, too
        .partitionBy(*partition_by)
        .bucketBy(buckets, bucket_col)
        .sortBy(bucket_col)
@@ -86,14 +101,23 @@ def write_version(df: DataFrame, path: str) -> None:
 
 
 class LoadMark:
-    """An empty file beside a written table that says which state of its raw logs the table holds."""
+    """A small file beside a written table that says from which state of its inputs it was made."""
 
     def __init__(self, spark: SparkSession, folder: str, state: str):
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_loaded-{state}")
-        self.fs = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.spark = spark
+        self.path, self.fs = hadoop_path(spark, f"{folder}/_loaded-{state}")
 
     def exists(self) -> bool:
         return bool(self.fs.exists(self.path))
 
-    def set(self) -> None:
-        self.fs.create(self.path).close()
+    def set(self, note: str = "") -> None:
+        out = self.fs.create(self.path)
+        out.write(bytearray(note.encode()))
+        out.close()
+
+    def note(self) -> str:
+        stream = self.fs.open(self.path)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()

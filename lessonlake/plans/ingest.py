@@ -32,11 +32,11 @@ _KIND = {
 }
 
 
-def raw_lines(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """The raw lines feeding a detail table."""
+def raw_lines(spark: SparkSession, root: str, spec: TableSpec, files: list[str] | None = None) -> DataFrame:
+    """The raw lines feeding a detail table, of some of the log's ``files`` when given."""
     if spec.from_dump:
-        return sources.read_dump(spark, root, spec.source)
-    return sources.read_log(spark, root, spec.source)
+        return sources.read_dump(spark, root, spec.source, files)
+    return sources.read_log(spark, root, spec.source, files)
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -77,7 +77,7 @@ def _typed_columns(spec: TableSpec) -> list[SparkColumn]:
     return out
 
 
-def detail(spark: SparkSession, root, key: str) -> DataFrame:
+def detail(spark: SparkSession, root, key: str, files: list[str] | None = None) -> DataFrame:
     """The detail table ``key`` (a SPECS key).
 
     ``root`` is either the folder of raw tables (the logs are parsed on the fly)
@@ -86,7 +86,7 @@ def detail(spark: SparkSession, root, key: str) -> DataFrame:
     if hasattr(root, "detail"):
         return root.detail(key)
     spec = SPECS[key]
-    df = parse_lines(raw_lines(spark, root, spec), spec)
+    df = parse_lines(raw_lines(spark, root, spec, files), spec)
     if key == "member":
         df = mask_member(df)
     return df

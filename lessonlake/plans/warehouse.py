@@ -18,17 +18,25 @@ then read detail tables from it.
 
 from __future__ import annotations
 
+import hashlib
+import json
+import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from lessonlake import sources
 from lessonlake.operators.history import OPEN_END, apply_days
-from lessonlake.operators.writes import LoadMark, overwrite_day, overwrite_partitions, with_tenant, write_version
+from lessonlake.operators.loads import LoadedTable
+from lessonlake.operators.writes import LoadMark, day_folder, hadoop_path, overwrite_day, with_keys, write_version
 from lessonlake.plans import ingest, members, quizzes, sales
 from lessonlake.plans.specs import SPECS, TableSpec
 from lessonlake.session import warehouse_root
-from lessonlake.streaming import serving
 
 _TYPES = {"text": StringType(), "int": LongType(), "score": DecimalType(10, 1), "score0": DecimalType(10, 1),
           "money": DecimalType(20, 4), "time": TimestampType()}
@@ -40,6 +48,9 @@ QUIZ_TABLES = ["qz_member_paper_question", "qz_paper", "qz_point", "qz_center",
 SALES_TABLES = ["sale_course", "course_shopping_cart", "course_pay"]
 
 
+DAYS_AT_ONCE = 4  # independent days that a backfill builds side by side
+
+
 def spec_schema(spec: TableSpec) -> StructType:
     fields = []
     for col in spec.columns:
@@ -56,38 +67,45 @@ class Warehouse:
         self.spark = spark
         self.raw_root = raw_root
         self.path = (path or warehouse_root(spark, raw_root)).rstrip("/")
+        self._loaded: dict[str, LoadedTable] = {}
 
     def table_path(self, table: str) -> str:
         return f"{self.path}/{table}"
 
     def exists(self, table: str) -> bool:
-        hpath, fs = serving._fs(self.spark, self.table_path(table))
+        hpath, fs = hadoop_path(self.spark, self.table_path(table))
         return bool(fs.exists(hpath))
 
     # Detail layer ---------------------------------------------------------------------
 
-    def load_detail(self, key: str) -> None:
-        """Parse one raw log into its detail table, replacing the partitions it covers."""
-        spec = SPECS[key]
-        keys = ["dt", "dn"] if spec.dated else ["dn"]
-        overwrite_partitions(ingest.detail(self.spark, self.raw_root, key), self.table_path(spec.table), keys)
+    def loaded(self, key: str) -> LoadedTable:
+        if key not in self._loaded:
+            spec = SPECS[key]
+            self._loaded[key] = LoadedTable(self.spark, self.table_path(spec.table), spec_schema(spec),
+                                            ["dt", "dn"] if spec.dated else ["dn"])
+        return self._loaded[key]
+
+    def ensure(self, keys: list[str]) -> None:
+        """Bring detail tables up to date with their raw logs; only new and changed files are parsed."""
+        files: dict[str, dict[str, str]] = {}
+        for key in keys:
+            log = "dim_log" if SPECS[key].from_dump else SPECS[key].source
+            if log not in files:
+                files[log] = sources.table_files(self.spark, self.raw_root, log)
+            self.loaded(key).follow(files[log], lambda some: ingest.detail(self.spark, self.raw_root, key, some))
 
     def detail(self, key: str) -> DataFrame:
         """A detail table: the written one when present, else parsed from the raw logs."""
-        spec = SPECS[key]
-        if self.exists(spec.table):
-            return self.read(spec.table, spec_schema(spec))
+        if self.exists(SPECS[key].table):
+            return self.loaded(key).read()
         return ingest.detail(self.spark, self.raw_root, key)
 
-    def ensure(self, keys: list[str]) -> None:
-        """Load the detail tables whose raw log is new or has changed since it was last loaded."""
-        for key in keys:
-            spec = SPECS[key]
-            state = sources.table_state(self.spark, self.raw_root, "dim_log" if spec.from_dump else spec.source)
-            mark = LoadMark(self.spark, self.table_path(spec.table), state)
-            if not mark.exists():
-                self.load_detail(key)
-                mark.set()
+    def state(self, keys: list[str], first: str | None = None, last: str | None = None) -> str:
+        """Digest of what detail tables hold from day ``first`` to ``last`` (undated tables: of all they hold)."""
+        held = {key: sorted((day or "", *found) for day, found in self.loaded(key).days().items()
+                            if not SPECS[key].dated or ((first is None or (day or "") >= first) and (last is None or (day or "") <= last)))
+                for key in keys}
+        return hashlib.sha256(json.dumps(held, sort_keys=True).encode()).hexdigest()[:32]
 
     # Other layers -----------------------------------------------------------------------
 
@@ -99,9 +117,31 @@ class Warehouse:
         overwrite_day(df, self.table_path(table), dt)
         return self.read(table, df.schema).where(F.col("dt") == dt)
 
+    def day(self, table: str, dt: str, state: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Day ``dt`` of ``table``, built and written unless it was already made from inputs in this ``state``."""
+        mark = LoadMark(self.spark, day_folder(self.spark, self.table_path(table), dt), state)
+        if mark.exists():
+            return self.read(table, StructType.fromJson(json.loads(mark.note()))).where(F.col("dt") == dt)
+        df = build()
+        written = self.write_day(df, table, dt)
+        mark.set(df.schema.json())
+        return written
+
+    def quiz_dimension(self, name: str, dt: str) -> DataFrame:
+        """One of the five quiz dimensions of day ``dt``."""
+        return self.day(f"dws_qz_{name}", dt, self.state(QUIZ_TABLES, dt, dt),
+                        lambda: quizzes.DIMENSIONS[name](self.spark, self, dt))
+
+    def stored_days(self, table: str) -> set[str]:
+        """Days that ``table`` has rows for."""
+        if not self.exists(table):
+            return set()
+        stored = self.read(table, StructType.fromDDL("dt string, dn string"))
+        return {row.dt for row in stored.select("dt").distinct().collect() if row.dt is not None}
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         stored = self.spark.read.schema(schema).parquet(self.table_path(table))
-        return with_tenant(stored).select(*schema.names)  # Spark puts partition columns last
+        return with_keys(stored).select(*schema.names)  # Spark puts partition columns last
 
 
 def _latest(df: DataFrame, dt: str | None) -> str:
@@ -118,8 +158,7 @@ def member_detail_load(spark: SparkSession, root: str) -> DataFrame:
     and phones are masked before anything is stored.
     """
     wh = Warehouse(spark, root)
-    for key in MEMBER_TABLES:
-        wh.load_detail(key)
+    wh.ensure(MEMBER_TABLES)
     return wh.detail("member")
 
 
@@ -129,7 +168,7 @@ HISTORY_SCHEMA = ("uid bigint, paymoney decimal(20,4), vip_level string, start_t
 
 def _history_days(wh: Warehouse, part: str) -> list[str]:
     """Days (yyyyMMdd) with a complete ``open`` or ``closed`` piece of the payment history."""
-    hpath, fs = serving._fs(wh.spark, f"{wh.table_path('dws_member_zipper')}/{part}")
+    hpath, fs = hadoop_path(wh.spark, f"{wh.table_path('dws_member_zipper')}/{part}")
     if not fs.exists(hpath):
         return []
     days = []
@@ -154,12 +193,21 @@ def payment_history(wh: Warehouse, dt: str) -> DataFrame:
 def apply_payment_day(wh: Warehouse, dt: str) -> DataFrame:
     """Apply day ``dt`` (yyyyMMdd) to the payment history and return the history as of ``dt``.
 
-    Later days that were applied before build on this one, so they are rebuilt after it: the
-    order in which days are applied does not matter. A late payment for an older day counts
-    once that day is applied again.
+    Every applied day remembers which payments it was made from. Where payments for an earlier
+    day have arrived, changed or gone since, the history is built again from that day on, so
+    the order in which days are applied or arrive does not matter.
     """
-    for day in [dt, *(d for d in _history_days(wh, "open") if d > dt)]:
-        _build_payment_day(wh, day)
+    wh.ensure(["pcentermempaymoney", "vip_level"])
+    levels, before, rebuild = wh.state(["vip_level"]), None, False
+    for day in sorted({dt, *_history_days(wh, "open")}):
+        since = f"{before}~" if before else None  # sorts behind the day before and ahead of the next
+        mark = LoadMark(wh.spark, f"{wh.table_path('dws_member_zipper')}/open/day={day}",
+                        f"{levels}-{wh.state(['pcentermempaymoney'], since, day)}")
+        rebuild = rebuild or not mark.exists()
+        if rebuild:
+            _build_payment_day(wh, day)
+            mark.set()
+        before = day
     return payment_history(wh, dt)
 
 
@@ -192,16 +240,21 @@ def _build_payment_day(wh: Warehouse, dt: str) -> None:
     write_version(history.where(is_open), f"{base}/open/day={dt}")
 
 
+def _member_wide_day(wh: Warehouse, dt: str) -> tuple[DataFrame, str]:
+    """The member wide table of day ``dt`` and the state of what it was made from."""
+    state = f"{wh.state(['member'], dt, dt)}-{wh.state(MEMBER_TABLES[1:])}"
+    wide = wh.day("dws_member", dt, state, lambda: members.build_member_wide(
+        *[wh.detail(key) for key in ("member", "member_regtype", "pcentermempaymoney", "base_ad", "base_website", "vip_level")],
+        dt, members.member_bounds(wh.spark, wh)))
+    return wide, state
+
+
 def member_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:
     """Build the member wide table of day ``dt`` and extend the payment history with that day."""
     wh = Warehouse(spark, root)
     wh.ensure(MEMBER_TABLES)
-    member_rows = wh.detail("member")
-    dt = _latest(member_rows, dt)
-    wide = members.build_member_wide(member_rows, wh.detail("member_regtype"), wh.detail("pcentermempaymoney"),
-                                     wh.detail("base_ad"), wh.detail("base_website"), wh.detail("vip_level"), dt,
-                                     members.member_bounds(spark, wh))
-    written = wh.write_day(wide, "dws_member", dt)
+    dt = _latest(wh.detail("member"), dt)
+    written, _ = _member_wide_day(wh, dt)
     apply_payment_day(wh, dt)
     return written
 
@@ -215,14 +268,15 @@ def member_reports_daily(spark: SparkSession, root: str, dt: str | None = None)
     """Write the six member counts and the top-3 payers of day ``dt``; return the top-3 rows."""
     wh = Warehouse(spark, root)
     wh.ensure(MEMBER_TABLES)
-    dt = _latest(wh.detail("member"), dt)
-    schema = StructType.fromDDL(members.WIDE_SCHEMA)
-    member_wide_daily(spark, root, dt)  # an older wide table may miss lines that have arrived since
-    wide = wh.read("dws_member", schema).where(F.col("dt") == dt)
+    return _member_reports(wh, _latest(wh.detail("member"), dt))
+
+
+def _member_reports(wh: Warehouse, dt: str) -> DataFrame:
+    wide, state = _member_wide_day(wh, dt)
     for column, table in REPORT_DIMENSIONS.items():
-        counts = wide.groupBy(column, "dt", "dn").agg(F.count(F.lit(1)).alias("num")).select(column, "num", "dt", "dn")
-        wh.write_day(counts, table, dt)
-    return wh.write_day(members.top_payers(wide, 3), "ads_register_top3memberpay", dt)
+        wh.day(table, dt, state, lambda: wide.groupBy(column, "dt", "dn").agg(F.count(F.lit(1)).alias("num")).select(
+            column, "num", "dt", "dn"))
+    return wh.day("ads_register_top3memberpay", dt, state, lambda: members.top_payers(wide, 3))
 
 
 # Quiz jobs -----------------------------------------------------------------------------------
@@ -230,24 +284,20 @@ def member_reports_daily(spark: SparkSession, root: str, dt: str | None = None)
 def quiz_detail_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the answer log and the sixteen quiz dimension dumps; return the answer rows."""
     wh = Warehouse(spark, root)
-    for key in QUIZ_TABLES:
-        wh.load_detail(key)
+    wh.ensure(QUIZ_TABLES)
     return wh.detail("qz_member_paper_question")
 
 
-QUIZ_DIMENSIONS = {"dws_qz_chapter": quizzes.build_chapter_dim, "dws_qz_course": quizzes.build_course_dim,
-                   "dws_qz_major": quizzes.build_major_dim, "dws_qz_paper": quizzes.build_paper_dim,
-                   "dws_qz_question": quizzes.build_question_dim}
-
-
 def quiz_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:
     """Write the five quiz dimensions and the answer wide table of day ``dt``; return the latter."""
     wh = Warehouse(spark, root)
     wh.ensure(QUIZ_TABLES)
-    dt = quizzes.quiz_day(spark, wh, dt)
-    for table, build in QUIZ_DIMENSIONS.items():
-        wh.write_day(build(spark, wh, dt), table, dt)
-    return wh.write_day(quizzes.build_user_paper_detail(spark, wh, dt), "dws_user_paper_detail", dt)
+    return _quiz_wide_day(wh, quizzes.quiz_day(spark, wh, dt))
+
+
+def _quiz_wide_day(wh: Warehouse, dt: str) -> DataFrame:
+    return wh.day("dws_user_paper_detail", dt, wh.state(QUIZ_TABLES, dt, dt),
+                  lambda: quizzes.build_user_paper_detail(wh.spark, wh, dt))
 
 
 QUIZ_REPORTS = {"ads_paper_avgtimeandscore": quizzes.paper_avg_score_time,
@@ -255,17 +305,22 @@ QUIZ_REPORTS = {"ads_paper_avgtimeandscore": quizzes.paper_avg_score_time,
                 "ads_paper_scoresegment_user": quizzes.paper_score_segments,
                 "ads_top3_userdetail": quizzes.paper_top3_scores,
                 "ads_low3_userdetail": quizzes.paper_bottom3_scores,
-                "ads_user_question_detail": quizzes.question_error_rate}
+                "ads_user_question_detail": quizzes.question_error_rate,
+                "ads_user_paper_detail": quizzes.paper_pass_rate}
 
 
 def quiz_reports_daily(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:
     """Write the seven quiz reports of day ``dt``; return the paper pass-rate rows."""
     wh = Warehouse(spark, root)
     wh.ensure(QUIZ_TABLES)
-    dt = quizzes.quiz_day(spark, wh, dt)
+    return _quiz_reports(wh, quizzes.quiz_day(spark, wh, dt))
+
+
+def _quiz_reports(wh: Warehouse, dt: str) -> DataFrame:
+    state, written = wh.state(QUIZ_TABLES, dt, dt), {}
     for table, report in QUIZ_REPORTS.items():
-        wh.write_day(report(spark, wh, dt), table, dt)
-    return wh.write_day(quizzes.paper_pass_rate(spark, wh, dt), "ads_user_paper_detail", dt)
+        written[table] = wh.day(table, dt, state, lambda: report(wh.spark, wh, dt))
+    return written["ads_user_paper_detail"]
 
 
 # Sales jobs ----------------------------------------------------------------------------------
@@ -273,8 +328,7 @@ def quiz_reports_daily(spark: SparkSession, root: str, dt: str | None = None) ->
 def sales_detail_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the course catalogue, cart and payment logs; return the cart rows."""
     wh = Warehouse(spark, root)
-    for key in SALES_TABLES:
-        wh.load_detail(key)
+    wh.ensure(SALES_TABLES)
     return wh.detail("course_shopping_cart")
 
 
@@ -282,5 +336,49 @@ def sales_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> D
     """Write the course sales wide table of day ``dt``; return its rows."""
     wh = Warehouse(spark, root)
     wh.ensure(SALES_TABLES)
-    dt = sales.sales_day(spark, wh, dt)
-    return wh.write_day(sales.sales_detail(spark, wh, dt), "dws_salecourse_detail", dt)
+    return _sales_wide_day(wh, sales.sales_day(spark, wh, dt))
+
+
+def _sales_wide_day(wh: Warehouse, dt: str) -> DataFrame:
+    return wh.day("dws_salecourse_detail", dt, wh.state(SALES_TABLES, dt, dt), lambda: sales.sales_detail(wh.spark, wh, dt))
+
+
+# Everything ----------------------------------------------------------------------------------
+
+def warehouse_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Bring every layer and every day of the warehouse up to date; count the stored rows.
+
+    One row per table, day and tenant with rows: table_name, dt, dn, n_rows. Days whose inputs
+    have not changed since they were built are left alone, so the first run builds everything
+    and later ones cost what is new. Days that have left the logs are emptied. The days are
+    independent of each other; a few are built at a time to keep the cluster busy.
+    """
+    wh = Warehouse(spark, root)
+    days: dict[str, set[str]] = {}
+    for name, tables in (("member", MEMBER_TABLES), ("quiz", QUIZ_TABLES), ("sales", SALES_TABLES)):
+        wh.ensure(tables)
+        days[name] = {day for key in tables if SPECS[key].dated for day in wh.loaded(key).days() if day is not None}
+    built = {"member": ("dws_member", _member_reports), "sales": ("dws_salecourse_detail", _sales_wide_day),
+             "quiz": ("dws_user_paper_detail", lambda wh, dt: (_quiz_wide_day(wh, dt), _quiz_reports(wh, dt)))}
+    jobs = [(job, dt) for name, (table, job) in built.items() for dt in sorted(days[name] | wh.stored_days(table))]
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(spark)(lambda job: job[0](wh, job[1])), jobs))
+    paid = [day for day in wh.loaded("pcentermempaymoney").days() if day and re.fullmatch("[0-9]{8}", day)]
+    history = apply_payment_day(wh, max([*paid, *_history_days(wh, "open")], default="19700101"))
+
+    counts = [history.groupBy("dn").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit("dws_member_zipper").alias("table_name"), F.lit(None).cast("string").alias("dt"), "dn", "n_rows")]
+    for key in [*MEMBER_TABLES, *QUIZ_TABLES, *SALES_TABLES]:
+        counts.append(_stored_rows(wh.detail(key), SPECS[key].table, SPECS[key].dated))
+    keys = StructType.fromDDL("dt string, dn string")
+    for table in ["dws_member", *REPORT_DIMENSIONS.values(), "ads_register_top3memberpay", "dws_user_paper_detail",
+                  *[f"dws_qz_{name}" for name in quizzes.DIMENSIONS], *QUIZ_REPORTS, "dws_salecourse_detail"]:
+        if wh.exists(table):
+            counts.append(_stored_rows(wh.read(table, keys), table))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _stored_rows(df: DataFrame, table: str, dated: bool = True) -> DataFrame:
+    day = F.col("dt") if dated else F.lit(None).cast("string")
+    return df.groupBy(day.alias("dt"), "dn").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(table).alias("table_name"), "dt", "dn", "n_rows")

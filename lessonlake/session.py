@@ -32,7 +32,7 @@ DEFAULT_CONF = {
 
 
 # Bump when a stored table, serving table or stream state changes layout.
-STORAGE_VERSION = 4
+STORAGE_VERSION = 5
 
 
 def build_session(app_name: str = "lessonlake", master: str | None = None, conf: dict | None = None) -> SparkSession:

@@ -30,12 +30,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """A raw table by name, pruned to ``columns`` when given."""
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
+               files: list[str] | None = None) -> DataFrame:
+    """A raw table by name, pruned to ``columns`` and limited to some of its ``files`` when given."""
     reader = spark.read
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
-    df = reader.parquet(table_path(root, name))
+    df = reader.parquet(*(files or [table_path(root, name)]))
     return df.select(*columns) if columns else df
 
 
@@ -50,14 +51,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
-def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_log(spark: SparkSession, root: str, name: str, files: list[str] | None = None) -> DataFrame:
     """A JSON-line log: one text line per row in column ``value``, spread for parsing."""
-    return spread(read_table(spark, root, name, ["value"]))
+    return spread(read_table(spark, root, name, ["value"], files))
 
 
-def read_dump(spark: SparkSession, root: str, log_name: str) -> DataFrame:
+def read_dump(spark: SparkSession, root: str, log_name: str, files: list[str] | None = None) -> DataFrame:
     """Lines of one dimension dump file (``dim_log`` rows whose ``log`` is ``log_name``)."""
-    return read_table(spark, root, "dim_log", ["log", "value"]).where(F.col("log") == log_name).select("value")
+    return read_table(spark, root, "dim_log", ["log", "value"], files).where(F.col("log") == log_name).select("value")
 
 
 def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -70,6 +71,12 @@ def read_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ip_ranges", ["start_ip", "end_ip", "region"])
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Path of each file of a raw table, with its size and latest change."""
+    files = spark.read.format("binaryFile").load(table_path(root, name)).select("path", "length", "modificationTime")
+    return {row.path: f"{row.length}-{row.modificationTime.timestamp()}" for row in files.collect()}
+
+
 def table_state(spark: SparkSession, root: str, name: str) -> str:
     """Size, file count and latest change of a raw table, to tell whether it has changed."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))

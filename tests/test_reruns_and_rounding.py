@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lessonlake.functions.numbers import mean_half_up, ratio_half_up
-from lessonlake.operators.writes import overwrite_day, overwrite_partitions, with_tenant
+from lessonlake.operators.writes import overwrite_day, overwrite_partitions, with_keys
 from lessonlake.plans import members, sales, warehouse
 from lessonlake.streaming.messages import page_reject_reason
 
@@ -74,7 +74,7 @@ def test_tenants_keep_their_exact_text(spark, tmp_path):
     for write in (lambda df, path: overwrite_day(df, path, "20230601"), lambda df, path: overwrite_partitions(df, path, ["dt", "dn"])):
         path = str(tmp_path / uuid.uuid4().hex)
         write(spark.createDataFrame(rows, schema), path)
-        assert sorted(tuple(r) for r in with_tenant(spark.read.schema(schema).parquet(path)).collect()) == rows
+        assert sorted(tuple(r) for r in with_keys(spark.read.schema(schema).parquet(path)).collect()) == rows
 
 
 def test_bucketed_sales_follow_changed_logs(spark, sf_small, tmp_path):
