@@ -13,15 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lessonlake import sources
 from lessonlake.functions.ip import ipv4_to_number
 from lessonlake.functions.numbers import whole_percent_text
 from lessonlake.operators.ranges import range_lookup
-from lessonlake.session import shared_root, warehouse_root
 from lessonlake.streaming import serving
 from lessonlake.streaming.messages import page_messages
-from lessonlake.streaming.sources import BACKLOG, topic_stream
+from lessonlake.streaming.sources import BACKLOG, supervise, topic_stream
 
 FUNNEL = (1, 2, 3)
 JUMP_SCHEMA = "last_page_id string, page_id bigint, next_page_id string, num bigint"
@@ -95,37 +95,23 @@ def province_top3(spark: SparkSession, root: str) -> DataFrame:
     return top_provinces(province_running_total(spark, root), 3)
 
 
-def page_stream_job(spark: SparkSession, root: str, source: str | DataFrame | None = None, sink: str | None = None,
-                    checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                    trigger: dict | None = None) -> DataFrame:
-    """Run the page stream over everything available; return the funnel conversion rows.
-
-    Keeps ``page_jump_counts`` (upsert) and ``page_jump_rate`` (replaced from the
-    new counts after each batch), and ``tmp_city_num_detail`` (upsert) with
-    ``top_city_num`` (replaced after each batch). Messages that are not JSON or
-    lack an integer page id are dropped from the page counts.
-
-    ``source`` is a folder of captured messages or a streaming DataFrame with the same columns.
-    With a ``trigger`` such as ``{"processingTime": "3 seconds"}`` the job runs until it is stopped.
-    """
+def start_page_stream(spark: SparkSession, root: str, source: str | DataFrame | None = None, sink: str | None = None,
+                      checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                      trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the two page queries; see ``page_stream_job``."""
     source = source if source is not None else sources.table_path(root, "page_topic")
-    sink = sink or f"{warehouse_root(spark, root)}/serving"
-    checkpoint = checkpoint or f"{warehouse_root(spark, root)}/checkpoints"
-    shared_root(spark)
-    paths = {name: f"{sink}/{name}" for name in ("page_jump_counts", "page_jump_rate", "tmp_city_num_detail",
-                                                 "top_city_num")}
+    sink, checkpoint = serving.folders(spark, root, sink, checkpoint)
     messages = page_messages(topic_stream(spark, source, max_files_per_trigger))
 
     def write_jumps(batch: DataFrame, batch_id: int) -> None:
-        serving.upsert(batch, paths["page_jump_counts"], JUMP_KEYS, batch_id, JUMP_SCHEMA)
-        counts = serving.read_current(spark, paths["page_jump_counts"], JUMP_SCHEMA, JUMP_KEYS, before=batch_id + 1)
-        serving.replace(conversion_rates(spark, counts), paths["page_jump_rate"], batch_id)
+        serving.upsert(batch, f"{sink}/page_jump_counts", JUMP_KEYS, batch_id, JUMP_SCHEMA)
+        counts = serving.read_current(spark, f"{sink}/page_jump_counts", JUMP_SCHEMA, JUMP_KEYS, before=batch_id + 1)
+        serving.replace(conversion_rates(spark, counts), f"{sink}/page_jump_rate", batch_id)
 
     def write_provinces(batch: DataFrame, batch_id: int) -> None:
-        serving.upsert(batch, paths["tmp_city_num_detail"], ["province"], batch_id, PROVINCE_SCHEMA)
-        totals = serving.read_current(spark, paths["tmp_city_num_detail"], PROVINCE_SCHEMA, ["province"],
-                                      before=batch_id + 1)
-        serving.replace(top_provinces(totals), paths["top_city_num"], batch_id)
+        serving.upsert(batch, f"{sink}/tmp_city_num_detail", ["province"], batch_id, PROVINCE_SCHEMA)
+        totals = serving.read_current(spark, f"{sink}/tmp_city_num_detail", PROVINCE_SCHEMA, ["province"], before=batch_id + 1)
+        serving.replace(top_provinces(totals), f"{sink}/top_city_num", batch_id)
 
     jumps = (jump_counts(messages).writeStream.outputMode("update")
              .option("checkpointLocation", f"{checkpoint}/page_jump_counts")
@@ -134,6 +120,21 @@ def page_stream_job(spark: SparkSession, root: str, source: str | DataFrame | No
     provinces = (province_counts(with_province(messages, ranges)).writeStream.outputMode("update")
                  .option("checkpointLocation", f"{checkpoint}/tmp_city_num_detail")
                  .foreachBatch(write_provinces).trigger(**(trigger or BACKLOG)).start())
-    jumps.awaitTermination()
-    provinces.awaitTermination()
-    return serving.read_current(spark, paths["page_jump_rate"], RATE_SCHEMA)
+    return [jumps, provinces]
+
+
+def page_stream_job(spark: SparkSession, root: str, sink: str | None = None, **options) -> DataFrame:
+    """Run the page stream over everything available; return the funnel conversion rows.
+
+    Keeps ``page_jump_counts`` (upsert) and ``page_jump_rate`` (replaced from the
+    new counts after each batch), and ``tmp_city_num_detail`` (upsert) with
+    ``top_city_num`` (replaced after each batch). Messages that are not JSON or
+    lack an integer page id are dropped from the page counts.
+
+    ``source`` is a folder of captured messages or a streaming DataFrame with the same columns.
+    With a ``trigger`` such as ``{"processingTime": "3 seconds"}`` the job runs until it is stopped.
+    When one query fails, the other is stopped and the job ends with the error.
+    """
+    supervise(start_page_stream(spark, root, sink=sink, **options))
+    sink, _ = serving.folders(spark, root, sink)
+    return serving.read_current(spark, f"{sink}/page_jump_rate", RATE_SCHEMA)

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lessonlake import sources
-from lessonlake.session import shared_root, warehouse_root
 from lessonlake.streaming import serving
 from lessonlake.streaming.messages import quiz_events
-from lessonlake.streaming.sources import BACKLOG, topic_stream
+from lessonlake.streaming.sources import BACKLOG, supervise, topic_stream
 
 QUESTIONS_PER_POINT = 30
 KEYS = ["userid", "courseid", "pointid"]
@@ -60,9 +60,25 @@ def quiz_mastery(spark: SparkSession, root: str, questions_per_point: int = QUES
     return mastery_rows(point_state(quiz_events(sources.read_topic(spark, root, "qz_log_topic"))), questions_per_point)
 
 
-def quiz_mastery_stream_job(spark: SparkSession, root: str, source: str | DataFrame | None = None, sink: str | None = None,
-                            checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                            questions_per_point: int = QUESTIONS_PER_POINT, trigger: dict | None = None) -> DataFrame:
+def start_quiz_mastery_stream(spark: SparkSession, root: str, source: str | DataFrame | None = None, sink: str | None = None,
+                              checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                              questions_per_point: int = QUESTIONS_PER_POINT, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the mastery query; see ``quiz_mastery_stream_job``."""
+    source = source if source is not None else sources.table_path(root, "qz_log_topic")
+    sink, checkpoint = serving.folders(spark, root, sink, checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        serving.upsert(history_rows(batch), f"{sink}/qz_point_history", KEYS, batch_id, HISTORY_SCHEMA)
+        serving.upsert(mastery_rows(batch, questions_per_point), f"{sink}/qz_point_detail", KEYS, batch_id, DETAIL_SCHEMA)
+        batch.unpersist()
+
+    return [point_state(quiz_events(topic_stream(spark, source, max_files_per_trigger))).writeStream.outputMode("update")
+            .option("checkpointLocation", f"{checkpoint}/qz_point")
+            .foreachBatch(write_batch).trigger(**(trigger or BACKLOG)).start()]
+
+
+def quiz_mastery_stream_job(spark: SparkSession, root: str, sink: str | None = None, **options) -> DataFrame:
     """Run the quiz stream over everything available; return the final mastery rows.
 
     Upserts ``qz_point_history`` and ``qz_point_detail`` by key after each batch.
@@ -70,20 +86,6 @@ def quiz_mastery_stream_job(spark: SparkSession, root: str, source: str | DataFr
     ``source`` is a folder of captured messages or a streaming DataFrame with the same columns.
     With a ``trigger`` such as ``{"processingTime": "3 seconds"}`` the job runs until it is stopped.
     """
-    source = source if source is not None else sources.table_path(root, "qz_log_topic")
-    sink = sink or f"{warehouse_root(spark, root)}/serving"
-    checkpoint = checkpoint or f"{warehouse_root(spark, root)}/checkpoints"
-    shared_root(spark)
-    history_path, detail_path = f"{sink}/qz_point_history", f"{sink}/qz_point_detail"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        serving.upsert(history_rows(batch), history_path, KEYS, batch_id, HISTORY_SCHEMA)
-        serving.upsert(mastery_rows(batch, questions_per_point), detail_path, KEYS, batch_id, DETAIL_SCHEMA)
-        batch.unpersist()
-
-    query = (point_state(quiz_events(topic_stream(spark, source, max_files_per_trigger))).writeStream.outputMode("update")
-             .option("checkpointLocation", f"{checkpoint}/qz_point")
-             .foreachBatch(write_batch).trigger(**(trigger or BACKLOG)).start())
-    query.awaitTermination()
-    return serving.read_current(spark, detail_path, DETAIL_SCHEMA, KEYS)
+    supervise(start_quiz_mastery_stream(spark, root, sink=sink, **options))
+    sink, _ = serving.folders(spark, root, sink)
+    return serving.read_current(spark, f"{sink}/qz_point_detail", DETAIL_SCHEMA, KEYS)

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lessonlake import sources
-from lessonlake.session import shared_root, warehouse_root
 from lessonlake.streaming import serving
 from lessonlake.streaming.messages import register_events
-from lessonlake.streaming.sources import BACKLOG, topic_stream
+from lessonlake.streaming.sources import BACKLOG, supervise, topic_stream
 
 TOTALS_SCHEMA = "platform string, num bigint"
 WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, platform string, num bigint"
@@ -41,9 +41,27 @@ def registrations_sliding(spark: SparkSession, root: str) -> DataFrame:
     return sliding_counts(register_events(sources.read_topic(spark, root, "register_topic")))
 
 
-def register_stream_job(spark: SparkSession, root: str, source: str | DataFrame | None = None, sink: str | None = None,
-                        checkpoint: str | None = None, max_files_per_trigger: int | None = None, lateness: str | None = None,
-                        trigger: dict | None = None) -> DataFrame:
+def start_register_stream(spark: SparkSession, root: str, source: str | DataFrame | None = None, sink: str | None = None,
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                          lateness: str | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the two registration queries; see ``register_stream_job``."""
+    source = source if source is not None else sources.table_path(root, "register_topic")
+    sink, checkpoint = serving.folders(spark, root, sink, checkpoint)
+    events = register_events(topic_stream(spark, source, max_files_per_trigger))
+    totals = (platform_totals(events).writeStream.outputMode("update")
+              .option("checkpointLocation", f"{checkpoint}/register_platform_num")
+              .foreachBatch(lambda df, bid: serving.upsert(df, f"{sink}/register_platform_num", ["platform"], bid, TOTALS_SCHEMA))
+              .trigger(**(trigger or BACKLOG)).start())
+    timed = events.withWatermark("event_time", lateness) if lateness else events
+    windows = (sliding_counts(timed).writeStream.outputMode("update")
+               .option("checkpointLocation", f"{checkpoint}/register_window_num")
+               .foreachBatch(lambda df, bid: serving.upsert(df, f"{sink}/register_window_num",
+                                                            ["window_start", "window_end", "platform"], bid, WINDOWS_SCHEMA))
+               .trigger(**(trigger or BACKLOG)).start())
+    return [totals, windows]
+
+
+def register_stream_job(spark: SparkSession, root: str, sink: str | None = None, **options) -> DataFrame:
     """Run the registration stream over everything available, then return the all-time totals.
 
     Two checkpointed queries share the source: platform totals (upserted into
@@ -55,24 +73,8 @@ def register_stream_job(spark: SparkSession, root: str, source: str | DataFrame
 
     ``source`` is a folder of captured messages or a streaming DataFrame with the same columns.
     With a ``trigger`` such as ``{"processingTime": "3 seconds"}`` the job runs until it is stopped.
+    When one query fails, the other is stopped and the job ends with the error.
     """
-    source = source if source is not None else sources.table_path(root, "register_topic")
-    sink = sink or f"{warehouse_root(spark, root)}/serving"
-    checkpoint = checkpoint or f"{warehouse_root(spark, root)}/checkpoints"
-    shared_root(spark)
-    events = register_events(topic_stream(spark, source, max_files_per_trigger))
-    totals_path, windows_path = f"{sink}/register_platform_num", f"{sink}/register_window_num"
-
-    totals = (platform_totals(events).writeStream.outputMode("update")
-              .option("checkpointLocation", f"{checkpoint}/register_platform_num")
-              .foreachBatch(lambda df, bid: serving.upsert(df, totals_path, ["platform"], bid, TOTALS_SCHEMA))
-              .trigger(**(trigger or BACKLOG)).start())
-    timed = events.withWatermark("event_time", lateness) if lateness else events
-    windows = (sliding_counts(timed).writeStream.outputMode("update")
-               .option("checkpointLocation", f"{checkpoint}/register_window_num")
-               .foreachBatch(lambda df, bid: serving.upsert(df, windows_path, ["window_start", "window_end", "platform"],
-                                                            bid, WINDOWS_SCHEMA))
-               .trigger(**(trigger or BACKLOG)).start())
-    totals.awaitTermination()
-    windows.awaitTermination()
-    return serving.read_current(spark, totals_path, TOTALS_SCHEMA, ["platform"])
+    supervise(start_register_stream(spark, root, sink=sink, **options))
+    sink, _ = serving.folders(spark, root, sink)
+    return serving.read_current(spark, f"{sink}/register_platform_num", TOTALS_SCHEMA, ["platform"])

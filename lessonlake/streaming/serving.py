@@ -15,6 +15,7 @@ later deltas and keeps, per key, the row of the latest batch. Replaying batch
 nothing and the stream checkpoint stays the single record of progress. Small
 tables that are recomputed whole (a top-3 list, funnel rates) are written as
 snapshots only (``replace``). A piece counts once its ``_SUCCESS`` marker exists.
+Pieces that newer snapshots have replaced are removed by the run that wrote them.
 """
 
 from __future__ import annotations
@@ -22,17 +23,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lessonlake.operators.writes import hadoop_path
+from lessonlake.session import warehouse_root
+
 COMPACT_EVERY = 20
+SNAPSHOTS_KEPT = 3  # a reader may still be busy with an older one, and a replayed batch starts from one
+
+_written: set[str] = set()  # pieces that this process wrote
+
+
+def folders(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> tuple[str, str]:
+    """(serving folder, checkpoint folder) of the stream jobs over ``root``, unless given."""
+    base = warehouse_root(spark, root)
+    return sink or f"{base}/serving", checkpoint or f"{base}/checkpoints"
+
+
+def _write(df: DataFrame, path: str, part: str, batch_id: int) -> None:
+    piece = f"{path}/{part}/batch={batch_id}"
+    df.write.mode("overwrite").parquet(piece)
+    _written.add(piece)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _drop_old_pieces(spark: SparkSession, path: str) -> None:
+    """Remove pieces older than the snapshots that readers may need, if this process wrote them."""
+    oldest = _pieces(spark, f"{path}/snapshot")[-SNAPSHOTS_KEPT:][:1]
+    for part in ("delta", "snapshot"):
+        for batch in _pieces(spark, f"{path}/{part}"):
+            piece = f"{path}/{part}/batch={batch}"
+            if oldest and batch < oldest[0] and piece in _written:
+                folder, fs = hadoop_path(spark, piece)
+                fs.delete(folder, True)
+                _written.discard(piece)
 
 
 def _pieces(spark: SparkSession, folder: str) -> list[int]:
-    hpath, fs = _fs(spark, folder)
+    hpath, fs = hadoop_path(spark, folder)
     if not fs.exists(hpath):
         return []
     out = []
@@ -79,11 +104,11 @@ def upsert(batch: DataFrame, path: str, keys: list[str], batch_id: int, schema:
            compact_every: int = COMPACT_EVERY) -> None:
     """Record the rows of ``batch`` (one per key) as the new values of their keys."""
     spark = batch.sparkSession
-    batch.select(*[F.col(c) for c in spark.createDataFrame([], schema).columns]) \
-        .write.mode("overwrite").parquet(f"{path}/delta/batch={batch_id}")
+    _write(batch.select(*[F.col(c) for c in spark.createDataFrame([], schema).columns]), path, "delta", batch_id)
     if compact_every and batch_id % compact_every == 0:
         current = read_current(spark, path, schema, keys, before=batch_id + 1)
-        current.write.mode("overwrite").parquet(f"{path}/snapshot/batch={batch_id}")
+        _write(current, path, "snapshot", batch_id)
+        _drop_old_pieces(spark, path)
 
 
 def add_counts(previous: DataFrame, batch: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -99,4 +124,5 @@ def add_counts(previous: DataFrame, batch: DataFrame, keys: list[str], value: st
 
 def replace(df: DataFrame, path: str, batch_id: int) -> None:
     """New snapshot = ``df`` (a small table recomputed whole, such as a top-3 list)."""
-    df.write.mode("overwrite").parquet(f"{path}/snapshot/batch={batch_id}")
+    _write(df, path, "snapshot", batch_id)
+    _drop_old_pieces(df.sparkSession, path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lessonlake.sources import TOPIC_SCHEMA
 
@@ -37,6 +38,21 @@ def topic_stream(spark: SparkSession, source: str | DataFrame, max_files_per_tri
     return source if isinstance(source, DataFrame) else file_topic_stream(spark, source, max_files_per_trigger)
 
 
+def supervise(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. When one fails, stop the others and raise its error."""
+    try:
+        while running := [query for query in queries if query.isActive]:
+            if any(query.exception() for query in queries):
+                break
+            running[0].awaitTermination(1)
+        for query in queries:
+            if not query.isActive:
+                query.awaitTermination()  # raises the error that ended it
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                        max_offsets_per_trigger: int | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """Stream a Kafka topic (needs the spark-sql-kafka package on the classpath).
