@@ -27,3 +27,8 @@ def regsource_name(code: Column) -> Column:
 def platform_name(code: Column) -> Column:
     """'1' pc, '2' APP; any other code 'other'."""
     return _decode(code, PLATFORM_NAMES, "other")
+
+
+def is_day(dt: Column) -> Column:
+    """Whether a text is an existing day written as exactly eight digits; NULL for NULL."""
+    return dt.rlike(r"\A[0-9]{8}\z") & F.try_to_timestamp(dt, F.lit("yyyyMMdd")).isNotNull()

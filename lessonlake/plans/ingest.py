@@ -20,7 +20,7 @@ from lessonlake import sources
 from lessonlake.functions import json_lines as J
 from lessonlake.functions.codes import regsource_name
 from lessonlake.functions.masking import mask_name, mask_password, mask_phone
-from lessonlake.plans.specs import SPECS, TableSpec
+from lessonlake.plans.specs import SPECS, Column, TableSpec
 
 _KIND = {
     "text": lambda c: c,
@@ -48,9 +48,25 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     stay above it: Catalyst cannot copy the parse into each pushed predicate,
     and every line is decoded exactly once.
     """
-    check, parse, typed = _expressions(spec)
+    return parse_objects(lines, spec).select(*_expressions(spec)[2])
+
+
+def parse_objects(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The lines that are one JSON object, as a struct ``j`` with the text of each key of ``spec``."""
+    check, parse, _ = _expressions(spec)
     parsed = lines.where(check).select(parse)
-    return parsed.where(J.single_object(F.col("arr"))).select(F.col("arr").getItem(0).alias("j")).select(*typed)
+    return parsed.where(J.single_object(F.col("arr"))).select(F.col("arr").getItem(0).alias("j"))
+
+
+def key_text(column: Column) -> SparkColumn:
+    """The text of a column in the struct of ``parse_objects``: that of its first key present."""
+    texts = [F.col(f"j.{k}") for k in column.json_keys]
+    return texts[0] if len(texts) == 1 else F.coalesce(*texts)
+
+
+def typed(text: SparkColumn, kind: str) -> SparkColumn:
+    """``text`` read as a column kind of the specs."""
+    return _KIND[kind](text)
 
 
 @lru_cache(maxsize=None)
@@ -69,9 +85,8 @@ def _expressions(spec: TableSpec) -> tuple[SparkColumn, SparkColumn, tuple[Spark
 def _typed_columns(spec: TableSpec) -> list[SparkColumn]:
     out = []
     for col in spec.columns:
-        texts = [F.col(f"j.{k}") for k in col.json_keys]
-        text = texts[0] if len(texts) == 1 else F.coalesce(*texts)
-        out.append(_KIND[col.kind](text).alias(col.name))
+        text = key_text(col)
+        out.append(typed(text, col.kind).alias(col.name))
         if col.name == "regsource" and "regsourcename" in spec.derived:
             out.append(regsource_name(text).alias("regsourcename"))
     return out

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from lessonlake import sources
 from lessonlake.functions import json_lines as J
-from lessonlake.plans.specs import LINE_LOGS
+from lessonlake.functions.codes import is_day
+from lessonlake.plans import ingest
+from lessonlake.plans.specs import LINE_LOGS, SPECS
 from lessonlake.streaming.messages import page_reject_reason, quiz_reject_reason, register_reject_reason
 
 
@@ -46,3 +48,29 @@ def stream_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
         F.lit("page_topic").alias("topic"), "kafka_partition", "kafka_offset", "value", "reason")
     rejected = register.unionByName(quiz).where(F.col("reason").isNotNull()).unionByName(page)
     return rejected
+
+
+# Text columns that later steps read as another kind.
+READ_LATER = {("pcentermempaymoney", "paymoney"): "money"}
+
+
+def field_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, field and exact text: values that a load turns into NULL, and days that don't exist.
+
+    Every log is parsed once. Keys that are absent or null, and values that can be read, do not appear.
+    """
+    return (reduce(DataFrame.unionByName, [_bad_fields(spark, root, key) for key in SPECS])
+            .groupBy("source", "field", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _bad_fields(spark: SparkSession, root: str, key: str) -> DataFrame:
+    spec, checked = SPECS[key], []
+    for column in spec.columns:
+        kind, text = READ_LATER.get((key, column.name), column.kind), ingest.key_text(column)
+        if column.name == "dt":
+            checked.append((column.name, text, ~is_day(text)))
+        elif kind != "text":
+            checked.append((column.name, text, ingest.typed(text, kind).isNull()))
+    bad = [F.when(text.isNotNull() & wrong, F.struct(F.lit(name).alias("field"), text.alias("value"))) for name, text, wrong in checked]
+    objects = ingest.parse_objects(ingest.raw_lines(spark, root, spec), spec)
+    return objects.select(F.explode(F.array_compact(F.array(*bad))).alias("bad")).select(F.lit(spec.source).alias("source"), "bad.*")
