@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlake.llm.common import RollingHash, Workspace, documents, text_chunks
@@ -160,7 +160,7 @@ def _string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                  pa.array(strings)], ["trigger", "phrase", "first", "string"])
 
 
-def _shared_between_phrases(spelled: DataFrame, workspace: Workspace) -> DataFrame:
+def _shared_between_phrases(spelled: DataFrame) -> DataFrame:
     """(trigger, phrase, first, end): runs of starts whose strings other phrases have too."""
     marks = "trigger long, phrase long, first long, end long"
     few = spelled.where(F.col("variants") <= MANY)
@@ -170,12 +170,14 @@ def _shared_between_phrases(spelled: DataFrame, workspace: Workspace) -> DataFra
     many = spelled.where(F.col("variants") > MANY)
     if many.isEmpty():
         return sorted_marks
-    strings = workspace.store(many.select("trigger", "phrase", "content").mapInArrow(
-        _string_hashes, "trigger long, phrase long, first long, string long"), "strings")
-    shared = workspace.store(strings.groupBy("trigger", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
-                             "shared-strings")
-    return sorted_marks.union(strings.join(shared, ["trigger", "string"]).select(
-        "trigger", "phrase", "first", (F.col("first") + 1).alias("end")))
+    strings = many.select("trigger", "phrase", "content").mapInArrow(
+        _string_hashes, "trigger long, phrase long, first long, string long")
+    # Equal strings become neighbours; starts that follow each other in a phrase then form one run.
+    equal = F.count(F.lit(1)).over(Window.partitionBy("trigger", "string"))
+    run = F.col("first") - F.row_number().over(Window.partitionBy("trigger", "phrase").orderBy("first"))
+    return sorted_marks.union(
+        strings.withColumn("equal", equal).where("equal > 1").withColumn("run", run).groupBy("trigger", "phrase", "run").agg(
+            F.min("first").alias("first"), (F.max("first") + 1).alias("end")).drop("run"))
 
 
 # Removal -------------------------------------------------------------------------------------
@@ -244,7 +246,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = workspace.store(
         entries.where("n > 1").select("trigger", "phrase", F.lit(0).cast("long").alias("first"),
                                       F.col("count").cast("long").alias("end"))
-        .union(_shared_between_phrases(spelled, workspace).join(once, ["trigger", "phrase"])), "marks")
+        .union(_shared_between_phrases(spelled).join(once, ["trigger", "phrase"])), "marks")
     spans = candidates.join(marks, ["trigger", "phrase"]).groupBy(
         F.col("id").alias("__id"), F.col("version").alias("__version")).agg(F.collect_list(F.struct(
             (F.col("start") + F.col("first")).alias("first"),
