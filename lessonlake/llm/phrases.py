@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,15 @@ _FOLDED = bytes.maketrans(_PIECE_ENDS + bytes(range(65, 91)), b"." * len(_PIECE_
 SHARDS = "shard long, ids binary, lang string, word string, number int, n long"
 
 
+def _packed(ids: np.ndarray) -> bytes:
+    """Word numbers, compressed; their first bytes come first, then their second ones, and so on."""
+    return zstandard.compress(ids.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 class _Numbers(dict):
     """Numbers new words from a counter that the languages of a shard share."""
 
@@ -49,7 +59,7 @@ def _shard_rows(parts: list[np.ndarray], names: list[tuple[str, bytes]]) -> Iter
     shard, ids = uuid.uuid4().int >> 65, np.concatenate(parts)
     types = [pa.int64(), pa.binary(), pa.string(), pa.string(), pa.int32(), pa.int64()]
     columns = ["shard", "ids", "lang", "word", "number", "n"]
-    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip([shard, ids.tobytes(), None, None, None, None], types)],
+    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip([shard, _packed(ids), None, None, None, None], types)],
                                      columns)
     counts = np.bincount(ids, minlength=len(names) + 1)[1:]
     for first in range(0, len(names), 100_000):
@@ -148,7 +158,7 @@ def list_phrases(words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray,
 
 
 def _one_sequence(shard: pa.Table) -> np.ndarray:
-    return np.frombuffer(shard.column("ids")[0].as_py(), np.int32)
+    return _unpacked(shard.column("ids")[0].as_py())
 
 
 def _pairs(shard: pa.Table, known: pa.Table) -> pa.Table:
@@ -208,12 +218,15 @@ def find_collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int
     sequences, counted = shards.where("ids is not null").select("shard", "ids"), shards.where("ids is null").drop("ids")
 
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = workspace.store(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-                            .withColumn("id", F.monotonically_increasing_id()), "words")
-    known = counted.drop("n").join(words, ["lang", "word"]).select(F.col("shard").alias("of"), "number", "id")
-    local = sequences.groupBy("shard").cogroup(known.groupBy("of")).applyInArrow(
+    # One shuffle sums the counts of all shards and tells each shard which of its words are frequent.
+    same = Window.partitionBy("lang", "word")
+    known = workspace.store(counted.withColumn("row", F.monotonically_increasing_id()).select(
+        F.col("shard").alias("of"), "number", "lang", "word", F.sum("n").over(same).alias("total"), F.min("row").over(same).alias("id"))
+        .where(F.col("total") >= min_count), "words")
+    words = known.select("lang", "word", "id", F.col("total").alias("n")).distinct()
+    local = sequences.groupBy("shard").cogroup(known.select("of", "number", "id").groupBy("of")).applyInArrow(
         _pairs, "shard long, first int, second int, a long, b long, n int")
-    # One shuffle sums the shards' counts and tells each shard which of its pairs are frequent.
+    # The same for pairs of frequent words.
     pairs = workspace.store(local.withColumn("total", F.sum("n").over(Window.partitionBy("a", "b")))
                             .where(F.col("total") >= min_count).drop("n"), "pairs")
     frequent = pairs.select(F.array("a", "b").alias("words"), F.col("total").alias("n")).distinct()
