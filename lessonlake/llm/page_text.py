@@ -25,7 +25,7 @@ WINDOW = 3  # lines per window
 SURGE = 120  # characters in a window that belongs to an article, on pages that mark none
 FULL_LINE = 40  # characters of a line that can open or close such an article
 
-INVISIBLE = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas",
+INVISIBLE = {"script", "style", "noscript", "template", "title", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas",
              "audio", "video", "select", "textarea", "button", "datalist"}
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
@@ -34,6 +34,9 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr"}
+# Formulas are part of their sentence.
+INLINE |= {"math", "semantics", "mi", "mn", "mo", "ms", "mtext", "mrow", "mfrac", "msqrt", "mroot", "mstyle", "mspace", "mpadded",
+           "msub", "msup", "msubsup", "munder", "mover", "munderover", "mtable", "mtr", "mtd"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that only shape text; what lies in one belongs to the box around it.
 SHAPES = HEADINGS | {"p", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th",
@@ -68,6 +71,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int]] = []
         self.boilerplate: set[int] = set()
         self.boxes: set[int] = set()
+        self.articles: set[int] = set()
         self.count, self.linked, self.in_link, self.skipped, self.depth = 0, 0, False, "", 0
 
     def end_line(self) -> None:
@@ -82,7 +86,7 @@ class _Lines(HTMLParser):
     def is_boilerplate(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in BOILERPLATE:
             return not (tag == "header" and any(t in ARTICLE for t, _ in self.open))
-        if tag in ARTICLE or tag in ("html", "body") or tag in HEADINGS:
+        if tag in ("html", "head", "body", "main") or tag in HEADINGS:
             return False
         named = dict(attributes)
         return (named.get("role") or "").lower() in ROLES or any(
@@ -94,7 +98,7 @@ class _Lines(HTMLParser):
             return
         if tag == "br":
             self.parts.append(" ")
-        elif tag not in INLINE:
+        elif tag not in INLINE and tag not in INVISIBLE:
             self.end_line()
         if tag in VOID:
             return
@@ -106,13 +110,15 @@ class _Lines(HTMLParser):
         else:
             if self.open and self.open[-1][0] in UNCLOSED and self.open[-1][0] in (tag, "p"):
                 self.open.pop()
-            if tag in ARTICLE:  # boilerplate elements around it were never closed
+            if tag in ARTICLE and not boilerplate:  # boilerplate elements around it were never closed
                 self.boilerplate -= {n for t, n in self.open if t in BOILERPLATE}
             self.count += 1
             self.open.append((tag, self.count))
             if boilerplate:
                 self.boilerplate.add(self.count)
-            if tag not in SHAPES and tag not in ("html", "body"):
+            if tag == "article":
+                self.articles.add(self.count)
+            if tag not in SHAPES and tag not in ("html", "head", "body"):
                 self.boxes.add(self.count)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -139,18 +145,19 @@ class _Lines(HTMLParser):
             self.linked += len(data.strip()) if self.in_link else 0
 
 
-def without_boilerplate(lines: list[Line], boilerplate: set[int]) -> list[Line]:
+def without_boilerplate(lines: list[Line], boilerplate: set[int], articles: set[int]) -> list[Line]:
     """``lines`` outside boilerplate elements; an element that holds the article is none, whatever its name.
 
     It holds all text marked as article. Where none is marked, it holds all full lines, or the
-    main heading and half of their text.
+    main heading and half of their text. An article element named as boilerplate, such as a reader's
+    comment, is the article only if it holds half of the marked text.
     """
     marked = [line for line in lines if line.marked]
     article = marked or [line for line in lines if len(line.text) >= FULL_LINE and not line.links]
     total = sum(len(line.text) for line in article)
     held = {n: sum(len(line.text) for line in article if n in line.within) for n in boilerplate}
     titled = {n for line in lines if line.heading == "h1" and not marked for n in line.within}
-    named = {n for n in boilerplate if not total or held[n] < total and not (n in titled and 2 * held[n] >= total)}
+    named = {n for n in boilerplate if not total or held[n] < total and not (n in titled | articles and 2 * held[n] >= total)}
     return [line for line in lines if named.isdisjoint(line.within)]
 
 
@@ -191,7 +198,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return "\n\n".join(article_lines(without_boilerplate(parser.lines, parser.boilerplate), parser.boxes))
+    return "\n\n".join(article_lines(without_boilerplate(parser.lines, parser.boilerplate, parser.articles), parser.boxes))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +210,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Per row of ``pages`` (page_id, url, html): page_id, url, text, n_chars. NULL html gives an empty text."""
+    """Per row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
+
+    NULL or empty html gives an empty text. Repeated rows each give a row; other columns are ignored.
+    """
     return pages.select("page_id", "url", "html").mapInArrow(
         _extract, "page_id long, url string, text string, n_chars long")
 
