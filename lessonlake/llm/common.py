@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.session import shared_root
@@ -56,6 +56,17 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
 
 
+def with_others_aside(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, __others): other columns in a struct, where no name can clash with those of an operator."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("__none"), *others).alias("__others"))
+
+
+def others_back(columns: list[str]) -> list[Column]:
+    """The named columns again, from rows made by ``with_others_aside``."""
+    return [F.col(c) if c in ("doc_id", "text") else F.col(f"__others.`{c}`").alias(c) for c in columns]
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``kept`` (doc_id, text_hash) names, one row for each."""
     keys = {"__id": F.coalesce("doc_id", F.lit(0)), "__known": F.col("doc_id").isNotNull()}

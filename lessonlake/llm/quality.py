@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlake.llm.common import SPACES, Workspace, documents
+from lessonlake.llm.common import SPACES, Workspace, documents, others_back, with_others_aside
 from lessonlake.operators.joins import broadcast_if_small
 from lessonlake.sources import read_table
 
@@ -188,9 +188,10 @@ def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE, max_
     scores = mean_ratios(docs.select(row, "text"), ratios, max_broadcast)
     # Behind a generator, so that a filter on the verdict cannot copy the measures into its condition.
     own = [c for c in docs.columns if c not in (*MEASURES, "kept")]
-    once = measures(hashed(docs)).select(*own, row, F.inline(F.array(F.struct(*MEASURES[:-1]))))
+    once = measures(hashed(with_others_aside(docs))).select(
+        "doc_id", "text", "__others", row, F.inline(F.array(F.struct(*MEASURES[:-1]))))
     return once.join(scores, "row", "left").select(
-        *own, *MEASURES, (~F.col("base_failed") & (F.col("score") >= min_score)).alias("kept"))
+        *others_back(own), *MEASURES, (~F.col("base_failed") & (F.col("score") >= min_score)).alias("kept"))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lessonlake.llm.common import RollingHash, Workspace, documents, text_chunks
 
@@ -253,9 +254,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             (F.col("start") + F.col("end") + (LENGTH - 1)).alias("end"))).alias("__spans"))
     keyed = docs.select("*", keys[0].alias("__id"), keys[1].alias("__version")).join(
         spans, ["__id", "__version"], "left").drop("__id", "__version")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return keyed.mapInArrow(_remove(docs.columns),
-                            f"{schema}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    added = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return keyed.mapInArrow(_remove(docs.columns), StructType([*docs.schema, *added]))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
