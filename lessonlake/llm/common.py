@@ -1,9 +1,8 @@
-"""Shared pieces of the text operators: table access, stored intermediates, vectorised text hashing."""
+"""Shared pieces of the text operators: table access, vectorised text hashing."""
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,38 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlake.session import shared_root
 from lessonlake.sources import read_table
 
 # ASCII white space: the characters between words.
 SPACES = " \t\n\v\f\r"
 
 
-class Workspace:
-    """A fresh folder under the shared storage root for the intermediate tables of one run.
-
-    Written tables cut the lineage: a lost executor costs a re-read, not a recomputation
-    from the source. ``drop`` removes a table this workspace wrote and no later step reads.
-    """
-
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
-        self.root = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
-        self.written: set[str] = set()
-
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.root}/{name}"
-        df.write.parquet(path)
-        self.written.add(name)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def drop(self, name: str) -> None:
-        if name in self.written:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            self.written.discard(name)
-
-
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlake.llm.common import Workspace, documents, ids_and_texts
+from lessonlake.llm.common import documents, ids_and_texts
+from lessonlake.operators.workspace import Workspace
 
 HEAD = 32  # characters of the text in a splitter
 RUNS = ("doc_id long, text_hash long, text_sha256 string, size long, low long, high long, "

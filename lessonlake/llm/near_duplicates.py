@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lessonlake.llm.common import RollingHash, Workspace, documents, ids_and_texts, mix, text_chunks
-from lessonlake.llm.components import components
+from lessonlake.llm.common import RollingHash, documents, ids_and_texts, mix, text_chunks
+from lessonlake.operators.components import components
+from lessonlake.operators.workspace import Workspace
 
 WORDS = 5
 PERCENT = 75

@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlake.llm.common import SPACES, Workspace, documents, others_back, with_others_aside
+from lessonlake.llm.common import SPACES, documents, others_back, with_others_aside
+from lessonlake.operators.workspace import Workspace
 from lessonlake.operators.joins import broadcast_if_small
 from lessonlake.sources import read_table
 

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lessonlake.llm.common import RollingHash, Workspace, documents, text_chunks
+from lessonlake.llm.common import RollingHash, documents, text_chunks
+from lessonlake.operators.workspace import Workspace
 
 LENGTH = 200
 TRIGGER = 32
