@@ -39,6 +39,7 @@ BLOCK = 256  # sets compared with each other at once
 FRAGMENT = 8192  # shingles per fragment while overlaps are counted
 FREQUENT = 2_000  # rows of one shingle that are no longer gathered in one task
 MAX_FREQUENT = 1_000
+MARKS = 1 << 26  # bits that mark the documents whose text is read again: 8 MB
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -138,6 +139,24 @@ def _families(heads: DataFrame, nodes: DataFrame, fragment_end: int, workspace:
     return components(links.distinct(), workspace, name)
 
 
+def _marked(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose doc_id is not in ``chosen`` (standing).
+
+    Keeps texts that a join would drop anyway out of its shuffle. The marks are a table of
+    bitmaps of 8 MB at most, whatever the corpus; with very many chosen documents more of the
+    other texts pass, which costs time only.
+    """
+    def place(doc_id: str):
+        return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)) + 1
+
+    marks = chosen.groupBy(F.bitmap_bucket_number(place("standing")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("standing"))).alias("marks"))
+    bit = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(marks), F.bitmap_bucket_number(place("doc_id")) == F.col("bucket")).where(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def _member_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole shingle sets of the documents that stand for a node."""
     for batch in batches:
@@ -235,18 +254,23 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     heads = sketches.where("node is not null").select("node", "head")
     possible = _families(heads, nodes, FIRST_FRAGMENT, workspace, "possible")
     stored = workspace.store(nodes.join(possible, "node").select(F.col("doc_id").alias("standing"), "node"), "members")
-    standing = texts.join(stored, texts["doc_id"].eqNullSafe(stored["standing"])).select("node", "text")
+    ids = workspace.store(sketches.select("doc_id", "text_hash", "n_shingles", "node"), "ids")
+    for name in ("sketches", "possible-first", "possible-hubs"):
+        workspace.drop(name)
+    marked = _marked(texts.select("doc_id", "text"), stored)
+    standing = marked.join(stored, marked["doc_id"].eqNullSafe(stored["standing"])).select("node", "text")
     whole = workspace.store(standing.mapInArrow(_member_sets, "node long, shingles array<long>"), "whole-sets")
     # The other fragments, for those left: the same test on whole sets tells a shared passage from a near copy.
     families = _families(whole.select("node", F.col("shingles").alias("head")), nodes.withColumn("n_low", F.col("n_shingles")),
                          TOP - 1, workspace, "families")
     sizes = families.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
     sets = workspace.store(whole.join(families.join(sizes, "root").withColumnRenamed("root", "family"), "node"), "sets")
+    workspace.drop("whole-sets")
     linked = components(workspace.store(_links(sets, workspace), "links"), workspace, "linked")
     own = nodes.join(linked, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     smallest = own.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = workspace.store(own.join(smallest, "root").select("node", "component_id", "root"), "components")
-    return sketches.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left").select(
+    return ids.join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.col("root").alias("component"), "text_hash")
 
