@@ -43,10 +43,10 @@ def answer_graph(answers: DataFrame) -> DataFrame:
     def node(question: bool, key: str):
         return F.struct(F.lit(question).alias("question"), F.col(key).alias("id"), "dn")
 
+    learner, question = node(False, "userid"), node(True, "questionid")
     both = F.array(
-        F.struct(node(False, "userid").alias("node"), node(True, "questionid").alias("other"), "answers", F.col("right").alias("plus")),
-        F.struct(node(True, "questionid").alias("node"), node(False, "userid").alias("other"), "answers",
-                 (F.col("answers") - F.col("right")).alias("plus")))
+        F.struct(learner.alias("node"), question.alias("other"), "answers", F.col("right").alias("plus")),
+        F.struct(question.alias("node"), learner.alias("other"), "answers", (F.col("answers") - F.col("right")).alias("plus")))
     return pairs.select(F.inline(both))
 
 
@@ -93,8 +93,9 @@ def _newton_step(rated: DataFrame, slopes: DataFrame, workspace: Workspace, numb
         length = size / along
         before, size = size, max(0.0, size - 2 * length * mixed + length ** 2 * square)
         left = F.col("left") - length * F.col("image")
-        state = table.select("node", "value", "curvature", (F.col("step") + length * F.col("direction")).alias("step"),
-                             left.alias("left"), (left / F.col("curvature") + size / before * F.col("direction")).alias("direction"))
+        state = table.select(
+            "node", "value", "curvature", (F.col("step") + length * F.col("direction")).alias("step"), left.alias("left"),
+            (left / F.col("curvature") + size / before * F.col("direction")).alias("direction"))
     spread = state.agg(F.max("step") - F.min("step")).first()[0]
     scale = math.log1p(spread) / spread if spread else 1.0
     return state.select("node", (F.col("value") + scale * F.col("step")).alias("value"))
