@@ -5,7 +5,7 @@ from lessonlake.plans import reference_sql, sales
 from .compare import assert_same, duck, spark_rows
 
 QUERIES = ["sales_detail", "sales_detail_broadcast", "sales_detail_salted", "sales_detail_bucketed",
-           "course_sales_by_day"]
+           "course_sales_by_day", "sales_pay_rate_by_course"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
