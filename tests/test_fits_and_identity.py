@@ -55,6 +55,26 @@ def test_difficulty_with_one_sided_answers(spark):
     assert difficulty.fit_values(edges.limit(0), difficulty.Workspace(spark, "test-difficulty")).count() == 0
 
 
+def test_difficulty_search_stores_questions_only(spark, monkeypatch):
+    """Once the answers are packed, no step writes a row per answer or learner (made-up answers, many blocks)."""
+    answers = [(u, q, int((u * 7 + q * 3) % 11 > q), "ab"[u % 2]) for u in range(1, 301) for q in range(1, 9) if (u + q) % 3]
+    edges = difficulty.answer_graph(spark.createDataFrame(answers, "userid long, questionid long, question_answer int, dn string"))
+    stored, store = {}, difficulty.Workspace.store
+
+    def counted(workspace, df, name):
+        table = store(workspace, df, name)
+        stored[name] = table.count()
+        return table
+
+    monkeypatch.setattr(difficulty.Workspace, "store", counted)
+    monkeypatch.setattr(difficulty, "BLOCK_PAIRS", 100, raising=False)
+    values = difficulty.fit_values(edges, difficulty.Workspace(spark, "test-difficulty"))
+    found = {(r.node.id, r.node.dn): 1 / (1 + np.exp(-r.value)) for r in values.collect() if r.node.question}
+    assert found == pytest.approx(solve(answers), rel=0.01)
+    stored.pop("blocks", None)
+    assert max(stored.values()) <= len(found)
+
+
 def people(rows):
     """(uid, dn) -> (least account, number of accounts), by walking from account to account."""
     by_detail, details = {}, {}
