@@ -109,21 +109,21 @@ class Warehouse:
 
     # Other layers -----------------------------------------------------------------------
 
-    def write_day(self, df: DataFrame, table: str, dt: str) -> DataFrame:
+    def write_day(self, df: DataFrame, table: str, dt: str, rebalance: bool = True) -> DataFrame:
         """Replace the whole day ``dt`` of ``table`` with ``df``; return the day read back.
 
         A tenant that a rerun no longer has rows for disappears, also when nothing is left.
         """
-        overwrite_day(df, self.table_path(table), dt)
+        overwrite_day(df, self.table_path(table), dt, rebalance=rebalance)
         return self.read(table, df.schema).where(F.col("dt") == dt)
 
-    def day(self, table: str, dt: str, state: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def day(self, table: str, dt: str, state: str, build: Callable[[], DataFrame], rebalance: bool = True) -> DataFrame:
         """Day ``dt`` of ``table``, built and written unless it was already made from inputs in this ``state``."""
         mark = LoadMark(self.spark, day_folder(self.spark, self.table_path(table), dt), state)
         if mark.exists():
             return self.read(table, StructType.fromJson(json.loads(mark.note()))).where(F.col("dt") == dt)
         df = build()
-        written = self.write_day(df, table, dt)
+        written = self.write_day(df, table, dt, rebalance)
         mark.set(df.schema.json())
         return written
 
@@ -297,7 +297,7 @@ def quiz_wide_daily(spark: SparkSession, root: str, dt: str | None = None) -> Da
 
 def _quiz_wide_day(wh: Warehouse, dt: str) -> DataFrame:
     return wh.day("dws_user_paper_detail", dt, wh.state(QUIZ_TABLES, dt, dt),
-                  lambda: quizzes.build_user_paper_detail(wh.spark, wh, dt))
+                  lambda: quizzes.build_user_paper_detail(wh.spark, wh, dt, spread=True), rebalance=False)
 
 
 QUIZ_REPORTS = {"ads_paper_avgtimeandscore": quizzes.paper_avg_score_time,

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lessonlake.operators.writes import overwrite_day
 from lessonlake.plans import ingest, members, quizzes, sales, warehouse
 from lessonlake.plans.specs import SPECS
 from lessonlake.plans.warehouse import Warehouse
@@ -127,3 +128,18 @@ def test_an_empty_day_keeps_its_text(spark, raw, tmp_path):
     day = wh.detail("course_shopping_cart")
     for dt in ("", "2023/06"):
         assert wh.write_day(day, "some_table", dt).count() == 1
+
+
+def test_a_tenants_day_is_shared_among_tasks(spark, raw, tmp_path):
+    for name in ("quiz_answer_log", "dim_log"):
+        root = raw(name)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small parts stay apart
+    try:
+        wide = warehouse.quiz_wide_daily(spark, root)
+        overwrite_day(spark.range(1000).selectExpr("id", "'20230601' dt", "'webA' dn").coalesce(1), str(tmp_path / "one"), "20230601")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = spark_rows(quizzes.user_paper_detail(spark, root))
+    assert expected and spark_rows(wide) == expected
+    for written in (wide.where("dn = 'webA'"), spark.read.parquet(str(tmp_path / "one"))):
+        assert written.select(F.input_file_name()).distinct().count() > 1
