@@ -143,3 +143,19 @@ def test_a_tenants_day_is_shared_among_tasks(spark, raw, tmp_path):
     assert expected and spark_rows(wide) == expected
     for written in (wide.where("dn = 'webA'"), spark.read.parquet(str(tmp_path / "one"))):
         assert written.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_answers_move_before_they_are_widened(spark, sf_small, monkeypatch):
+    """A dimension too large to broadcast is joined first, while the answers are narrow."""
+    dt, expected = quizzes.quiz_day(spark, sf_small), spark_rows(quizzes.user_paper_detail(spark, sf_small))
+    monkeypatch.setattr(quizzes, "broadcast_all_if_small",
+                        lambda frames: {name: df if name == "question" else F.broadcast(df) for name, df in frames.items()})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = quizzes.build_user_paper_detail(spark, sf_small, dt)
+        plan = wide._jdf.queryExecution().sparkPlan().toString()
+        assert expected and spark_rows(wide) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line.strip(" :+-") for line in plan.splitlines() if "Join" in line]
+    assert [join.split()[0] for join in joins[:5]] == ["BroadcastHashJoin"] * 4 + ["SortMergeJoin"]
