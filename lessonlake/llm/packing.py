@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlake.llm.common import documents, text_chunks, tokenizer_file
-from lessonlake.llm.word_ids import text_encoder
+from lessonlake.llm.word_ids import TEXT_AT_ONCE, text_encoder
 from lessonlake.operators.workspace import Workspace
 
 CAPACITY = 2048
@@ -39,7 +39,7 @@ def _cutter(model, capacity: int) -> Callable:
         types = [pa.int64(), pa.int32(), *[pa.int64()] * 5]
         for batch in batches:
             doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-            for first, end, _, _ in text_chunks(texts):
+            for first, end, _, _ in text_chunks(texts, TEXT_AT_ONCE):
                 rows = []
                 some = [text or "" for text in texts[first:end].to_pylist()]
                 for doc_id, ids in zip(doc_ids[first:end], encode(some)):
@@ -50,6 +50,7 @@ def _cutter(model, capacity: int) -> Callable:
                         rows.append((doc_id, piece, at // 4, length, zlib.crc32(own), part, seen[length]))
                         seen[length] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
     return run
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.llm.common import documents, text_chunks, tokenizer_file
-from lessonlake.llm.word_ids import text_encoder
+from lessonlake.llm.word_ids import TEXT_AT_ONCE, text_encoder
 from lessonlake.operators.workspace import Workspace
 
 LIMIT = 2048
@@ -45,7 +45,7 @@ def _counts(suffix: str, model) -> Callable:
         count = counter(suffix, model.value)
         for batch in batches:
             texts, found = batch.column("text"), []
-            for first, end, _, _ in text_chunks(texts):
+            for first, end, _, _ in text_chunks(texts, TEXT_AT_ONCE):
                 found += count(texts[first:end].to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("content"), pa.array(found, pa.int64())],
                                              ["content", "n_tokens"])

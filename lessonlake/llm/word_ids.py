@@ -7,8 +7,11 @@ import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-WORDS_KEPT = 1_000_000  # words whose ids a Python worker remembers
+WORDS_KEPT = 1_000_000  # words whose ids a Python worker remembers, about 50 MB
+TEXT_AT_ONCE = 1 << 22  # bytes of text whose words are looked up together
 WORDS_AT_ONCE = 256  # new words that the library encodes as one text
 MARK = "\x01"  # between them
 
@@ -17,36 +20,43 @@ class WordIds:
     """Ids of whole texts for a tokenizer that drops white space and never joins words across it.
 
     Each word is encoded by the library once and then looked up. New words are encoded in
-    groups with a mark between them, whose id shows where each word ends.
+    groups with a mark after each, whose id shows where the word ends. Known words and their
+    ids are two Arrow arrays, which take a fraction of the memory of Python strings.
     """
 
     def __init__(self, encode: Callable[[list[str]], list]):
         self.encode = encode
         self.mark = encode([MARK])[0].ids[0]
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        marked = [word for word in words if MARK in word]
-        plain = [word for word in words if MARK not in word] if marked else words
-        for word, encoded in zip(marked, self.encode(marked)):
-            self.known[word] = np.asarray(encoded.ids, "<u4").tobytes()
-        groups = [plain[k:k + WORDS_AT_ONCE] for k in range(0, len(plain), WORDS_AT_ONCE)]
-        for group, encoded in zip(groups, self.encode([f" {MARK} ".join(group) for group in groups])):
-            ids = np.asarray(encoded.ids, "<u4")
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(group, [*(4 * np.flatnonzero(ids == self.mark)).tolist(), len(raw)]):
-                self.known[word] = raw[start:end]
-                start = end + 4
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+
+    def _ids_of(self, words: list[str]) -> pa.Array:
+        if any(MARK in word for word in words):
+            return pa.array([np.asarray(x.ids, "<u4").tobytes() for x in self.encode(words)], pa.large_binary())
+        groups = [f" {MARK} ".join([*words[k:k + WORDS_AT_ONCE], ""]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        ids = np.concatenate([np.empty(0, "<u4"), *(np.asarray(x.ids, "<u4") for x in self.encode(groups))])
+        ends = np.flatnonzero(ids == self.mark)
+        offsets = np.concatenate([[0], 4 * (ends - np.arange(len(ends)))]).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(words),
+                                     [None, pa.py_buffer(offsets), pa.py_buffer(ids[ids != self.mark])])
 
     def of(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = list(set().union(*split))
-        self._learn(new)
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+        """Little-endian 32-bit ids of each text; each different word is looked up once for all ``texts``."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        placed = split.flatten().dictionary_encode()
+        found = pc.index_in(placed.dictionary, value_set=self.words)
+        new = placed.dictionary.filter(found.is_null())
+        if len(self.words) + len(new) > WORDS_KEPT:  # keep those in use
+            self.words, self.ids = (x.take(found.drop_null()) for x in (self.words, self.ids))
+            found = pc.index_in(placed.dictionary, value_set=self.words)
+        known = found.is_valid().to_numpy(zero_copy_only=False)
+        rows = np.where(known, found.fill_null(0).to_numpy(), len(self.words) + np.cumsum(~known) - 1)
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, self._ids_of(new.to_pylist())])
+        ids = self.ids.take(pa.array(rows)).take(placed.indices)
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())]).astype(np.int64)
+        edges = np.frombuffer(ids.buffers()[1], np.int64)[starts].tolist() if len(ids) else []
+        return (ids.buffers()[2][first:end].to_pybytes() for first, end in zip(edges[:-1], edges[1:]))
 
 
 @functools.lru_cache(maxsize=1)

@@ -41,6 +41,22 @@ def test_many_words_are_forgotten_and_learnt_again(monkeypatch):
         assert np.frombuffer(next(iter(encode([text]))), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_in_use_are_not_learnt_again(monkeypatch):
+    monkeypatch.setattr(word_ids, "WORDS_KEPT", 50)
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    learnt = []
+
+    def encode(texts):
+        learnt.extend(texts)
+        return library.encode_batch(texts, add_special_tokens=False)
+
+    words = word_ids.WordIds(encode)
+    for start in range(0, 400, 40):
+        text = "river " + " ".join(f"word{k}" for k in range(start, start + 40))
+        assert np.frombuffer(next(words.of([text])), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert " ".join(learnt).split().count("river") == 1
+
+
 def test_white_space_in_a_special_string_needs_whole_texts():
     with open(tokenizer_file("word_bpe_49k.json")) as file:
         model = json.load(file)
