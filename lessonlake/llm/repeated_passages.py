@@ -36,6 +36,8 @@ TRIGGER = 32
 BUCKET = 6_000  # phrases whose suffixes are sorted together, about
 # Phrases of one trigger from which its strings are compared by hash over many tasks.
 MANY = 2_000
+CHUNK = 1 << 21  # bytes of such phrases that are hashed at once, about
+SLICE = 1 << 20  # strings compared in one of those tasks, about
 
 PARSE = "id long, version long, start int, count int, trigger long, phrase long, periodic boolean"
 
@@ -130,15 +132,19 @@ def suffix_ranks(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return ranks
 
 
-def _shared_strings(phrases: pd.DataFrame) -> pd.DataFrame:
-    """Runs of starts (first, end) whose strings occur twice or more among ``phrases``."""
-    sizes = phrases["content"].map(len).to_numpy()
-    ranks = suffix_ranks(np.frombuffer(b"".join(phrases["content"]), np.uint8))
-    begin = np.cumsum(sizes) - sizes
+def _places(sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Phrase number, place in it and place in the joined bytes of every string, for phrases of ``sizes`` bytes."""
     counts = sizes - LENGTH + 1
     row = np.repeat(np.arange(len(sizes)), counts)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    own = ranks[begin[row] + place].astype(np.int64)
+    return row, place, (np.cumsum(sizes) - sizes)[row] + place
+
+
+def _shared_strings(phrases: pd.DataFrame) -> pd.DataFrame:
+    """Runs of starts (first, end) whose strings occur twice or more among ``phrases``."""
+    ranks = suffix_ranks(np.frombuffer(b"".join(phrases["content"]), np.uint8))
+    row, place, at = _places(phrases["content"].map(len).to_numpy())
+    own = ranks[at].astype(np.int64)
     row, place = (x[np.bincount(own)[own] > 1] for x in (row, place))
     return _runs(phrases["trigger"].to_numpy()[row], phrases["phrase"].to_numpy()[row], row, place)
 
@@ -151,18 +157,50 @@ def _runs(trigger: np.ndarray, phrase: np.ndarray, row: np.ndarray, place: np.nd
     return pd.DataFrame({"trigger": trigger[new], "phrase": phrase[new], "first": place[new], "end": place[last] + 1})
 
 
-def _string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of each phrase by hash, for triggers with too many phrases for one task."""
-    for batch in batches:
-        for trigger, phrase, content in zip(*(batch.column(n).to_pylist() for n in ("trigger", "phrase", "content"))):
-            strings = RollingHash(np.frombuffer(content, np.uint8)).windows(LENGTH).view(np.int64)
-            count = len(strings)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(count, trigger)), pa.array(np.full(count, phrase)), pa.array(np.arange(count)),
-                 pa.array(strings)], ["trigger", "phrase", "first", "string"])
+SLICES = "slice int, trigger array<long>, phrase array<long>, first array<long>, end array<long>, string array<long>"
+
+
+def _slice_strings(slices: int) -> Callable:
+    """Strings of phrases by hash, for triggers with too many phrases for one task.
+
+    A chunk of phrases gives one row without a slice, the runs of starts whose strings it has
+    twice or more, and one row per slice of the hashes. There every different string stands
+    once, so a passage that very many phrases have does not fill the task of its slice.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array([len(x.as_buffer()) for x in batch.column("content")], np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK, prepend=-1))
+            for first, end in zip(cuts, [*cuts[1:], len(sizes)]):
+                trigger, phrase = (batch.column(n).to_numpy()[first:end] for n in ("trigger", "phrase"))
+                data = np.frombuffer(b"".join(batch.column("content")[first:end].to_pylist()), np.uint8)
+                row, place, at = _places(sizes[first:end])
+                strings, one, own, counts = np.unique(RollingHash(data).windows(LENGTH)[at], return_index=True,
+                                                      return_inverse=True, return_counts=True)
+                again = counts[own] > 1
+                runs = _runs(trigger[row[again]], phrase[row[again]], row[again], place[again])
+                rows = [(None, *(runs[c].to_numpy() for c in runs), np.empty(0, np.int64))]
+                part = (strings % np.uint64(slices)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                    here = one[own]
+                    rows.append((int(part[own[0]]), trigger[row[here]], phrase[row[here]], place[here], place[here] + 1,
+                                 strings[own].view(np.int64)))
+                numbers, *lists = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers, pa.int32()), *(pa.array(x, pa.list_(pa.int64())) for x in lists)],
+                    ["slice", "trigger", "phrase", "first", "end", "string"])
+    return run
+
+
+def _shared_in_slice(rows: pd.DataFrame) -> pd.DataFrame:
+    """Starts whose strings more than one row of a slice has."""
+    strings = np.concatenate(list(rows["string"]))
+    _, own, counts = np.unique(strings, return_inverse=True, return_counts=True)
+    return pd.DataFrame({c: np.concatenate(list(rows[c]))[counts[own] > 1] for c in ("trigger", "phrase", "first", "end")})
 
 
-def _shared_between_phrases(spelled: DataFrame) -> DataFrame:
+def _shared_between_phrases(spelled: DataFrame, workspace: Workspace) -> DataFrame:
     """(trigger, phrase, first, end): runs of starts whose strings other phrases have too."""
     marks = "trigger long, phrase long, first long, end long"
     few = spelled.where(F.col("variants") <= MANY)
@@ -170,16 +208,17 @@ def _shared_between_phrases(spelled: DataFrame) -> DataFrame:
     sorted_marks = few.groupBy(F.pmod(F.xxhash64("trigger"), F.lit(buckets)).alias("bucket")).applyInPandas(
         _shared_strings, marks)
     many = spelled.where(F.col("variants") > MANY)
-    if many.isEmpty():
+    size = many.agg(F.sum(F.octet_length("content") - (LENGTH - 1))).first()[0]
+    if size is None:
         return sorted_marks
-    strings = many.select("trigger", "phrase", "content").mapInArrow(
-        _string_hashes, "trigger long, phrase long, first long, string long")
-    # Equal strings become neighbours; starts that follow each other in a phrase then form one run.
-    equal = F.count(F.lit(1)).over(Window.partitionBy("trigger", "string"))
+    strings = workspace.store(many.select("trigger", "phrase", "content").mapInArrow(
+        _slice_strings(size // SLICE + 1), SLICES), "strings")
+    in_chunks = strings.where("slice is null").select(F.inline(F.arrays_zip("trigger", "phrase", "first", "end")))
+    between = strings.where("slice is not null").groupBy("slice").applyInPandas(_shared_in_slice, marks)
+    # Starts that follow each other in a phrase form one run, whatever slices their strings are in.
     run = F.col("first") - F.row_number().over(Window.partitionBy("trigger", "phrase").orderBy("first"))
-    return sorted_marks.union(
-        strings.withColumn("equal", equal).where("equal > 1").withColumn("run", run).groupBy("trigger", "phrase", "run").agg(
-            F.min("first").alias("first"), (F.max("first") + 1).alias("end")).drop("run"))
+    return sorted_marks.union(in_chunks).union(between.withColumn("run", run).groupBy("trigger", "phrase", "run").agg(
+        F.min("first").alias("first"), F.max("end").alias("end")).drop("run"))
 
 
 # Removal -------------------------------------------------------------------------------------
@@ -248,7 +287,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = workspace.store(
         entries.where("n > 1").select("trigger", "phrase", F.lit(0).cast("long").alias("first"),
                                       F.col("count").cast("long").alias("end"))
-        .union(_shared_between_phrases(spelled).join(once, ["trigger", "phrase"])), "marks")
+        .union(_shared_between_phrases(spelled, workspace).join(once, ["trigger", "phrase"])), "marks")
     spans = candidates.join(marks, ["trigger", "phrase"]).groupBy(
         F.col("id").alias("__id"), F.col("version").alias("__version")).agg(F.collect_list(F.struct(
             (F.col("start") + F.col("first")).alias("first"),

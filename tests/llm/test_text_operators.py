@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lessonlake.llm import (exact_duplicates, near_duplicates, packing, page_text, quality, repeated_passages,
@@ -138,6 +139,20 @@ def test_repeated_passages(docs, monkeypatch, many):
     assert rows_of(result, "doc_id", "n_bytes", "n_removed", "kept_sha256") == sorted(expected, key=repr)
 
 
+def test_common_passage_is_compared_once_per_chunk():
+    """A passage that very many phrases have must not send each of its copies to the same task."""
+    random.seed(4)
+    common = random.randbytes(300)
+    phrases = [random.randbytes(29) + bytes([i]) + common for i in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array([7] * 200), pa.array(range(200)), pa.array(phrases, pa.binary())],
+                                       ["trigger", "phrase", "content"])
+    rows = pa.Table.from_batches(repeated_passages._slice_strings(3)([batch])).to_pylist()
+    strings = [s for r in rows if r["slice"] is not None for s in r["string"]]
+    assert len(strings) == len({p[k:k + 200] for p in phrases for k in range(131)})
+    known, = [r for r in rows if r["slice"] is None]
+    assert sorted(zip(known["phrase"], known["first"], known["end"])) == [(i, 30, 131) for i in range(200)]
+
+
 def test_packing(docs):
     from tokenizers import Tokenizer
     path = tokenizer_file("word_bpe_49k.json")
