@@ -4,7 +4,8 @@ Documents are gathered into shards of bounded size. Each shard holds its words a
 lists its phrases with a Burrows-Wheeler index that grows phrases on either side. Counts are
 summed across shards, in two steps: pairs of words first, then longer phrases, which can only
 be frequent where every pair in them is. What is frequent is always decided on the sums, so
-nothing depends on how documents fall into shards.
+nothing depends on how documents fall into shards. Phrases travel sorted and compressed, many in
+a row, because most of them turn out to be rare.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lessonlake.llm.common import documents
+from lessonlake.llm.common import documents, mix
 from lessonlake.operators.workspace import Workspace
 
 MIN_COUNT = 100
@@ -34,12 +35,12 @@ SHARDS = "shard long, ids binary, lang string, word string, number int, n long"
 
 
 def _packed(ids: np.ndarray) -> bytes:
-    """Word numbers, compressed; their first bytes come first, then their second ones, and so on."""
-    return zstandard.compress(ids.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    """Whole numbers, compressed; their first bytes come first, then their second ones, and so on."""
+    return zstandard.compress(ids.view(np.uint8).reshape(-1, ids.itemsize).T.tobytes())
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+def _unpacked(data: bytes, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 class _Numbers(dict):
@@ -60,7 +61,7 @@ def _shard_rows(parts: list[np.ndarray], names: list[tuple[str, bytes]]) -> Iter
     shard, ids = uuid.uuid4().int >> 65, np.concatenate(parts)
     types = [pa.int64(), pa.binary(), pa.string(), pa.string(), pa.int32(), pa.int64()]
     columns = ["shard", "ids", "lang", "word", "number", "n"]
-    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip([shard, _packed(ids), None, None, None, None], types)],
+    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip([shard, _packed(ids.astype(np.int32)), None, None, None, None], types)],
                                      columns)
     counts = np.bincount(ids, minlength=len(names) + 1)[1:]
     for first in range(0, len(names), 100_000):
@@ -162,40 +163,101 @@ def _one_sequence(shard: pa.Table) -> np.ndarray:
     return _unpacked(shard.column("ids")[0].as_py())
 
 
-def _pairs(shard: pa.Table, known: pa.Table) -> pa.Table:
-    """Pairs of frequent words in one shard, by number in the shard and by their ids."""
-    words, numbers = _one_sequence(shard), known.column("number").to_numpy()
-    ids = np.zeros(int(words.max()) + 1, np.int64)
-    ids[numbers] = known.column("id").to_numpy()
-    frequent = np.zeros(len(ids), bool)
-    frequent[numbers] = True
-    pairs, counts = next(list_phrases(np.where(frequent[words], words, 0), 2))
-    return pa.table({"shard": np.full(len(pairs), shard.column("shard")[0].as_py()),
-                     "first": pa.array(pairs[:, 0], pa.int32()), "second": pa.array(pairs[:, 1], pa.int32()),
-                     "a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]], "n": pa.array(counts, pa.int32())})
+def _dealt(shard: pa.Table, phrases: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
+    """Phrases of one size and their counts in a shard, packed in one row for each part of all phrases."""
+    hashes = np.zeros(len(phrases), np.uint64)
+    for words in phrases.T:
+        hashes = mix(hashes + words.astype(np.uint64) + np.uint64(1))
+    part = (hashes % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((*phrases.T[::-1], part))
+    part, phrases, counts = part[order], phrases[order], counts[order].astype(np.int32)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    ranges = list(zip(first, [*first[1:], len(part)]))
+    return pa.table({"part": part[first], "shard": np.full(len(first), shard.column("shard")[0].as_py()),
+                     "size": np.full(len(first), phrases.shape[1], np.int32),
+                     "phrases": pa.array([_packed(phrases[a:b].T.ravel()) for a, b in ranges], pa.binary()),
+                     "counts": pa.array([_packed(counts[a:b]) for a, b in ranges], pa.binary())})
 
 
-def _longer(longest: int) -> Callable:
-    def run(shard: pa.Table, pairs: pa.Table) -> pa.Table:
+DEALT = "part int, shard long, size int, phrases binary, counts binary"
+
+
+def _phrases_in(data: bytes, size: int) -> np.ndarray:
+    return _unpacked(data, np.int64).reshape(size, -1).T
+
+
+def _summed(min_count: int) -> Callable:
+    """Sums one part of all phrases over the shards.
+
+    Returns a row (words, n) for each frequent phrase, and for each shard a row (of, pairs) with
+    those of its pairs that are frequent.
+    """
+    def run(part: pa.Table) -> pa.Table:
+        words, sums, shards, pairs = [], [], [], []
+        sizes = part.column("size").to_numpy()
+        for size in np.unique(sizes):
+            rows = part.filter(pa.array(sizes == size))
+            own = [_phrases_in(x.as_py(), size) for x in rows.column("phrases")]
+            phrases = np.concatenate(own)
+            counts = np.concatenate([_unpacked(x.as_py()) for x in rows.column("counts")])
+            order = np.lexsort(phrases.T)
+            new = np.zeros(len(order), bool)
+            new[0] = True
+            for column in phrases.T:
+                new[1:] |= np.diff(column[order]) != 0
+            first = np.flatnonzero(new)
+            n = np.add.reduceat(counts[order], first, dtype=np.int64)
+            frequent = n >= min_count
+            words += phrases[order[first[frequent]]].tolist()
+            sums += n[frequent].tolist()
+            if size == 2:
+                kept = np.empty(len(order), bool)
+                kept[order] = np.repeat(frequent, np.diff(np.r_[first, len(order)]))
+                shards += rows.column("shard").to_pylist()
+                pairs += [_packed(x[k].T.ravel()) for x, k in zip(own, np.split(kept, np.cumsum([len(x) for x in own])[:-1]))]
+        return pa.table({"words": pa.array(words + [None] * len(pairs), pa.list_(pa.int64())),
+                         "n": pa.array(sums + [None] * len(pairs), pa.int64()),
+                         "of": pa.array([None] * len(words) + shards, pa.int64()),
+                         "pairs": pa.array([None] * len(words) + pairs, pa.binary())})
+    return run
+
+
+SUMMED = "words array<long>, n long, of long, pairs binary"
+
+
+def _pairs(parts: int) -> Callable:
+    def run(shard: pa.Table, known: pa.Table) -> pa.Table:
+        """Pairs of frequent words in one shard, by the ids of the words."""
+        words, numbers = _one_sequence(shard), known.column("number").to_numpy()
+        ids = np.zeros(int(words.max()) + 1, np.int64)
+        ids[numbers] = known.column("id").to_numpy()
+        frequent = np.zeros(len(ids), bool)
+        frequent[numbers] = True
+        pairs, counts = next(list_phrases(np.where(frequent[words], words, 0), 2))
+        return _dealt(shard, ids[pairs], counts, parts)
+    return run
+
+
+def _longer(longest: int, parts: int) -> Callable:
+    def run(shard: pa.Table, known: pa.Table) -> pa.Table:
         """Phrases of three words or more of one shard in which every pair is frequent."""
         words = _one_sequence(shard).astype(np.int64)
-        first, second = (pairs.column(c).to_numpy().astype(np.int64) for c in ("first", "second"))
+        named = known.filter(known.column("number").is_valid())
+        numbers, named = named.column("number").to_numpy(), named.column("id").to_numpy()
         ids, factor = np.zeros(int(words.max()) + 1, np.int64), int(words.max()) + 1
-        ids[first], ids[second] = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
+        ids[numbers] = named
+        order = np.argsort(named)
+        pairs = np.concatenate([np.empty((0, 2), np.int64), *(
+            _phrases_in(x, 2) for x in known.column("pairs").drop_null().to_pylist())])
+        first, second = numbers[order][np.searchsorted(named[order], pairs)].astype(np.int64).T
         linked = np.r_[np.isin(words[:-1] * factor + words[1:], first * factor + second), False]
         used = linked | np.r_[False, linked[:-1]]
         # Keep linked words only, with a 0 after each one whose successor is not linked to it.
         kept = np.column_stack([words, np.zeros_like(words)])[np.column_stack([used, used & ~linked])]
         _, kept = np.unique(np.r_[0, kept], return_inverse=True)
         numbers = np.unique(np.r_[0, words[used]])
-        flat, sizes, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for phrases, n in list_phrases(kept, longest):
-            if phrases.shape[1] > 2:
-                flat.append(ids[numbers[phrases]].ravel())
-                sizes.append(np.full(len(n), phrases.shape[1]))
-                counts.append(n)
-        offsets = np.r_[0, np.cumsum(np.concatenate(sizes))].astype(np.int32)
-        return pa.table({"words": pa.ListArray.from_arrays(offsets, np.concatenate(flat)), "n": np.concatenate(counts)})
+        return pa.concat_tables([_dealt(shard, ids[numbers[phrases]], n, parts)
+                                 for phrases, n in list_phrases(kept, longest) if phrases.shape[1] > 2])
     return run
 
 
@@ -225,16 +287,16 @@ def find_collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int
         F.col("shard").alias("of"), "number", "lang", "word", F.sum("n").over(same).alias("total"), F.min("row").over(same).alias("id"))
         .where(F.col("total") >= min_count), "words")
     words = known.select("lang", "word", "id", F.col("total").alias("n")).distinct()
-    local = sequences.groupBy("shard").cogroup(known.select("of", "number", "id").groupBy("of")).applyInArrow(
-        _pairs, "shard long, first int, second int, a long, b long, n int")
-    # The same for pairs of frequent words.
-    pairs = workspace.store(local.withColumn("total", F.sum("n").over(Window.partitionBy("a", "b")))
-                            .where(F.col("total") >= min_count).drop("n"), "pairs")
-    frequent = pairs.select(F.array("a", "b").alias("words"), F.col("total").alias("n")).distinct()
+    parts = max(1, 2 * sequences.count())  # each of them has about half as many phrases as a shard
+    named = known.select("of", "number", "id")
+    local = sequences.groupBy("shard").cogroup(named.groupBy("of")).applyInArrow(_pairs(parts), DEALT)
+    pairs = workspace.store(local.groupBy("part").applyInArrow(_summed(min_count), SUMMED), "pairs")
+    frequent = pairs.where("words is not null").select("words", "n")
     if longest > 2:
-        longer = sequences.groupBy("shard").cogroup(pairs.withColumnRenamed("shard", "of").groupBy("of")).applyInArrow(
-            _longer(longest), "words array<long>, n long")
-        frequent = frequent.union(longer.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+        told = named.withColumn("pairs", F.lit(None).cast("binary")).unionByName(
+            pairs.where("of is not null").select("of", "pairs"), allowMissingColumns=True)
+        longer = sequences.groupBy("shard").cogroup(told.groupBy("of")).applyInArrow(_longer(longest, parts), DEALT)
+        frequent = frequent.union(longer.groupBy("part").applyInArrow(_summed(min_count), SUMMED).select("words", "n"))
     frequent = workspace.store(frequent, "frequent")
     result = workspace.store(_scored(frequent, words, totals), "collocations")
     for name in ("shards", "words", "pairs", "frequent"):

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from lessonlake.llm import phrases
@@ -62,3 +64,18 @@ def test_index_lists_every_phrase():
     for size, (found, counts) in enumerate(phrases.list_phrases(words, 6), 2):
         runs = (tuple(words[i:i + size].tolist()) for i in range(len(words) - size + 1))
         assert {tuple(p): n for p, n in zip(found.tolist(), counts.tolist())} == Counter(r for r in runs if 0 not in r)
+
+
+def test_rare_phrases_do_not_become_rows():
+    """A shard sends its phrases in one row per part, and is told only which of its pairs are frequent."""
+    phrase_ids = np.array([(i, i + 1) for i in range(1000)] + [(7, 2**40)])
+    counts = np.r_[np.ones(1000, np.int64), 5]
+    dealt = [phrases._dealt(pa.table({"shard": [shard]}), phrase_ids, counts, 4) for shard in (11, 12)]
+    assert [len(rows) for rows in dealt] == [4, 4]
+    found = []
+    for part in range(4):
+        rows = pa.concat_tables(dealt).filter(pc.field("part") == part)
+        found += phrases._summed(10)(rows).to_pylist()
+    assert [(r["words"], r["n"]) for r in found if r["words"]] == [([7, 2**40], 10)]
+    told = [(r["of"], *phrases._phrases_in(r["pairs"], 2).tolist()) for r in found if r["of"]]
+    assert sorted(t for t in told if len(t) > 1) == [(11, [7, 2**40]), (12, [7, 2**40])]
