@@ -14,6 +14,7 @@ import pytest
 from lessonlake.llm import (exact_duplicates, near_duplicates, packing, page_text, quality, repeated_passages,
                             token_counts, token_ids, toxicity, web_archive)
 from lessonlake.llm.common import keep_rows, tokenizer_file
+from lessonlake.operators.workspace import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -85,6 +86,23 @@ def test_quality_tells_noise_apart_in_a_large_vocabulary(spark, monkeypatch, max
     assert sorted(r["doc_id"] for r in judged.where("kept").collect()) == sorted(i for i, _ in clean + clean[:1])
 
 
+@pytest.mark.parametrize("total", [10**5, 10**10])
+def test_packed_ngram_counts_are_exact(spark, total):
+    """Made-up words, a few of them common and most of them rare; all n-grams but the common ones are packed."""
+    random.seed(5)
+    texts = [" ".join(random.choice(["the", "of", f"w{random.randrange(3000)}"]) for _ in range(100)) for _ in range(500)]
+    docs = spark.createDataFrame([(t, 1 if i % 3 else None) for i, t in enumerate(texts)], "text string, trusted int")
+    counts = quality._counts(docs, total, Workspace(spark, "counts"))
+    words = [(w, i % 3 > 0) for i, t in enumerate(texts) for w in zip(t.split(), [*t.split()[1:], None])]
+    wanted = Counter()
+    for (word, after), good in words:
+        wanted.update({(word, good): 1, ((word, after), good): 1})
+    grams = {gram for gram, _ in wanted}
+    assert sorted((r["all"], r["good"]) for r in counts.collect()) == sorted(
+        (wanted[g, True] + wanted[g, False], wanted[g, True]) for g in grams)
+    assert "collect_list" in counts._jdf.queryExecution().toString()
+
+
 def test_every_good_label_is_trusted(spark):
     labels = spark.range(50_000).selectExpr("id as doc_id", "int(id % 10 > 0) as quality")
     assert quality.trusted_ids(labels.union(labels)).count() == 45_000
