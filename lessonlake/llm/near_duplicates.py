@@ -39,7 +39,9 @@ BLOCK = 256  # sets compared with each other at once
 FRAGMENT = 8192  # shingles per fragment while overlaps are counted
 FREQUENT = 2_000  # rows of one shingle that are no longer gathered in one task
 MAX_FREQUENT = 1_000
-MARKS = 1 << 26  # bits that mark the documents whose text is read again: 8 MB
+MARKS = 1 << 26  # bits that mark the rows that a join keeps: 8 MB
+PLACE_BITS = 51  # bits of a shingle in its place; the 12 above them are its level
+OFTEN, LATE = (1 << 12) - 2, (1 << 12) - 1  # levels of frequent shingles, and of those beyond the fragment
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -104,7 +106,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_shingles(heads: DataFrame, fragment_end: int) -> DataFrame:
-    """(node, shared): the shingles of each node's head that other nodes have too, as (late, frequency, shingle)."""
+    """(node, shared): places in the order, rarest first, of the shingles of each node's head that other nodes have too.
+
+    A place is one number: the level (frequency, OFTEN or LATE), then bits of the shingle. It
+    travels in a third of the bytes that the parts would take.
+    """
     rows = heads.select("node", F.explode("head").alias("shingle"))
     top = rows.agg(F.expr(f"approx_top_k(shingle, {MAX_FREQUENT}, {20 * MAX_FREQUENT})").alias("top")).select(
         F.explode("top").alias("t")).where(F.col("t.count") >= FREQUENT)
@@ -114,10 +120,9 @@ def _shared_shingles(heads: DataFrame, fragment_end: int) -> DataFrame:
         "node", "shingle", F.count(F.lit(1)).over(same).alias("frequency"),
         (F.min("node").over(same) != F.max("node").over(same)).alias("shared")).where("shared").drop("shared")
     often = rows.where(frequent).select("node", "shingle", F.lit(TOP - 1).alias("frequency"))
-    late = F.col("shingle") >= fragment_end  # ordered by number there, because not everyone reports them
-    return often.union(others).groupBy("node").agg(
-        F.collect_set(F.struct(late.alias("late"), F.when(late, F.lit(0)).otherwise(F.col("frequency")).alias("frequency"),
-                               F.col("shingle"))).alias("shared"))
+    level = F.when(F.col("shingle") >= fragment_end, LATE).otherwise(F.least("frequency", F.lit(OFTEN)))
+    place = F.shiftleft(level.cast("long"), PLACE_BITS) + F.col("shingle").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return often.union(others).groupBy("node").agg(F.collect_set(place).alias("shared"))
 
 
 def _families(heads: DataFrame, nodes: DataFrame, fragment_end: int, workspace: Workspace, name: str) -> DataFrame:
@@ -126,35 +131,34 @@ def _families(heads: DataFrame, nodes: DataFrame, fragment_end: int, workspace:
     ``heads`` has each node's shingles up to ``fragment_end`` and ``nodes`` their number, n_low. A
     node is out when more of them are its own than a linked set can have.
     """
-    early = F.size(F.filter("shared", lambda s: ~s["late"]))
+    early = F.size(F.filter("shared", lambda place: place < LATE << PLACE_BITS))
     prefix = (F.floor(F.col("n_shingles") * (100 - PERCENT) / 100) + 1).cast("int")
     take = F.when(F.col("n_low") < prefix, F.size("shared")).otherwise((prefix - (F.col("n_low") - early)).cast("int"))
     first = workspace.store(
         nodes.join(_shared_shingles(heads, fragment_end), "node").withColumn("take", take).where("take > 0")
-        .select("node", F.explode(F.slice(F.sort_array("shared"), F.lit(1), F.col("take"))).alias("s"))
-        .select("node", "s.shingle"), f"{name}-first")
+        .select("node", F.explode(F.slice(F.sort_array("shared"), F.lit(1), F.col("take"))).alias("shingle")), f"{name}-first")
     hubs = workspace.store(first.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
                            .where("hub != last").drop("last"), f"{name}-hubs")
     links = first.join(hubs, "shingle").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     return components(links.distinct(), workspace, name)
 
 
-def _marked(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``texts`` without most rows whose doc_id is not in ``chosen`` (standing).
+def _marked(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``chosen`` (chosen).
 
-    Keeps texts that a join would drop anyway out of its shuffle. The marks are a table of
-    bitmaps of 8 MB at most, whatever the corpus; with very many chosen documents more of the
-    other texts pass, which costs time only.
+    Keeps texts and sets that a join would drop anyway out of its shuffle. The marks are a table
+    of bitmaps of 8 MB at most, whatever the corpus; with very many chosen keys more of the
+    other rows pass, which costs time only.
     """
-    def place(doc_id: str):
-        return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)) + 1
+    def place(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(MARKS)) + 1
 
-    marks = chosen.groupBy(F.bitmap_bucket_number(place("standing")).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place("standing"))).alias("marks"))
-    bit = F.bitmap_bit_position(place("doc_id"))
+    marks = chosen.groupBy(F.bitmap_bucket_number(place("chosen")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("chosen"))).alias("marks"))
+    bit = F.bitmap_bit_position(place(key))
     byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return texts.join(F.broadcast(marks), F.bitmap_bucket_number(place("doc_id")) == F.col("bucket")).where(
-        F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns)
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(place(key)) == F.col("bucket")).where(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
 
 
 def _member_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,14 +261,15 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     ids = workspace.store(sketches.select("doc_id", "text_hash", "n_shingles", "node"), "ids")
     for name in ("sketches", "possible-first", "possible-hubs"):
         workspace.drop(name)
-    marked = _marked(texts.select("doc_id", "text"), stored)
+    marked = _marked(texts.select("doc_id", "text"), "doc_id", stored.select(F.col("standing").alias("chosen")))
     standing = marked.join(stored, marked["doc_id"].eqNullSafe(stored["standing"])).select("node", "text")
     whole = workspace.store(standing.mapInArrow(_member_sets, "node long, shingles array<long>"), "whole-sets")
     # The other fragments, for those left: the same test on whole sets tells a shared passage from a near copy.
     families = _families(whole.select("node", F.col("shingles").alias("head")), nodes.withColumn("n_low", F.col("n_shingles")),
                          TOP - 1, workspace, "families")
     sizes = families.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
-    sets = workspace.store(whole.join(families.join(sizes, "root").withColumnRenamed("root", "family"), "node"), "sets")
+    related = _marked(whole, "node", families.select(F.col("node").alias("chosen")))
+    sets = workspace.store(related.join(families.join(sizes, "root").withColumnRenamed("root", "family"), "node"), "sets")
     workspace.drop("whole-sets")
     linked = components(workspace.store(_links(sets, workspace), "links"), workspace, "linked")
     own = nodes.join(linked, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))

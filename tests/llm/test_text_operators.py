@@ -305,3 +305,18 @@ def test_empty_tables(empty, spark):
     assert web_archive.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     labelled = spark.createDataFrame([], "doc_id long, text string, toxic int")
     assert toxicity.ToxicityModel(labelled).score(empty).count() == 0
+
+
+def test_shared_shingles_are_one_number_each(spark):
+    heads = spark.createDataFrame([(1, [5, 6, 7, 90]), (2, [6, 7, 90]), (3, [7, 8]), (3, [7, 8])], "node long, head array<long>")
+    shared = {r["node"]: sorted(r["shared"]) for r in near_duplicates._shared_shingles(heads, 80).collect()}
+    bits = near_duplicates.PLACE_BITS
+    two, four, late = (2 << bits) + 6, (4 << bits) + 7, (near_duplicates.LATE << bits) + 90
+    assert shared == {1: [two, four, late], 2: [two, four, late], 3: [four]}
+
+
+def test_rows_without_a_mark_stay_out_of_a_join(spark):
+    rows = spark.range(10_000).withColumnRenamed("id", "node")
+    left = near_duplicates._marked(rows, "node", spark.range(0, 10_000, 10).withColumnRenamed("id", "chosen"))
+    found = {r["node"] for r in left.collect()}
+    assert found >= set(range(0, 10_000, 10)) and len(found) < 1_100
