@@ -109,7 +109,7 @@ def _shared_shingles(heads: DataFrame, fragment_end: int) -> DataFrame:
     """(node, shared): places in the order, rarest first, of the shingles of each node's head that other nodes have too.
 
     A place is one number: the level (frequency, OFTEN or LATE), then bits of the shingle. It
-    travels in a third of the bytes that the parts would take.
+    travels in fewer bytes than the parts would.
     """
     rows = heads.select("node", F.explode("head").alias("shingle"))
     top = rows.agg(F.expr(f"approx_top_k(shingle, {MAX_FREQUENT}, {20 * MAX_FREQUENT})").alias("top")).select(
